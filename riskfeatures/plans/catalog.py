@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfeatures.operators import flows
+from riskfeatures.operators import audit, flows, labels, signup
 from riskfeatures.sources.tables import Tables
 
 
+# ---------------------------------------------------------------- money flow
+
+
 def p2p_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money received and sent per user since 2022-01-01."""
     return flows.p2p_flow(Tables(spark, data_dir).transfers)
@@ -20,3 +23,103 @@ def p2p_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def p2p_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfer count, amount and first and last time per sender-receiver pair."""
     return flows.p2p_pair_totals(Tables(spark, data_dir).transfers)
+
+
+# ---------------------------------------------------------------- labels
+
+
+def watchlist_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct identifier tokens over all watch lists."""
+    return labels.watchlist_tokens(Tables(spark, data_dir).watchlists)
+
+
+def audit_token_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw watch-list cell beside its tokens."""
+    return labels.audit_token_split(Tables(spark, data_dir).watchlists)
+
+
+def classify_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct token with its login, email and user-id tests."""
+    return labels.classify_identifiers(watchlist_tokens(spark, data_dir))
+
+
+def flagged_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users matched by watch-list tokens."""
+    t = Tables(spark, data_dir)
+    return labels.flagged_users(labels.watchlist_tokens(t.watchlists), t.accounts, t.profiles)
+
+
+def _labels(t: Tables, filter_positives: bool = False) -> DataFrame:
+    flagged = labels.flagged_users(labels.watchlist_tokens(t.watchlists), t.accounts, t.profiles)
+    return labels.label_sample(flagged, t.profiles, filter_positives=filter_positives)
+
+
+def label_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged users labelled 1 plus a repeatable 5% sample of recent unflagged signups labelled 0."""
+    return _labels(Tables(spark, data_dir))
+
+
+def label_sample_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels with the join-date floor applied to positives as well."""
+    return _labels(Tables(spark, data_dir), filter_positives=True)
+
+
+# ---------------------------------------------------------------- signup features
+
+
+def signup_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of signup features per profile."""
+    t = Tables(spark, data_dir)
+    return signup.signup_features(t.profiles, t.accounts, t.mt5_accounts)
+
+
+def signup_features_counted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signup features with crypto and fiat accounts counted by currency."""
+    t = Tables(spark, data_dir)
+    return signup.signup_features(t.profiles, t.accounts, t.mt5_accounts, count_flags=True)
+
+
+def signup_age_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signup features with age at signup and at 2022-08-31."""
+    t = Tables(spark, data_dir)
+    return signup.signup_age_features(t.profiles, t.accounts, t.mt5_accounts)
+
+
+def account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: logins by currency kind and the birthday-signup flag."""
+    return signup.account_rollup(Tables(spark, data_dir).accounts).drop("date_of_birth")
+
+
+def mt5_account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: second-platform logins and first registration time."""
+    return signup.mt5_account_rollup(Tables(spark, data_dir).mt5_accounts)
+
+
+def domain_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each residence's profiles per email domain."""
+    return signup.domain_popularity(Tables(spark, data_dir).profiles)
+
+
+def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signup features of every labelled user, plus the label."""
+    t = Tables(spark, data_dir)
+    feats = signup.signup_features(t.profiles, t.accounts, t.mt5_accounts)
+    return labels.training_dataset(feats, _labels(t))
+
+
+# ---------------------------------------------------------------- audits of the training dataset
+
+
+def audit_latest_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest last-withdrawal date among training-dataset users."""
+    return audit.audit_latest_withdrawal(training_dataset(spark, data_dir), Tables(spark, data_dir).profiles)
+
+
+def audit_latest_withdrawer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole profile of the training-dataset user who withdrew last."""
+    return audit.audit_latest_withdrawer(training_dataset(spark, data_dir), Tables(spark, data_dir).profiles)
+
+
+def audit_signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training-dataset rows per signup year."""
+    return audit.audit_signup_cohorts(training_dataset(spark, data_dir))
