@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfeatures.operators import audit, flows, labels, signup
+from pyspark.sql import functions as F
+
+from riskfeatures.operators import activity, audit, flows, labels, signup, trading
+from riskfeatures.operators import payments as pay
 from riskfeatures.sources.tables import Tables
 
 
@@ -123,3 +126,181 @@ def audit_latest_withdrawer(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-dataset rows per signup year."""
     return audit.audit_signup_cohorts(training_dataset(spark, data_dir))
+
+
+# ---------------------------------------------------------------- trades, processors, payments
+
+AS_OF = "2022-08-31"
+
+
+def _win_rate(t: Tables, frame: str = "rows") -> DataFrame:
+    return trading.asset_win_rate(t.bo_pnl, frame=frame)
+
+
+def _payments_with_risk(t: Tables, unique: bool = False) -> DataFrame:
+    risk = pay.processor_day_risk(t.cashier, t.processor_risk, as_of=AS_OF, unique=unique)
+    return pay.with_processor_risk(pay.classify_payments(t.payments), risk)
+
+
+def asset_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client win rate per options asset-day over the asset's last 31 active days."""
+    return _win_rate(Tables(spark, data_dir))
+
+
+def asset_win_rate_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client win rate per options asset-day over the last 31 calendar days."""
+    return _win_rate(Tables(spark, data_dir), frame="days")
+
+
+def trade_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade count, whole-number PnL and highest asset risk per day, user and platform."""
+    t = Tables(spark, data_dir)
+    return trading.trade_activity(t.trades, _win_rate(t))
+
+
+def processor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved and processed card attempts per day, processor family and processor."""
+    return pay.processor_daily(Tables(spark, data_dir).cashier, as_of=AS_OF)
+
+
+def processor_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving approval rate per processor over its last 31 day-family rows."""
+    return pay.processor_success_rate(pay.processor_daily(Tables(spark, data_dir).cashier, as_of=AS_OF))
+
+
+def processor_success_rate_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval rate per processor over the last 31 calendar days."""
+    return pay.processor_success_rate(pay.processor_daily(Tables(spark, data_dir).cashier, as_of=AS_OF), frame="days")
+
+
+def processor_risk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processor-day rows with success rate and the risk rank and level valid that day."""
+    t = Tables(spark, data_dir)
+    return pay.processor_risk_lookup(pay.processor_success_rate(pay.processor_daily(t.cashier, as_of=AS_OF)), t.processor_risk)
+
+
+def _payment_rows(t: Tables, unique: bool = False) -> DataFrame:
+    a = pay.payment_activity(_payments_with_risk(t, unique))
+    return a.select(
+        "date", "binary_user_id", "platform", "action_count", "value",
+        F.col("action_suspiciency").cast("double").alias("action_suspiciency"), "action",
+    )
+
+
+def payment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposit or withdrawal count, signed value and highest processor rank per day, user, platform, action."""
+    return _payment_rows(Tables(spark, data_dir))
+
+
+def activity_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Narrow feature table: trade and payment rows per day, user, platform and action."""
+    t = Tables(spark, data_dir)
+    return activity.activity_narrow(trading.trade_activity(t.trades, _win_rate(t)), _payment_rows(t))
+
+
+def activity_narrow_unique_processor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Narrow feature table counting each payment once with its processor's highest rank of the day."""
+    t = Tables(spark, data_dir)
+    return activity.activity_narrow(trading.trade_activity(t.trades, _win_rate(t)), _payment_rows(t, unique=True))
+
+
+def _daily(t: Tables, merge_rows: bool) -> DataFrame:
+    trades_side = activity.trade_side(t.trades, _win_rate(t))
+    payments_side = activity.payment_side(_payments_with_risk(t))
+    return activity.activity_daily(trades_side, payments_side, merge_rows=merge_rows)
+
+
+def activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily feature table: trade, deposit and withdrawal measures per user-day."""
+    return _daily(Tables(spark, data_dir), merge_rows=False)
+
+
+def activity_daily_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily feature table with one row per user-day."""
+    return _daily(Tables(spark, data_dir), merge_rows=True)
+
+
+def activity_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide feature table with dominant processor and residence-wide card-issuer risk."""
+    t = Tables(spark, data_dir)
+    trades_side = activity.trade_side(t.trades, _win_rate(t))
+    side = activity.payment_side(_payments_with_risk(t), major_pp=True)
+    side = activity.issuer_risk_as_written(side, t.profiles, pay.issuer_popularity(t.cashier, t.accounts))
+    return activity.activity_wide(trades_side, side)
+
+
+def activity_wide_user_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide feature table with the card-issuer risk taken per user."""
+    t = Tables(spark, data_dir)
+    trades_side = activity.trade_side(t.trades, _win_rate(t))
+    side = activity.payment_side(_payments_with_risk(t), major_pp=True)
+    rarest = pay.rarest_issuer(t.accounts, t.cashier, pay.issuer_popularity(t.cashier, t.accounts))
+    side = activity.issuer_risk_per_user(side, rarest)
+    return activity.activity_wide(trades_side, side)
+
+
+def issuer_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card issuer's share of its residence's attempts, and the issuer risk."""
+    t = Tables(spark, data_dir)
+    return pay.issuer_popularity(t.cashier, t.accounts)
+
+
+def _rarest(t: Tables) -> DataFrame:
+    return pay.rarest_issuer(t.accounts, t.cashier, pay.issuer_popularity(t.cashier, t.accounts))
+
+
+def rarest_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the lowest popularity among the card issuers its logins used."""
+    return _rarest(Tables(spark, data_dir))
+
+
+def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: trade risk and main asset per platform, main currency, processor and risk per payment action."""
+    t = Tables(spark, data_dir)
+    return activity.user_risk_profile(t.trades, _win_rate(t), _payments_with_risk(t))
+
+
+# ---------------------------------------------------------------- totals and daily summary
+
+
+def activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active user since 2022-06-01: options, cash and second-platform totals and rarest-issuer popularity."""
+    t = Tables(spark, data_dir)
+    return activity.activity_totals(t.bo_pnl, t.payments, t.mt5_deals, t.mt5_accounts, t.fx_rates, _rarest(t))
+
+
+def _summary(t: Tables, carry_forward: bool = False, end: str = "2022-07-01") -> DataFrame:
+    return activity.user_daily_summary(t.bo_pnl, t.payments, t.mt5_deals, t.mt5_accounts, t.fx_rates, end=end, carry_forward=carry_forward)
+
+
+def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user-day in the first half of 2022: daily and running measures and combined totals."""
+    return _summary(Tables(spark, data_dir))
+
+
+def user_daily_summary_carried(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summary whose running totals carry over idle days."""
+    return _summary(Tables(spark, data_dir), carry_forward=True)
+
+
+def moving_average_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """7- and 30-day moving averages of deposits, withdrawals, turnover and PnL per user-day."""
+    return activity.moving_average_metrics(_summary(Tables(spark, data_dir)))
+
+
+def mt5_trade_totals_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second-platform PnL per user-day with the latest known USD rate."""
+    t = Tables(spark, data_dir)
+    return trading.mt5_trade_totals(
+        t.mt5_deals, t.mt5_accounts, t.fx_rates, ["binary_user_id", "date"], "2022-01-01", "2022-07-01", fx="asof"
+    )
+
+
+def mt5_login_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per second-platform login since 2022-06-01: closed PnL in USD, winning deals and deals."""
+    t = Tables(spark, data_dir)
+    totals = trading.mt5_trade_totals(t.mt5_deals, t.mt5_accounts, t.fx_rates, ["login", "binary_user_id"], "2022-06-01")
+    return totals.select(
+        "login", "binary_user_id", F.coalesce("mt5_pnl_usd", F.lit(0)).cast("decimal(38,4)").alias("mt5_pnl_usd"),
+        "mt5_win_count", F.col("mt5_contract_count").alias("mt5_number_of_trades"),
+    )
