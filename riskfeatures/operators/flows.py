@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfeatures.functions.numeric import money
-from riskfeatures.operators.common import since
+from riskfeatures.operators.common import checked_broadcast, since
+from riskfeatures.session import shared_dir
 
 START = "2022-01-01"
 
@@ -83,3 +84,121 @@ def p2p_pair_totals(transfers: DataFrame, start: str = START) -> DataFrame:
             F.max("transaction_time").alias("last_time"),
         )
     )
+
+
+def _linked(transfers: DataFrame, start: str) -> DataFrame:
+    return _recent(transfers, start).where(
+        F.col("from_binary_user_id").isNotNull() & F.col("to_binary_user_id").isNotNull()
+    )
+
+
+def connected_components(edges: DataFrame, checkpoint_every: int = 1, max_rounds: int = 200) -> DataFrame:
+    """Smallest node id of each node's connected component, for an undirected edge list ``(u, v)``.
+
+    Min-label propagation with pointer jumping: each round a node takes the smallest label
+    among itself and its neighbours, then the label of its label, so labels travel
+    along chains in a logarithmic number of rounds rather than one hop per round.  Every
+    round is checkpointed to the cluster checkpoint folder, cutting the lineage so a lost
+    executor recomputes one round, not the whole history.  Returns ``(node, component)``.
+    """
+    shared_dir(edges.sparkSession)
+    sym = edges.select(F.col("u"), F.col("v")).unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    sym = sym.where(F.col("u") != F.col("v")).distinct().checkpoint()
+    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
+    labels = nodes.join(sym.withColumnRenamed("u", "node"), "node", "left").groupBy("node").agg(
+        F.least(F.min("v"), F.col("node")).alias("c")
+    ).checkpoint()
+    for _ in range(max_rounds):
+        spread = sym.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(F.min("c").alias("c2"))
+        stepped = labels.join(spread.withColumnRenamed("u", "node"), "node", "left").select(
+            "node", F.least("c", F.coalesce("c2", "c")).alias("c")
+        )
+        parents = stepped.select(F.col("node").alias("c"), F.col("c").alias("pc"))
+        jumped = stepped.join(parents, "c", "left").select("node", F.least("c", F.coalesce("pc", "c")).alias("c")).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("c", "old"), "node").where(F.col("c") != F.col("old")).limit(1).count()
+        labels = jumped
+        if changed == 0:
+            break
+    return labels.withColumnRenamed("c", "component")
+
+
+def transfer_rings(transfers: DataFrame, start: str = START) -> DataFrame:
+    """Connected components of the transfer graph (direction ignored) with size and internal transfers."""
+    t = _linked(transfers, start)
+    edges = t.select(F.col("from_binary_user_id").alias("u"), F.col("to_binary_user_id").alias("v"))
+    comp = connected_components(edges.distinct())
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    inside = t.select(F.col("from_binary_user_id").alias("node")).join(comp, "node").groupBy("component").agg(
+        F.count(F.lit(1)).alias("component_transfers")
+    )
+    return comp.join(sizes, "component").join(inside, "component", "left").select(
+        F.col("node").alias("binary_user_id"),
+        F.col("component").alias("component_id"),
+        F.col("component_size").cast("long"),
+        F.coalesce("component_transfers", F.lit(0)).cast("long").alias("component_transfers"),
+    )
+
+
+WEEK_SECONDS = 7 * 24 * 3600
+
+
+def multi_hop_money_flow(transfers: DataFrame, sources: DataFrame, start: str = START, max_hops: int = 3, max_gap_seconds: int = WEEK_SECONDS) -> DataFrame:
+    """Users reached from source users through chains of time-ordered transfers.
+
+    A chain's next transfer leaves the previous receiver no earlier than the previous
+    transfer and at most ``max_gap_seconds`` after it.  Each hop joins the frontier of
+    (source, node, arrival) with the node's outgoing transfers on the node and a time
+    bucket of the gap length: a frontier row meets only transfers of its own and the next
+    bucket, so a busy account is never paired with its whole history.
+    """
+    t = _linked(transfers, start).select(
+        F.col("from_binary_user_id").alias("node"),
+        F.col("to_binary_user_id").alias("to"),
+        F.col("transaction_time").alias("ts"),
+        F.floor(F.unix_seconds("transaction_time") / max_gap_seconds).alias("bucket"),
+    )
+    src = checked_broadcast(sources.where(F.col("binary_user_id").isNotNull()).select(F.col("binary_user_id").alias("node")).distinct())
+    frontier = t.join(src, "node", "left_semi").select(
+        F.col("node").alias("source_user"), F.col("to").alias("node"), "ts"
+    ).distinct()
+    reached = frontier.withColumn("hops", F.lit(1))
+    for hop in range(2, max_hops + 1):
+        f = frontier.select(
+            "source_user", "node", F.col("ts").alias("prev_ts"),
+            F.explode(F.array(
+                F.floor(F.unix_seconds("ts") / max_gap_seconds),
+                F.floor(F.unix_seconds("ts") / max_gap_seconds) + 1,
+            )).alias("bucket"),
+        )
+        step = f.join(t, ["node", "bucket"]).where(
+            (F.col("ts") >= F.col("prev_ts")) & (F.unix_seconds("ts") - F.unix_seconds("prev_ts") <= max_gap_seconds)
+        )
+        frontier = step.select("source_user", F.col("to").alias("node"), "ts").distinct()
+        reached = reached.unionByName(frontier.withColumn("hops", F.lit(hop)))
+    return reached.where(F.col("node") != F.col("source_user")).groupBy("source_user", F.col("node").alias("binary_user_id")).agg(
+        F.min("hops").cast("int").alias("hops"), F.min("ts").alias("earliest_arrival")
+    )
+
+
+def flagged_counterparties(transfers: DataFrame, flagged: DataFrame, start: str = START) -> DataFrame:
+    """Per user, money exchanged with flagged users: amounts each way, transfers and flagged peers."""
+    t = _linked(transfers, start).where(F.col("from_binary_user_id") != F.col("to_binary_user_id"))
+    sides = t.select(
+        F.explode(F.array(
+            F.struct(F.col("to_binary_user_id").alias("user"), F.col("from_binary_user_id").alias("peer"), F.lit("from").alias("dir"), F.col("amount_usd").alias("amount")),
+            F.struct(F.col("from_binary_user_id").alias("user"), F.col("to_binary_user_id").alias("peer"), F.lit("to").alias("dir"), F.col("amount_usd").alias("amount")),
+        )).alias("e")
+    ).select("e.*")
+    flags = checked_broadcast(flagged.where(F.col("binary_user_id").isNotNull()).select(F.col("binary_user_id").alias("peer")).distinct())
+    with_flagged = sides.join(flags, "peer", "left_semi")
+    g = with_flagged.groupBy("user").agg(
+        money(F.coalesce(F.sum(F.when(F.col("dir") == "from", F.col("amount"))), F.lit(0))).alias("amount_from_flagged"),
+        money(F.coalesce(F.sum(F.when(F.col("dir") == "to", F.col("amount"))), F.lit(0))).alias("amount_to_flagged"),
+        F.count(F.lit(1)).alias("transfers"),
+        F.count_distinct("peer").alias("flagged_peers"),
+    )
+    is_flagged = flags.select(F.col("peer").alias("user"), F.lit(True).alias("is_flagged"))
+    return g.join(is_flagged, "user", "left").select(
+        F.col("user").alias("binary_user_id"), F.coalesce("is_flagged", F.lit(False)).alias("is_flagged"),
+        "amount_from_flagged", "amount_to_flagged", "transfers", "flagged_peers",
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from riskfeatures.operators import activity, audit, flows, labels, signup, trading
+from riskfeatures.operators import activity, audit, flows, labels, monitoring, signup, trading
 from riskfeatures.operators import payments as pay
 from riskfeatures.sources.tables import Tables
 
@@ -304,3 +304,93 @@ def mt5_login_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "login", "binary_user_id", F.coalesce("mt5_pnl_usd", F.lit(0)).cast("decimal(38,4)").alias("mt5_pnl_usd"),
         "mt5_win_count", F.col("mt5_contract_count").alias("mt5_number_of_trades"),
     )
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def _company(t: Tables) -> DataFrame:
+    return monitoring.company_daily_metrics(t.trades, t.bo_pnl, t.mt5_deals, t.payments, t.transfers)
+
+
+def company_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company-wide numbers per calendar day."""
+    return _company(Tables(spark, data_dir))
+
+
+def metric_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a company metric is over three standard deviations from its previous 30 days."""
+    return monitoring.metric_anomaly_days(_company(Tables(spark, data_dir)))
+
+
+def metric_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step-ahead trend forecasts of every company metric, and a week past the last day."""
+    return monitoring.metric_forecast(_company(Tables(spark, data_dir)))
+
+
+def outsized_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-days depositing over three times the usual top daily deposit."""
+    return monitoring.outsized_deposits(Tables(spark, data_dir).payments)
+
+
+def group_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-minute processor windows with at least five distinct depositors."""
+    return monitoring.group_deposits(Tables(spark, data_dir).payments)
+
+
+def top_cash_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the ten largest depositors and withdrawers and their share."""
+    return monitoring.top_cash_movers(Tables(spark, data_dir).payments)
+
+
+def top_winners_losers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the ten users with the highest and lowest combined client PnL."""
+    return monitoring.top_winners_losers(_summary(Tables(spark, data_dir)))
+
+
+def winner_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each user is among the daily top winners or losers."""
+    return monitoring.winner_recurrence(monitoring.top_winners_losers(_summary(Tables(spark, data_dir))))
+
+
+def instrument_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Options asset-days with unusual turnover, contracts, client PnL or traders."""
+    return monitoring.instrument_anomaly_days(Tables(spark, data_dir).bo_pnl)
+
+
+def _narrow(t: Tables) -> DataFrame:
+    return activity.activity_narrow(trading.trade_activity(t.trades, _win_rate(t)), _payment_rows(t))
+
+
+def action_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, transitions between the action mixes of consecutive active days."""
+    return monitoring.action_sequence_features(_narrow(Tables(spark, data_dir)))
+
+
+def similar_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users trading the same assets in amounts of the same magnitude on the same day."""
+    return trading.similar_trades(Tables(spark, data_dir).trades)
+
+
+# ---------------------------------------------------------------- money-flow graph
+
+
+def _flagged(t: Tables) -> DataFrame:
+    return labels.flagged_users(labels.watchlist_tokens(t.watchlists), t.accounts, t.profiles)
+
+
+def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of users linked by transfers since 2022-01-01."""
+    return flows.transfer_rings(Tables(spark, data_dir).transfers)
+
+
+def multi_hop_money_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users reached by money from flagged users within three time-ordered transfers."""
+    t = Tables(spark, data_dir)
+    return flows.multi_hop_money_flow(t.transfers, _flagged(t))
+
+
+def flagged_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, money exchanged with flagged users since 2022-01-01."""
+    t = Tables(spark, data_dir)
+    return flows.flagged_counterparties(t.transfers, _flagged(t))

@@ -33,7 +33,7 @@ def canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9) + 0.0
+        return float(f"{v:.8g}") + 0.0
     if isinstance(v, Decimal):
         return Decimal(v).quantize(Decimal("0.000000001"))
     if isinstance(v, int):
