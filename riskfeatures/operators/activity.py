@@ -244,7 +244,7 @@ SUMMARY_MEASURES = [
     "mt5_pnl_usd", "mt5_win_count", "mt5_contract_count", "pnl_usd", "contract_count",
 ]
 SUMMARY_COLUMNS = ["binary_user_id", "date"] + [c for m in SUMMARY_MEASURES for c in (m, f"cumulative_{m}")]
-_SOURCES = {
+SOURCE_MEASURES = _SOURCES = {
     "bo": ["bo_turnover_usd", "bo_winning_turnover_usd", "bo_pnl_usd", "bo_win_count", "bo_contract_count"],
     "cash": ["deposit_usd", "withdrawal_usd", "deposit_count", "withdrawal_count"],
     "mt5": ["mt5_pnl_usd", "mt5_win_count", "mt5_contract_count"],
@@ -255,10 +255,22 @@ def _percentage(pnl: Column, turnover: Column) -> Column:
     return F.when(turnover != 0, pnl.cast("double") / turnover.cast("double") * F.lit(100.0))
 
 
-def _with_running(df: DataFrame, measures: list[str]) -> DataFrame:
-    """Running sums per user over the source's own days (daily aggregates, so a busy user adds one row a day)."""
+def _with_running(df: DataFrame, measures: list[str], offsets: DataFrame | None = None) -> DataFrame:
+    """Running sums per user over the source's own days (daily aggregates, so a busy user adds one row a day).
+
+    ``offsets`` (``binary_user_id`` and ``cumulative_<m>``) are running totals carried in
+    from days before ``df`` starts, as when a stored summary is extended.
+    """
     w = Window.partitionBy("binary_user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return df.select("binary_user_id", "date", *measures, *[F.sum(m).over(w).alias(f"cumulative_{m}") for m in measures])
+    out = df.select("binary_user_id", "date", *measures, *[F.sum(m).over(w).alias(f"cumulative_{m}") for m in measures])
+    if offsets is None:
+        return out
+    prior = offsets.select("binary_user_id", *[F.col(f"cumulative_{m}").alias(f"_prior_{m}") for m in measures])
+    joined = join_null_safe(out, prior, ["binary_user_id"], "left")
+    return joined.select(
+        "binary_user_id", "date", *measures,
+        *[(F.col(f"cumulative_{m}") + F.coalesce(F.col(f"_prior_{m}"), F.lit(0))).alias(f"cumulative_{m}") for m in measures],
+    )
 
 
 def daily_sources(
@@ -273,7 +285,9 @@ def daily_sources(
     }
 
 
-def user_daily_summary_from(sources: dict[str, DataFrame], carry_forward: bool = False, ordered: bool = False) -> DataFrame:
+def user_daily_summary_from(
+    sources: dict[str, DataFrame], carry_forward: bool = False, ordered: bool = False, offsets: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Daily and running measures per user-day over the options, cash and second-platform sources.
 
     As first defined, running sums are taken per source before the merge, so on a day a
@@ -284,7 +298,8 @@ def user_daily_summary_from(sources: dict[str, DataFrame], carry_forward: bool =
     if carry_forward:
         merged = _merge_sources(sources, keys)
     else:
-        merged = _merge_sources({k: _with_running(v, _SOURCES[k]) for k, v in sources.items()}, keys)
+        offsets = offsets or {}
+        merged = _merge_sources({k: _with_running(v, _SOURCES[k], offsets.get(k)) for k, v in sources.items()}, keys)
 
     def col(src: str, m: str) -> Column:
         return F.col(f"{src}.{m}")

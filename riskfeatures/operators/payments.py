@@ -212,3 +212,45 @@ def residence_issuer_risk(popularity: DataFrame) -> DataFrame:
     return popularity.groupBy("residence").agg(
         F.count(F.lit(1)).alias("issuers"), F.max("card_issuer_risk").alias("card_issuer_risk")
     )
+
+
+def _approx_top(column: str):
+    return F.expr(f"approx_top_k({column}, 1)")[0]["item"]
+
+
+def approx_major_values(classified: DataFrame) -> DataFrame:
+    """Approximate most frequent currency and processor per day, user and action.
+
+    Uses Spark's frequent-items sketch (``approx_top_k``), which merges partial sketches
+    map-side, counts NULL as a value and keeps the error within a small share of rows.
+    """
+    return classified.groupBy("date", "binary_user_id", "action").agg(
+        F.count(F.lit(1)).alias("rows"),
+        _approx_top("currency_code").alias("major_currency"),
+        _approx_top("payment_processor").alias("major_payment_processor"),
+    )
+
+
+def payment_check(category, amount, user):
+    """First failed check of a payment row, NULL when it passes."""
+    deposit = category.isin(*DEPOSIT_CATEGORIES)
+    withdrawal = category.isin(*WITHDRAWAL_CATEGORIES)
+    return (
+        F.when(user.isNull(), F.lit("no_user"))
+        .when(~F.coalesce(category.isin(*KNOWN_CATEGORIES), F.lit(False)), F.lit("bad_category"))
+        .when(amount.isNull(), F.lit("no_amount"))
+        .when((deposit & (amount < 0)) | (withdrawal & (amount > 0)), F.lit("bad_sign"))
+    )
+
+
+def validate_payments(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split payments into clean rows and quarantined rows with the first failed check.
+
+    Rows sharing a payment id are copies and collapse to one first, so every payment id
+    lands exactly once on one side.
+    """
+    unique = payments.dropDuplicates(["payment_id"]).withColumn(
+        "reason", payment_check(F.col("category"), F.col("amount_usd"), F.col("binary_user_id"))
+    )
+    cols = [c for c in payments.columns]
+    return unique.where(F.col("reason").isNull()).select(*cols), unique.where(F.col("reason").isNotNull()).select(*cols, "reason")

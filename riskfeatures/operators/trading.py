@@ -136,7 +136,8 @@ def mt5_trade_totals(
         mt5_deals.where(cond)
         .groupBy("login", "deal_date")
         .agg(
-            F.sum(F.when(closing, F.col("sum_profit") + F.col("sum_storage"))).alias("closed"),
+            # decimal(19,4) keeps (closed x rate) at decimal(38,12): exact, no rounding before the 4-place round.
+            F.sum(F.when(closing, F.col("sum_profit") + F.col("sum_storage"))).cast("decimal(19,4)").alias("closed"),
             F.max(~closing).alias("has_open"),
             F.sum("count_win_deals").alias("wins"),
             F.sum("count_deals").alias("deals"),

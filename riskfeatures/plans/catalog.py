@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from riskfeatures.operators import activity, audit, flows, labels, monitoring, signup, trading
 from riskfeatures.operators import payments as pay
+from riskfeatures.plans import features, saved, summary_refresh
+from riskfeatures.plans.staged import job_key
+from riskfeatures.sources.sinks import stage_path
+from riskfeatures.streaming import jobs as streams
 from riskfeatures.sources.tables import Tables
 
 
@@ -52,19 +56,14 @@ def flagged_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.flagged_users(labels.watchlist_tokens(t.watchlists), t.accounts, t.profiles)
 
 
-def _labels(t: Tables, filter_positives: bool = False) -> DataFrame:
-    flagged = labels.flagged_users(labels.watchlist_tokens(t.watchlists), t.accounts, t.profiles)
-    return labels.label_sample(flagged, t.profiles, filter_positives=filter_positives)
-
-
 def label_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged users labelled 1 plus a repeatable 5% sample of recent unflagged signups labelled 0."""
-    return _labels(Tables(spark, data_dir))
+    return features.label_rows(Tables(spark, data_dir))
 
 
 def label_sample_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels with the join-date floor applied to positives as well."""
-    return _labels(Tables(spark, data_dir), filter_positives=True)
+    return features.label_rows(Tables(spark, data_dir), filter_positives=True)
 
 
 # ---------------------------------------------------------------- signup features
@@ -107,7 +106,7 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signup features of every labelled user, plus the label."""
     t = Tables(spark, data_dir)
     feats = signup.signup_features(t.profiles, t.accounts, t.mt5_accounts)
-    return labels.training_dataset(feats, _labels(t))
+    return labels.training_dataset(feats, features.label_rows(t))
 
 
 # ---------------------------------------------------------------- audits of the training dataset
@@ -130,32 +129,23 @@ def audit_signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trades, processors, payments
 
-AS_OF = "2022-08-31"
-
-
-def _win_rate(t: Tables, frame: str = "rows") -> DataFrame:
-    return trading.asset_win_rate(t.bo_pnl, frame=frame)
-
-
-def _payments_with_risk(t: Tables, unique: bool = False) -> DataFrame:
-    risk = pay.processor_day_risk(t.cashier, t.processor_risk, as_of=AS_OF, unique=unique)
-    return pay.with_processor_risk(pay.classify_payments(t.payments), risk)
+AS_OF = features.AS_OF
 
 
 def asset_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client win rate per options asset-day over the asset's last 31 active days."""
-    return _win_rate(Tables(spark, data_dir))
+    return features.win_rate(Tables(spark, data_dir))
 
 
 def asset_win_rate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client win rate per options asset-day over the last 31 calendar days."""
-    return _win_rate(Tables(spark, data_dir), frame="days")
+    return features.win_rate(Tables(spark, data_dir), frame="days")
 
 
 def trade_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade count, whole-number PnL and highest asset risk per day, user and platform."""
     t = Tables(spark, data_dir)
-    return trading.trade_activity(t.trades, _win_rate(t))
+    return trading.trade_activity(t.trades, features.win_rate(t))
 
 
 def processor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,52 +169,38 @@ def processor_risk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.processor_risk_lookup(pay.processor_success_rate(pay.processor_daily(t.cashier, as_of=AS_OF)), t.processor_risk)
 
 
-def _payment_rows(t: Tables, unique: bool = False) -> DataFrame:
-    a = pay.payment_activity(_payments_with_risk(t, unique))
-    return a.select(
-        "date", "binary_user_id", "platform", "action_count", "value",
-        F.col("action_suspiciency").cast("double").alias("action_suspiciency"), "action",
-    )
-
-
 def payment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposit or withdrawal count, signed value and highest processor rank per day, user, platform, action."""
-    return _payment_rows(Tables(spark, data_dir))
+    return features.payment_rows(Tables(spark, data_dir))
 
 
 def activity_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow feature table: trade and payment rows per day, user, platform and action."""
     t = Tables(spark, data_dir)
-    return activity.activity_narrow(trading.trade_activity(t.trades, _win_rate(t)), _payment_rows(t))
+    return activity.activity_narrow(trading.trade_activity(t.trades, features.win_rate(t)), features.payment_rows(t))
 
 
 def activity_narrow_unique_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow feature table counting each payment once with its processor's highest rank of the day."""
     t = Tables(spark, data_dir)
-    return activity.activity_narrow(trading.trade_activity(t.trades, _win_rate(t)), _payment_rows(t, unique=True))
-
-
-def _daily(t: Tables, merge_rows: bool) -> DataFrame:
-    trades_side = activity.trade_side(t.trades, _win_rate(t))
-    payments_side = activity.payment_side(_payments_with_risk(t))
-    return activity.activity_daily(trades_side, payments_side, merge_rows=merge_rows)
+    return activity.activity_narrow(trading.trade_activity(t.trades, features.win_rate(t)), features.payment_rows(t, unique=True))
 
 
 def activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily feature table: trade, deposit and withdrawal measures per user-day."""
-    return _daily(Tables(spark, data_dir), merge_rows=False)
+    return features.daily(Tables(spark, data_dir), merge_rows=False)
 
 
 def activity_daily_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily feature table with one row per user-day."""
-    return _daily(Tables(spark, data_dir), merge_rows=True)
+    return features.daily(Tables(spark, data_dir), merge_rows=True)
 
 
 def activity_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide feature table with dominant processor and residence-wide card-issuer risk."""
     t = Tables(spark, data_dir)
-    trades_side = activity.trade_side(t.trades, _win_rate(t))
-    side = activity.payment_side(_payments_with_risk(t), major_pp=True)
+    trades_side = activity.trade_side(t.trades, features.win_rate(t))
+    side = activity.payment_side(features.payments_with_risk(t), major_pp=True)
     side = activity.issuer_risk_as_written(side, t.profiles, pay.issuer_popularity(t.cashier, t.accounts))
     return activity.activity_wide(trades_side, side)
 
@@ -232,8 +208,8 @@ def activity_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_wide_user_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide feature table with the card-issuer risk taken per user."""
     t = Tables(spark, data_dir)
-    trades_side = activity.trade_side(t.trades, _win_rate(t))
-    side = activity.payment_side(_payments_with_risk(t), major_pp=True)
+    trades_side = activity.trade_side(t.trades, features.win_rate(t))
+    side = activity.payment_side(features.payments_with_risk(t), major_pp=True)
     rarest = pay.rarest_issuer(t.accounts, t.cashier, pay.issuer_popularity(t.cashier, t.accounts))
     side = activity.issuer_risk_per_user(side, rarest)
     return activity.activity_wide(trades_side, side)
@@ -245,19 +221,15 @@ def issuer_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.issuer_popularity(t.cashier, t.accounts)
 
 
-def _rarest(t: Tables) -> DataFrame:
-    return pay.rarest_issuer(t.accounts, t.cashier, pay.issuer_popularity(t.cashier, t.accounts))
-
-
 def rarest_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the lowest popularity among the card issuers its logins used."""
-    return _rarest(Tables(spark, data_dir))
+    return features.rarest(Tables(spark, data_dir))
 
 
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: trade risk and main asset per platform, main currency, processor and risk per payment action."""
     t = Tables(spark, data_dir)
-    return activity.user_risk_profile(t.trades, _win_rate(t), _payments_with_risk(t))
+    return activity.user_risk_profile(t.trades, features.win_rate(t), features.payments_with_risk(t))
 
 
 # ---------------------------------------------------------------- totals and daily summary
@@ -266,26 +238,22 @@ def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active user since 2022-06-01: options, cash and second-platform totals and rarest-issuer popularity."""
     t = Tables(spark, data_dir)
-    return activity.activity_totals(t.bo_pnl, t.payments, t.mt5_deals, t.mt5_accounts, t.fx_rates, _rarest(t))
-
-
-def _summary(t: Tables, carry_forward: bool = False, end: str = "2022-07-01") -> DataFrame:
-    return activity.user_daily_summary(t.bo_pnl, t.payments, t.mt5_deals, t.mt5_accounts, t.fx_rates, end=end, carry_forward=carry_forward)
+    return activity.activity_totals(t.bo_pnl, t.payments, t.mt5_deals, t.mt5_accounts, t.fx_rates, features.rarest(t))
 
 
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user-day in the first half of 2022: daily and running measures and combined totals."""
-    return _summary(Tables(spark, data_dir))
+    return features.summary(Tables(spark, data_dir))
 
 
 def user_daily_summary_carried(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summary whose running totals carry over idle days."""
-    return _summary(Tables(spark, data_dir), carry_forward=True)
+    return features.summary(Tables(spark, data_dir), carry_forward=True)
 
 
 def moving_average_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """7- and 30-day moving averages of deposits, withdrawals, turnover and PnL per user-day."""
-    return activity.moving_average_metrics(_summary(Tables(spark, data_dir)))
+    return activity.moving_average_metrics(features.summary(Tables(spark, data_dir)))
 
 
 def mt5_trade_totals_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,12 +313,12 @@ def top_cash_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_winners_losers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the ten users with the highest and lowest combined client PnL."""
-    return monitoring.top_winners_losers(_summary(Tables(spark, data_dir)))
+    return monitoring.top_winners_losers(features.summary(Tables(spark, data_dir)))
 
 
 def winner_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user is among the daily top winners or losers."""
-    return monitoring.winner_recurrence(monitoring.top_winners_losers(_summary(Tables(spark, data_dir))))
+    return monitoring.winner_recurrence(monitoring.top_winners_losers(features.summary(Tables(spark, data_dir))))
 
 
 def instrument_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,13 +326,9 @@ def instrument_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.instrument_anomaly_days(Tables(spark, data_dir).bo_pnl)
 
 
-def _narrow(t: Tables) -> DataFrame:
-    return activity.activity_narrow(trading.trade_activity(t.trades, _win_rate(t)), _payment_rows(t))
-
-
 def action_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, transitions between the action mixes of consecutive active days."""
-    return monitoring.action_sequence_features(_narrow(Tables(spark, data_dir)))
+    return monitoring.action_sequence_features(features.narrow(Tables(spark, data_dir)))
 
 
 def similar_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,10 +339,6 @@ def similar_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- money-flow graph
 
 
-def _flagged(t: Tables) -> DataFrame:
-    return labels.flagged_users(labels.watchlist_tokens(t.watchlists), t.accounts, t.profiles)
-
-
 def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of users linked by transfers since 2022-01-01."""
     return flows.transfer_rings(Tables(spark, data_dir).transfers)
@@ -387,10 +347,65 @@ def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_hop_money_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users reached by money from flagged users within three time-ordered transfers."""
     t = Tables(spark, data_dir)
-    return flows.multi_hop_money_flow(t.transfers, _flagged(t))
+    return flows.multi_hop_money_flow(t.transfers, features.flagged(t))
 
 
 def flagged_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, money exchanged with flagged users since 2022-01-01."""
     t = Tables(spark, data_dir)
-    return flows.flagged_counterparties(t.transfers, _flagged(t))
+    return flows.flagged_counterparties(t.transfers, features.flagged(t))
+
+
+# ---------------------------------------------------------------- saved tables
+
+
+def approx_major_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate most frequent currency and processor per day, user and payment action."""
+    return pay.approx_major_values(pay.classify_payments(Tables(spark, data_dir).payments))
+
+
+def payments_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean payments, one row per payment id; failing rows go to a quarantine table."""
+    clean, _ = saved.payments_validated(spark, data_dir)
+    return clean
+
+
+def fraud_label_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch lists to saved training dataset, every stage saved as a table."""
+    dataset, _ = saved.fraud_label_chain(spark, data_dir)
+    return dataset
+
+
+def feature_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and save all feature tables for 2022-08-31; returns their row counts."""
+    _, report = saved.feature_tables_build(spark, data_dir)
+    return report
+
+
+def user_daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily summary extended by merging new days, here up to 2022-09-01."""
+    root = stage_path(spark, "user_daily_summary_refresh", job_key(data_dir), "summary")
+    return summary_refresh.refresh_daily_summary(spark, Tables(spark, data_dir), root, end="2022-09-01")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_daily_cash_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client deposit and withdrawal totals per user and day, maintained from a payments stream."""
+    return streams.stream_daily_cash_totals(spark, data_dir)
+
+
+def stream_processor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card attempts per day, family and processor, maintained from a cashier stream."""
+    return streams.stream_processor_daily(spark, data_dir)
+
+
+def stream_p2p_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user peer-to-peer flow maintained from a transfers stream."""
+    return streams.stream_p2p_flow(spark, data_dir)
+
+
+def stream_watchlist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments of flagged users, matched as payments stream in."""
+    return streams.stream_watchlist_matches(spark, data_dir, features.flagged(Tables(spark, data_dir)))
