@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from riskfeatures.operators import activity, audit, flows, labels, monitoring, signup, trading
+from riskfeatures.operators import activity, audit, flows, labels, models, monitoring, signup, trading
 from riskfeatures.operators import payments as pay
 from riskfeatures.plans import features, saved, summary_refresh
 from riskfeatures.plans.staged import job_key
-from riskfeatures.sources.sinks import stage_path
+from riskfeatures.sources.sinks import stage_path, write_table
 from riskfeatures.streaming import jobs as streams
 from riskfeatures.sources.tables import Tables
 
@@ -409,3 +409,64 @@ def stream_p2p_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watchlist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments of flagged users, matched as payments stream in."""
     return streams.stream_watchlist_matches(spark, data_dir, features.flagged(Tables(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- fraud scores
+
+
+def _scored(spark: SparkSession, data_dir: str, job: str, train_feats: DataFrame, score_feats: DataFrame, labels_df: DataFrame) -> DataFrame:
+    key = job_key(data_dir, seed=models.SEED)
+    train = models.balanced_training_rows(train_feats, labels_df)
+    model = models.fit_or_load(spark, train, models.feature_names(train_feats), stage_path(spark, job, key, "model"))
+    out = stage_path(spark, job, key, "scores")
+    write_table(models.score(model, score_feats), out)
+    return spark.read.parquet(out)
+
+
+def _totals_features(t: Tables) -> DataFrame:
+    return models.totals_feature_columns(features.totals(t).where(F.col("binary_user_id").isNotNull()))
+
+
+def profile_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud score per profile from signup features alone."""
+    t = Tables(spark, data_dir)
+    feats = models.signup_feature_columns(features.signup_rows(t))
+    return _scored(spark, data_dir, "profile_score_model", feats, feats, features.label_rows(t, filter_positives=True))
+
+
+def activity_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud score per recently active user from trading and cash totals."""
+    t = Tables(spark, data_dir)
+    feats = _totals_features(t)
+    return _scored(spark, data_dir, "activity_score_model", feats, feats, features.label_rows(t, filter_positives=True))
+
+
+def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud score per profile from signup features and activity totals together."""
+    t = Tables(spark, data_dir)
+    signup_f = models.signup_feature_columns(features.signup_rows(t))
+    totals = features.totals(t).where(F.col("binary_user_id").isNotNull())
+    profiles_totals = t.profiles.select("binary_user_id").join(totals, "binary_user_id", "left")
+    feats = signup_f.join(models.totals_feature_columns(profiles_totals), "binary_user_id", "left")
+    return _scored(spark, data_dir, "fraud_score_model", feats, feats, features.label_rows(t, filter_positives=True))
+
+
+def platform_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate fraud scores for the options platform and the second platform."""
+    t = Tables(spark, data_dir)
+    labels_df = features.label_rows(t, filter_positives=True)
+    totals = features.totals(t).where(F.col("binary_user_id").isNotNull())
+    parts = []
+    for platform, active, prefix in (("bo", "bo_contract_count", ("bo_",)), ("mt5", "mt5_number_of_trades", ("mt5_",))):
+        feats = models.totals_feature_columns(totals.where(F.col(active) > 0), prefixes=prefix)
+        scored = _scored(spark, data_dir, f"platform_score_models_{platform}", feats, feats, labels_df)
+        parts.append(scored.select("binary_user_id", F.lit(platform).alias("platform"), "score"))
+    return parts[0].unionByName(parts[1])
+
+
+def sequence_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud score per user from the transitions between the action mixes of its active days."""
+    t = Tables(spark, data_dir)
+    seq = monitoring.action_sequence_features(features.narrow(t))
+    feats = models.sequence_feature_columns(seq)
+    return _scored(spark, data_dir, "sequence_score_model", feats, feats, features.label_rows(t, filter_positives=True))
