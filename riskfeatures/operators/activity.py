@@ -267,10 +267,15 @@ def _with_running(df: DataFrame, measures: list[str], offsets: DataFrame | None
         return out
     prior = offsets.select("binary_user_id", *[F.col(f"cumulative_{m}").alias(f"_prior_{m}") for m in measures])
     joined = join_null_safe(out, prior, ["binary_user_id"], "left")
-    return joined.select(
-        "binary_user_id", "date", *measures,
-        *[(F.col(f"cumulative_{m}") + F.coalesce(F.col(f"_prior_{m}"), F.lit(0))).alias(f"cumulative_{m}") for m in measures],
-    )
+
+    def carried(m: str) -> Column:
+        # Same NULL rule as one running SUM: NULL only while every value so far is NULL.
+        now, prior = F.col(f"cumulative_{m}"), F.col(f"_prior_{m}")
+        return F.when(now.isNull() & prior.isNull(), F.lit(None)).otherwise(
+            F.coalesce(now, F.lit(0)) + F.coalesce(prior, F.lit(0))
+        )
+
+    return joined.select("binary_user_id", "date", *measures, *[carried(m).alias(f"cumulative_{m}") for m in measures])
 
 
 def daily_sources(

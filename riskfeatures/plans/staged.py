@@ -42,7 +42,7 @@ def run_stages(
         counts.append((name, saved[name].count()))
     report = spark.createDataFrame(counts, REPORT_SCHEMA)
     write_table(report.coalesce(1), stage_path(spark, job, key, "_report"))
-    return saved, spark.read.parquet(stage_path(spark, job, key, "_report"))
+    return saved, report
 
 
 def month_column(date_col: str = "date") -> F.Column:
