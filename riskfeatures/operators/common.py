@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfeatures.functions.numeric import money
+from riskfeatures.functions.timeutil import utc_midnight
 
 
 def since(ts: Column, start: str) -> Column:
-    """``to_date(ts) >= start`` written on the timestamp itself so it reaches the Parquet scan."""
-    return ts >= F.to_timestamp(F.lit(start))
+    """UTC day of ``ts`` on or after ``start``, written on the timestamp itself so it reaches the Parquet scan."""
+    return ts >= utc_midnight(start)
 
 
 def before(ts: Column, end: str) -> Column:
-    return ts < F.to_timestamp(F.lit(end))
+    return ts < utc_midnight(end)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfeatures.functions.numeric import money
+from riskfeatures.functions.timeutil import utc_date
 from riskfeatures.operators.common import checked_broadcast, since
 
 CLIENT_DEPOSIT = "Client Deposit"
@@ -57,7 +58,7 @@ def company_daily_metrics(trades: DataFrame, bo_pnl: DataFrame, mt5_deals: DataF
     )
     mt5 = mt5_deals.groupBy(F.col("deal_date").alias("date")).agg(F.sum("count_deals").alias("mt5_deals"))
     cash_rows = unique_payments(payments).where(F.col("category").isin(CLIENT_DEPOSIT, CLIENT_WITHDRAWAL)).select(
-        F.to_date("transaction_time").alias("date"), "binary_user_id", "category", "amount_usd"
+        utc_date(F.col("transaction_time")).alias("date"), "binary_user_id", "category", "amount_usd"
     )
     dep = F.col("category") == CLIENT_DEPOSIT
     wd = F.col("category") == CLIENT_WITHDRAWAL
@@ -72,7 +73,7 @@ def company_daily_metrics(trades: DataFrame, bo_pnl: DataFrame, mt5_deals: DataF
         .groupBy("binary_user_id").agg(F.min("date").alias("date"))
         .groupBy("date").agg(F.count(F.lit(1)).alias("new_depositors"))
     )
-    p2p = transfers.groupBy(F.to_date("transaction_time").alias("date")).agg(
+    p2p = transfers.groupBy(utc_date(F.col("transaction_time")).alias("date")).agg(
         F.count(F.lit(1)).alias("p2p_count"), F.sum("amount_usd").alias("p2p_usd")
     )
     parts = [traders, bo, mt5, cash, first_dep, p2p]
@@ -81,8 +82,8 @@ def company_daily_metrics(trades: DataFrame, bo_pnl: DataFrame, mt5_deals: DataF
         trades.select(F.col("trade_date").alias("date"))
         .unionByName(bo_pnl.select(F.col("sell_txn_date").alias("date")))
         .unionByName(mt5_deals.select(F.col("deal_date").alias("date")))
-        .unionByName(payments.select(F.to_date("transaction_time").alias("date")))
-        .unionByName(transfers.select(F.to_date("transaction_time").alias("date")))
+        .unionByName(payments.select(utc_date(F.col("transaction_time")).alias("date")))
+        .unionByName(transfers.select(utc_date(F.col("transaction_time")).alias("date")))
     )
     bounds = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
@@ -142,7 +143,7 @@ def client_deposit_days(payments: DataFrame) -> DataFrame:
     return (
         unique_payments(payments)
         .where((F.col("category") == CLIENT_DEPOSIT) & F.col("binary_user_id").isNotNull() & F.col("amount_usd").isNotNull())
-        .groupBy(F.to_date("transaction_time").alias("date"), "binary_user_id")
+        .groupBy(utc_date(F.col("transaction_time")).alias("date"), "binary_user_id")
         .agg(F.sum("amount_usd").alias("deposit_usd"))
     )
 
@@ -183,7 +184,7 @@ def top_cash_movers(payments: DataFrame, k: int = 10) -> DataFrame:
     rows = unique_payments(payments).where(
         F.col("category").isin(CLIENT_DEPOSIT, CLIENT_WITHDRAWAL) & F.col("binary_user_id").isNotNull() & F.col("amount_usd").isNotNull()
     )
-    per_user = rows.groupBy(F.to_date("transaction_time").alias("date"), "binary_user_id").agg(
+    per_user = rows.groupBy(utc_date(F.col("transaction_time")).alias("date"), "binary_user_id").agg(
         F.sum(F.when(F.col("category") == CLIENT_DEPOSIT, F.col("amount_usd"))).alias("dep"),
         (-F.sum(F.when(F.col("category") == CLIENT_WITHDRAWAL, F.col("amount_usd")))).alias("wd"),
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from riskfeatures.functions.numeric import money, ratio_rounded
 from riskfeatures.functions.processors import PROCESSOR_FAMILIES, processor_family, processor_name
-from riskfeatures.operators.common import checked_broadcast, since
+from riskfeatures.functions.timeutil import utc_date
+from riskfeatures.operators.common import before, checked_broadcast, since
 
 START = "2022-01-01"
 AS_OF = "2022-08-31"
@@ -127,7 +128,7 @@ def classify_payments(payments: DataFrame, start: str = START) -> DataFrame:
     return payments.where(
         cat.isin(*DEPOSIT_CATEGORIES, *WITHDRAWAL_CATEGORIES) & since(F.col("transaction_time"), start)
     ).select(
-        F.to_date("transaction_time").alias("date"),
+        utc_date(F.col("transaction_time")).alias("date"),
         "binary_user_id",
         payment_platform(F.col("source_id")).alias("platform"),
         action.alias("action"),
@@ -158,8 +159,8 @@ def cash_totals(payments: DataFrame, by: list[str], start: str, end: str | None
     cat = F.col("category")
     cond = cat.isin(CLIENT_DEPOSIT, CLIENT_WITHDRAWAL) & since(F.col("transaction_time"), start)
     if end:
-        cond &= F.col("transaction_time") < F.to_timestamp(F.lit(end))
-    src = payments.where(cond).withColumn("date", F.to_date("transaction_time"))
+        cond &= before(F.col("transaction_time"), end)
+    src = payments.where(cond).withColumn("date", utc_date(F.col("transaction_time")))
     dep = cat == CLIENT_DEPOSIT
     wd = cat == CLIENT_WITHDRAWAL
     return src.groupBy(*by).agg(

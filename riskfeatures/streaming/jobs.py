@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskfeatures.functions.numeric import money
 from riskfeatures.functions.processors import processor_family, processor_name
+from riskfeatures.functions.timeutil import utc_date
 from riskfeatures.operators.common import checked_broadcast, since
 from riskfeatures.operators.flows import START
 from riskfeatures.sources.sinks import run_key, stage_path
@@ -33,7 +34,7 @@ def daily_cash_totals(payments_stream: DataFrame) -> DataFrame:
     rows = payments_stream.where(F.col("category").isin(CLIENT_DEPOSIT, CLIENT_WITHDRAWAL)).dropDuplicates(["payment_id"])
     dep = F.col("category") == CLIENT_DEPOSIT
     wd = F.col("category") == CLIENT_WITHDRAWAL
-    return rows.groupBy("binary_user_id", F.to_date("transaction_time").alias("date")).agg(
+    return rows.groupBy("binary_user_id", utc_date(F.col("transaction_time")).alias("date")).agg(
         money(F.coalesce(F.sum(F.when(dep, F.col("amount_usd"))), F.lit(0))).alias("deposit_usd"),
         money(F.coalesce(-F.sum(F.when(wd, F.col("amount_usd"))), F.lit(0))).alias("withdrawal_usd"),
         F.count_if(dep).alias("deposit_count"),

@@ -173,3 +173,12 @@ def test_plans_push_filters_and_stay_in_the_jvm(spark, sf001):
         p = _plan(getattr(catalog, name)(spark, sf001))
         for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]:
             assert bad not in p, (name, bad)
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        for name in ["user_daily_summary", "p2p_flow", "company_daily_metrics"]:
+            assert_same_rows(getattr(catalog, name)(spark, sf001), reference_sql(name), sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
