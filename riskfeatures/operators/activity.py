@@ -60,24 +60,31 @@ def trade_side(trades: DataFrame, win_rate: DataFrame, start: str = START) -> Da
 
 
 def payment_side(with_risk: DataFrame, major_pp: bool = False) -> DataFrame:
-    """Per user-day and action: count, value, highest rank, dominant currency (and processor)."""
+    """Per user-day and action: count, value, highest rank, dominant currency (and processor).
+
+    One map-side-combined aggregation per (key, currency[, processor]) feeds both dominant
+    values; its result is hash-partitioned by (date, user) once, which serves the counts
+    per currency and per processor (windows), the final grouping and the later merge
+    with the trade side, so no further shuffle follows.
+    """
     keys = ["date", "binary_user_id", "action"]
-    per_cur = with_risk.groupBy(*keys, "currency_code").agg(
+    detail = ["currency_code"] + (["payment_processor"] if major_pp else [])
+    per_value = with_risk.groupBy(*keys, *detail).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum(F.coalesce("amount_usd", F.lit(0))).alias("value"),
         F.max(F.coalesce("risk_rank", F.lit(1))).alias("risk"),
-    )
-    side = per_cur.groupBy(*keys).agg(
+    ).repartition("date", "binary_user_id")
+    per_value = per_value.withColumn("_cur_rows", F.sum("_rows").over(Window.partitionBy(*keys, "currency_code")))
+    aggs = [
         F.sum("_rows").cast("long").alias("count"),
         money(F.sum("value")).alias("value"),
         F.max("risk").cast("long").alias("risk"),
-        _dominant("currency_code").alias("major_currency"),
-    )
+        _dominant("currency_code", "_cur_rows").alias("major_currency"),
+    ]
     if major_pp:
-        per_pp = with_risk.groupBy(*keys, "payment_processor").agg(F.count(F.lit(1)).alias("_rows"))
-        pp = per_pp.groupBy(*keys).agg(_dominant("payment_processor").alias("major_pp"))
-        side = join_null_safe(side, pp, keys, "left")
-    return side
+        per_value = per_value.withColumn("_pp_rows", F.sum("_rows").over(Window.partitionBy(*keys, "payment_processor")))
+        aggs.append(_dominant("payment_processor", "_pp_rows").alias("major_pp"))
+    return per_value.groupBy(*keys).agg(*aggs)
 
 
 def widen_actions(trades: DataFrame, payments: DataFrame, merge_rows: bool, wide: bool = False) -> DataFrame:

@@ -73,14 +73,12 @@ def processor_success_rate(daily: DataFrame, preceding: int = 30, frame: str = "
         w = Window.partitionBy("payment_processor").orderBy(F.unix_date("date")).rangeBetween(-preceding, 0)
     else:
         raise ValueError(frame)
-    approved = F.sum("approved_count").over(w)
-    attempts = F.sum("all_count").over(w)
-    return daily.select(
+    framed = daily.select(
         "date", "payment_processor_group", "payment_processor",
-        approved.cast("long").alias("approved"),
-        attempts.cast("long").alias("all_transactions"),
-        ratio_rounded(approved, attempts, 2).alias("success_rate"),
+        F.sum("approved_count").over(w).cast("long").alias("approved"),
+        F.sum("all_count").over(w).cast("long").alias("all_transactions"),
     )
+    return framed.withColumn("success_rate", ratio_rounded(F.col("approved"), F.col("all_transactions"), 2))
 
 
 def processor_risk_lookup(success: DataFrame, processor_risk: DataFrame) -> DataFrame:

@@ -38,9 +38,12 @@ def asset_win_rate(bo_pnl: DataFrame, start: str = START, preceding: int = 30, f
         w = Window.partitionBy("asset").orderBy(F.unix_date("date")).rangeBetween(-preceding, 0)
     else:
         raise ValueError(frame)
-    return daily.select(
+    framed = daily.select(
         "asset", "date", "wins", "contracts",
-        ratio_rounded(F.sum("wins").over(w), F.sum("contracts").over(w), 2).alias("risk_factor"),
+        F.sum("wins").over(w).alias("_w"), F.sum("contracts").over(w).alias("_c"),
+    )
+    return framed.select(
+        "asset", "date", "wins", "contracts", ratio_rounded(F.col("_w"), F.col("_c"), 2).alias("risk_factor")
     )
 
 
@@ -189,11 +192,11 @@ def similar_trades(trades: DataFrame, start: str = START, min_users: int = 2, mi
     fp = per_asset.groupBy("date", "binary_user_id").agg(
         F.array_sort(F.collect_list(F.struct(F.col("asset"), magnitude.alias("magnitude")))).alias("fingerprint")
     )
-    fp = fp.where(F.size("fingerprint") >= min_assets)
-    key = F.xxhash64(F.col("date"), F.col("fingerprint"))
-    w = Window.partitionBy("date", "group_key")
-    grouped = fp.withColumn("group_key", key).withColumn("group_size", F.count(F.lit(1)).over(w))
-    return grouped.where(F.col("group_size") >= min_users).select(
+    fp = fp.where(F.size("fingerprint") >= min_assets).withColumn("group_key", F.xxhash64(F.col("date"), F.col("fingerprint")))
+    # Group sizes by a combining aggregation, joined back: a huge group never sits in one task.
+    sizes = fp.groupBy("date", "group_key").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= min_users)
+    grouped = fp.join(sizes, ["date", "group_key"], "inner")
+    return grouped.select(
         "date", "group_key", "binary_user_id", F.col("group_size").cast("long"),
         F.transform("fingerprint", lambda s: s["asset"]).alias("assets"),
     )
