@@ -16,6 +16,15 @@ def _recent(transfers: DataFrame, start: str) -> DataFrame:
     return transfers.where(since(F.col("transaction_time"), start))
 
 
+def edge_totals(transfers: DataFrame, node: str, peer: str, start: str = START) -> DataFrame:
+    """One direction of the flow: per ``node`` the amount, non-NULL orders and distinct non-NULL peers."""
+    return _recent(transfers, start).groupBy(F.col(node).alias("binary_user_id")).agg(
+        money(F.sum("amount_usd")).alias("amount_usd"),
+        F.count("order_id").alias("order_count"),
+        F.count_distinct(peer).alias("peer_count"),
+    )
+
+
 def p2p_flow(transfers: DataFrame, start: str = START, ordered: bool = True) -> DataFrame:
     """Money received and sent per user since ``start``.
 

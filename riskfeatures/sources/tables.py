@@ -147,16 +147,31 @@ def validate_schema(name: str, found: T.StructType) -> None:
         raise ValueError(f"table {name} does not match its declared schema: " + "; ".join(problems))
 
 
+_CHECKED: set[tuple[str, str, int, int]] = set()
+
+
+def _version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Modification time and size of a stored table (file or folder), to notice rewrites."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return int(status.getModificationTime()), int(status.getLen())
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one input table as Parquet with its declared schema.
 
     With ``check`` the file footer is compared to the declared schema first (a metadata
     read, no data is scanned), so a drifted input stops the job instead of silently
-    producing NULL columns.
+    producing NULL columns.  A table version already checked in this process is not
+    checked again.
     """
     path = table_path(data_dir, name)
     if check:
-        validate_schema(name, spark.read.parquet(path).schema)
+        key = (name, path, *_version(spark, path))
+        if key not in _CHECKED:
+            validate_schema(name, spark.read.parquet(path).schema)
+            _CHECKED.add(key)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
