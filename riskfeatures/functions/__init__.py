@@ -12,7 +12,8 @@ from riskfeatures.functions.identifiers import (
 from riskfeatures.functions.numeric import money, ratio_rounded, whole_number
 from riskfeatures.functions.sampling import hash_draw
 from riskfeatures.functions.processors import PROCESSOR_FAMILIES, processor_family, processor_name
-from riskfeatures.functions.dominant import dominant_value
+from riskfeatures.functions.dominant import dominant_among, dominant_value
+from riskfeatures.functions.timeutil import utc_date, utc_midnight
 
 __all__ = [
     "CRYPTO_CURRENCIES",
@@ -29,5 +30,8 @@ __all__ = [
     "PROCESSOR_FAMILIES",
     "processor_family",
     "processor_name",
+    "dominant_among",
     "dominant_value",
+    "utc_date",
+    "utc_midnight",
 ]

@@ -7,11 +7,16 @@ so a key holding a third of all rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def dominant_among(value: str, rows: str) -> Column:
+    """Aggregate over pre-counted rows (``rows`` = the value's row count in the group)."""
+    order = F.struct((-F.col(rows)).alias("n"), F.col(value).isNotNull().alias("present"), F.col(value).alias("v"))
+    return F.min_by(F.col(value), order)
+
+
 def dominant_value(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
     counted = df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n"))
-    order = F.struct((-F.col("_n")).alias("n"), F.col(column).isNotNull().alias("present"), F.col(column).alias("v"))
-    return counted.groupBy(*keys).agg(F.min_by(F.col(column), order).alias(alias))
+    return counted.groupBy(*keys).agg(dominant_among(column, "_n").alias(alias))

@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskfeatures.functions.dominant import dominant_among
 from riskfeatures.functions.numeric import money, whole_number
 from riskfeatures.operators import payments as pay
 from riskfeatures.operators import trading
-from riskfeatures.operators.common import checked_broadcast, join_null_safe
+from riskfeatures.operators.common import checked_broadcast, join_null_safe, null_side
 
 START = "2022-01-01"
-AS_OF = "2022-08-31"
 
 
 def _dominant(value: str, rows: str = "_rows") -> Column:
     """Value with most rows (NULL counts as a value; ties: NULL, then smallest) among pre-counted rows."""
-    return F.min_by(F.col(value), F.struct((-F.col(rows)).alias("n"), F.col(value).isNotNull().alias("p"), F.col(value).alias("v")))
+    return dominant_among(value, rows)
 
 
 # ---------------------------------------------------------------- narrow layout
@@ -106,7 +106,7 @@ def widen_actions(trades: DataFrame, payments: DataFrame, merge_rows: bool, wide
     d, w = pside("deposit"), pside("withdrawal")
     u = t.unionByName(d, allowMissingColumns=True).unionByName(w, allowMissingColumns=True)
     merged = u.groupBy(
-        "date", "binary_user_id", F.when(F.col("binary_user_id").isNull(), F.col("side")).alias("_ns")
+        "date", "binary_user_id", null_side(F.col("binary_user_id"), F.col("side")).alias("_ns")
     ).agg(F.max("t").alias("t"), F.max("d").alias("d"), F.max("w").alias("w"))
     if not merge_rows:
         both = F.col("t").isNull() & F.col("d").isNotNull() & F.col("w").isNotNull()
@@ -213,7 +213,7 @@ def _merge_sources(frames: dict[str, DataFrame], keys: list[str]) -> DataFrame:
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p, allowMissingColumns=True)
-    grouped = u.groupBy(*keys, F.when(F.col("binary_user_id").isNull(), F.col("_src")).alias("_ns")).agg(
+    grouped = u.groupBy(*keys, null_side(F.col("binary_user_id"), F.col("_src")).alias("_ns")).agg(
         *[F.max(name).alias(name) for name in frames]
     )
     return grouped

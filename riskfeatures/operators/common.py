@@ -57,10 +57,10 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return kept
 
 
-def null_side(user: Column, side: str) -> Column:
+def null_side(user: Column, side: Column) -> Column:
     """Grouping key that keeps each source's NULL-user rows apart when sources are merged.
 
     Equality joins never match NULL keys, so merging sources by union and grouping must
     not put the NULL user of one source together with the NULL user of another.
     """
-    return F.when(user.isNull(), F.lit(side))
+    return F.when(user.isNull(), side)

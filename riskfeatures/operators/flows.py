@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfeatures.functions.numeric import money
-from riskfeatures.operators.common import checked_broadcast, since
+from riskfeatures.operators.common import checked_broadcast, null_side, since
 from riskfeatures.session import shared_dir
 
 START = "2022-01-01"
@@ -53,9 +53,7 @@ def p2p_flow(transfers: DataFrame, start: str = START, ordered: bool = True) ->
             ),
         )
     ).alias("e")
-    edges = t.select(edge).select("e.*").withColumn(
-        "null_side", F.when(F.col("user").isNull(), F.col("side"))
-    )
+    edges = t.select(edge).select("e.*").withColumn("null_side", null_side(F.col("user"), F.col("side")))
 
     def side_aggs(side: str, peer_name: str) -> list:
         on = F.col("side") == side

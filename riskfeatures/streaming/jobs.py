@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskfeatures.functions.numeric import money
 from riskfeatures.functions.processors import processor_family, processor_name
 from riskfeatures.functions.timeutil import utc_date
-from riskfeatures.operators.common import checked_broadcast, since
+from riskfeatures.operators.common import checked_broadcast, null_side, since
 from riskfeatures.operators.flows import START
 from riskfeatures.sources.sinks import run_key, stage_path
 from riskfeatures.streaming.sinks import current_table, read_stream, run_update_query
@@ -93,7 +93,7 @@ def p2p_pair_state(transfers_stream: DataFrame, start: str = START) -> DataFrame
 
 
 def p2p_flow_from_pairs(pairs: DataFrame) -> DataFrame:
-    g = pairs.withColumn("_ns", F.when(F.col("user").isNull(), F.col("side"))).groupBy("user", "_ns")
+    g = pairs.withColumn("_ns", null_side(F.col("user"), F.col("side"))).groupBy("user", "_ns")
 
     def side(s: str, peers: str) -> list:
         on = F.col("side") == s

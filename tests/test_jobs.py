@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskfeatures.operators import models, monitoring, payments, trading
+from riskfeatures.operators import monitoring, payments, trading
 from riskfeatures.operators import reference_sql
 from riskfeatures.plans import catalog, features, saved, summary_refresh
 from riskfeatures.plans.staged import run_stages
