@@ -204,8 +204,12 @@ CASH_MEASURES = ["deposit_usd", "withdrawal_usd", "deposit_count", "withdrawal_c
 MT5_DAILY = ["mt5_pnl_usd", "mt5_win_count", "mt5_contract_count"]
 
 
-def _merge_sources(frames: dict[str, DataFrame], keys: list[str]) -> DataFrame:
-    """One row per key over several sources; each source's NULL-user rows stay apart."""
+def merge_sources(frames: dict[str, DataFrame], keys: list[str]) -> DataFrame:
+    """One row per key over several sources, each source's measures in a struct named after it.
+
+    A union and one grouping replace a chain of full outer joins on coalesced keys; each
+    source's NULL-user rows stay apart, as unmatched outer-join rows would.
+    """
     parts = []
     for name, df in frames.items():
         measures = [c for c in df.columns if c not in keys]
@@ -231,7 +235,7 @@ def activity_totals(
     bo = trading.bo_trade_totals(bo_pnl, ["binary_user_id"], start)
     cash = pay.cash_totals(payments, ["binary_user_id"], start)
     mt5 = trading.mt5_trade_totals(mt5_deals, mt5_accounts, fx_rates, ["binary_user_id"], start)
-    m = _merge_sources({"bo": bo, "cash": cash, "mt5": mt5}, ["binary_user_id"])
+    m = merge_sources({"bo": bo, "cash": cash, "mt5": mt5}, ["binary_user_id"])
     base = m.select(
         "binary_user_id",
         *[_zero(f"bo.{c}", "decimal(38,4)" if c.endswith("usd") else "long").alias(c) for c in BO_MEASURES],
@@ -262,7 +266,7 @@ def _percentage(pnl: Column, turnover: Column) -> Column:
     return F.when(turnover != 0, pnl.cast("double") / turnover.cast("double") * F.lit(100.0))
 
 
-def _with_running(df: DataFrame, measures: list[str], offsets: DataFrame | None = None) -> DataFrame:
+def running_totals(df: DataFrame, measures: list[str], offsets: DataFrame | None = None) -> DataFrame:
     """Running sums per user over the source's own days (daily aggregates, so a busy user adds one row a day).
 
     ``offsets`` (``binary_user_id`` and ``cumulative_<m>``) are running totals carried in
@@ -308,10 +312,10 @@ def user_daily_summary_from(
     """
     keys = ["binary_user_id", "date"]
     if carry_forward:
-        merged = _merge_sources(sources, keys)
+        merged = merge_sources(sources, keys)
     else:
         offsets = offsets or {}
-        merged = _merge_sources({k: _with_running(v, _SOURCES[k], offsets.get(k)) for k, v in sources.items()}, keys)
+        merged = merge_sources({k: running_totals(v, _SOURCES[k], offsets.get(k)) for k, v in sources.items()}, keys)
 
     def col(src: str, m: str) -> Column:
         return F.col(f"{src}.{m}")
