@@ -26,9 +26,13 @@ def run_stages(
     key: str,
     stages: list[tuple[str, Callable[[dict[str, DataFrame]], DataFrame], list[str] | None]],
     resume: bool = True,
+    sort_by: list[str] | None = ("binary_user_id",),
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Build each ``(name, build, partition_by)`` stage in order, reusing complete ones.
 
+    Stages holding ``sort_by`` columns are written sorted by them within files (user id by
+    default, the key later jobs filter and join on).
+
     ``build`` receives the saved tables of the earlier stages.  Returns the saved tables
     and the run report ``(table_name, rows)``, which is itself saved beside the stages.
     """
@@ -37,7 +41,9 @@ def run_stages(
     for name, build, partition_by in stages:
         path = stage_path(spark, job, key, name)
         if not (resume and table_is_complete(spark, path)):
-            write_table(build(saved), path, partition_by)
+            df = build(saved)
+            order = [c for c in (sort_by or []) if c in df.columns]
+            write_table(df, path, partition_by, order or None)
         saved[name] = spark.read.parquet(path)
         counts.append((name, saved[name].count()))
     report = spark.createDataFrame(counts, REPORT_SCHEMA)

@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC dates, adaptive execution (runtime broadcast choice,
-# partition coalescing and skew-join splitting) and ANSI arithmetic.
+# partition coalescing and skew-join splitting), ANSI arithmetic, and a RocksDB state
+# store for streams, whose exact, watermark-free state can outgrow executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, total_cores: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Scan and shuffle sizing for a cluster reading ``input_bytes`` with ``total_cores`` task slots.
+
+    Scans split files into ``partition_bytes`` pieces.  Shuffles start with one partition
+    per GiB of input (at least two waves of tasks, at most 100k) and adaptive execution
+    coalesces them towards ``partition_bytes``, so a partition fits in executor memory
+    whatever the filters and aggregations leave of the input.
+    """
+    initial = min(100_000, max(2 * total_cores, math.ceil(input_bytes / (1024**3))))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
 
 def build_session(master: str | None = None, app_name: str = "riskfeatures", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""

@@ -34,8 +34,14 @@ def table_is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (never appends)."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
+    """Replace the table at ``path`` with ``df`` (never appends).
+
+    ``sort_by`` orders rows within each task's files, so Parquet row groups carry narrow
+    min/max ranges on those columns and later reads filtering on them skip row groups.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

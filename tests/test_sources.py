@@ -39,3 +39,13 @@ def test_edge_totals_match_the_flow_sides(spark, sf001):
     a = {(r.binary_user_id, r.amount_usd, r.order_count, r.peer_count) for r in inflow.collect()}
     b = {(r.binary_user_id, r.amount_usd_in, r.order_count_in, r.distinct_sender_count) for r in flow.where(F.col("binary_user_id").isNotNull()).collect()}
     assert a == b
+
+
+def test_sizing_scales_shuffle_partitions_with_input():
+    from riskfeatures.session import sizing_conf
+
+    big = sizing_conf(100 * 1024**4, 8000)
+    small = sizing_conf(50 * 1024**2, 8)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024**2)
