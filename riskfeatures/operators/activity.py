@@ -169,7 +169,7 @@ def activity_wide(trades_side: DataFrame, payments_side: DataFrame, merge_rows:
 
 
 def issuer_risk_as_written(payment_side_df: DataFrame, profiles: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Payment sides joined to every issuer of the payer's residence, as the wide table was first defined.
+    """Payment sides joined to every issuer of the payer's residence (the wide table's default issuer risk).
 
     Each payment meets the K issuers of its residence, so counts and values are K times
     larger and the issuer risk is the residence's highest; payers without a profile, a
@@ -306,7 +306,7 @@ def user_daily_summary_from(
 ) -> DataFrame:
     """Daily and running measures per user-day over the options, cash and second-platform sources.
 
-    As first defined, running sums are taken per source before the merge, so on a day a
+    By default running sums are taken per source before the merge, so on a day a
     source is idle its running sums are NULL and the combined running totals can fall.
     ``carry_forward`` merges first and accumulates over the merged rows instead.
     """

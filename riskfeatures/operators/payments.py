@@ -104,7 +104,7 @@ def processor_risk_lookup(success: DataFrame, processor_risk: DataFrame) -> Data
 def processor_day_risk(cashier: DataFrame, processor_risk: DataFrame, as_of: str = AS_OF, start: str = START, unique: bool = False) -> DataFrame:
     """Risk ranks per processor and day, ready to attach to payments.
 
-    As first defined, every (family, interval) row of a processor-day is kept, so a payment
+    By default every (family, interval) row of a processor-day is kept, so a payment
     meets each of them; ``unique`` keeps one row per processor-day with the highest rank.
     """
     lookup = processor_risk_lookup(processor_success_rate(processor_daily(cashier, start, as_of)), processor_risk)

@@ -103,7 +103,7 @@ def signup_features(
     """One row of signup features per profile.
 
     By default the crypto and fiat counts both equal the user's number of accounts, as
-    the features were first defined (a count of a never-NULL flag); ``count_flags``
+    the features are defined by default (a count of a never-NULL flag); ``count_flags``
     counts accounts by currency instead, a NULL currency being neither.
     """
     acc = account_rollup(accounts)
