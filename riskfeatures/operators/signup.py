@@ -102,9 +102,9 @@ def signup_features(
 ) -> DataFrame:
     """One row of signup features per profile.
 
-    By default the crypto and fiat counts both equal the user's number of accounts, as
-    the features are defined by default (a count of a never-NULL flag); ``count_flags``
-    counts accounts by currency instead, a NULL currency being neither.
+    By default the crypto and fiat counts both equal the user's number of accounts (each
+    counts a flag that is never NULL); ``count_flags`` counts accounts by currency
+    instead, a NULL currency being neither.
     """
     acc = account_rollup(accounts)
     mt5 = mt5_account_rollup(mt5_accounts).select("binary_user_id", "count_real_mt5_login")
