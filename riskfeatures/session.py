@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -54,14 +55,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that save tables or checkpoints put them under this folder so that every
-    executor sees them and a lost executor loses nothing.  The setting belongs to the
-    cluster; the library never invents a local fallback.
+    executor sees them and a lost executor loses nothing.  On a cluster the setting is
+    required.  Only a local-mode session (one machine, so any folder is shared) without
+    the setting gets a fresh temporary folder of its own.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        value = tempfile.mkdtemp(prefix="riskfeatures-local-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")

@@ -8,15 +8,34 @@ rewrites the half-written stage instead of trusting it.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfeatures.session import shared_dir
 
 
+def _code_fingerprint() -> str:
+    """Digest of the library's own code and statements, so saved outputs follow code changes."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(path.relative_to(root).as_posix().encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def run_key(*parts: object) -> str:
-    """Short stable name for a run's folder, derived from its inputs and parameters."""
-    return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:12]
+    """Short stable name for a run's folder: its inputs, its parameters and the library code.
+
+    Resumable stages, saved models, refreshed tables and stream checkpoints are reused
+    only by a run of the same code on the same inputs with the same parameters.
+    """
+    return hashlib.sha1("|".join([CODE_FINGERPRINT, *[str(p) for p in parts]]).encode()).hexdigest()[:12]
 
 
 def stage_path(spark: SparkSession, job: str, key: str, table: str) -> str:
