@@ -182,3 +182,14 @@ def test_days_are_utc_whatever_the_session_zone(spark, sf001):
             assert_same_rows(getattr(catalog, name)(spark, sf001), reference_sql(name), sf001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_daily_payment_totals_equal_narrow_totals(spark, sf001):
+    narrow = catalog.activity_narrow(spark, sf001).groupBy("action").agg(F.sum("value").alias("v"), F.sum("action_count").alias("n"))
+    got = {r.action: (r.v, r.n) for r in narrow.collect()}
+    daily = catalog.activity_daily(spark, sf001).agg(
+        F.sum("deposit_value"), F.sum("withdrawal_value"), F.sum("deposit_count"), F.sum("withdrawal_count"), F.sum("trade_pnl")
+    ).first()
+    assert daily[0] == got["deposit"][0] and daily[1] == -got["withdrawal"][0]
+    assert daily[2] == got["deposit"][1] and daily[3] == got["withdrawal"][1]
+    assert daily[4] == got["trade"][0]
