@@ -199,9 +199,12 @@ def issuer_risk_per_user(payment_side_df: DataFrame, rarest: DataFrame) -> DataF
 
 # ---------------------------------------------------------------- per-user totals and daily summary
 
-BO_MEASURES = ["bo_turnover_usd", "bo_winning_turnover_usd", "bo_pnl_usd", "bo_win_count", "bo_contract_count"]
-CASH_MEASURES = ["deposit_usd", "withdrawal_usd", "deposit_count", "withdrawal_count"]
-MT5_DAILY = ["mt5_pnl_usd", "mt5_win_count", "mt5_contract_count"]
+# Measures of each source of the per-user totals and the daily summary.
+SOURCE_MEASURES = {
+    "bo": ["bo_turnover_usd", "bo_winning_turnover_usd", "bo_pnl_usd", "bo_win_count", "bo_contract_count"],
+    "cash": ["deposit_usd", "withdrawal_usd", "deposit_count", "withdrawal_count"],
+    "mt5": ["mt5_pnl_usd", "mt5_win_count", "mt5_contract_count"],
+}
 
 
 def merge_sources(frames: dict[str, DataFrame], keys: list[str]) -> DataFrame:
@@ -238,8 +241,8 @@ def activity_totals(
     m = merge_sources({"bo": bo, "cash": cash, "mt5": mt5}, ["binary_user_id"])
     base = m.select(
         "binary_user_id",
-        *[_zero(f"bo.{c}", "decimal(38,4)" if c.endswith("usd") else "long").alias(c) for c in BO_MEASURES],
-        *[_zero(f"cash.{c}", "decimal(38,4)" if c.endswith("usd") else "long").alias(c) for c in CASH_MEASURES],
+        *[_zero(f"bo.{c}", "decimal(38,4)" if c.endswith("usd") else "long").alias(c) for c in SOURCE_MEASURES["bo"]],
+        *[_zero(f"cash.{c}", "decimal(38,4)" if c.endswith("usd") else "long").alias(c) for c in SOURCE_MEASURES["cash"]],
         money(F.coalesce(-F.col("mt5.mt5_pnl_usd"), F.lit(0))).alias("mt5_pnl_usd"),
         _zero("mt5.mt5_win_count", "long").alias("mt5_win_count"),
         _zero("mt5.mt5_contract_count", "long").alias("mt5_number_of_trades"),
@@ -255,11 +258,6 @@ SUMMARY_MEASURES = [
     "mt5_pnl_usd", "mt5_win_count", "mt5_contract_count", "pnl_usd", "contract_count",
 ]
 SUMMARY_COLUMNS = ["binary_user_id", "date"] + [c for m in SUMMARY_MEASURES for c in (m, f"cumulative_{m}")]
-SOURCE_MEASURES = _SOURCES = {
-    "bo": ["bo_turnover_usd", "bo_winning_turnover_usd", "bo_pnl_usd", "bo_win_count", "bo_contract_count"],
-    "cash": ["deposit_usd", "withdrawal_usd", "deposit_count", "withdrawal_count"],
-    "mt5": ["mt5_pnl_usd", "mt5_win_count", "mt5_contract_count"],
-}
 
 
 def _percentage(pnl: Column, turnover: Column) -> Column:
@@ -293,6 +291,7 @@ def daily_sources(
     bo_pnl: DataFrame, payments: DataFrame, mt5_deals: DataFrame, mt5_accounts: DataFrame, fx_rates: DataFrame,
     start: str, end: str, fx: str = "previous_day",
 ) -> dict[str, DataFrame]:
+    """The three daily sources per (user, day) for days ``start`` to ``end`` (exclusive)."""
     keys = ["binary_user_id", "date"]
     return {
         "bo": trading.bo_trade_totals(bo_pnl, keys, start, end),
@@ -315,7 +314,7 @@ def user_daily_summary_from(
         merged = merge_sources(sources, keys)
     else:
         offsets = offsets or {}
-        merged = merge_sources({k: running_totals(v, _SOURCES[k], offsets.get(k)) for k, v in sources.items()}, keys)
+        merged = merge_sources({k: running_totals(v, SOURCE_MEASURES[k], offsets.get(k)) for k, v in sources.items()}, keys)
 
     def col(src: str, m: str) -> Column:
         return F.col(f"{src}.{m}")
@@ -323,7 +322,7 @@ def user_daily_summary_from(
     def z(c: Column) -> Column:
         return F.coalesce(c, F.lit(0))
 
-    daily = {m: col(src, m) for src, ms in _SOURCES.items() for m in ms}
+    daily = {m: col(src, m) for src, ms in SOURCE_MEASURES.items() for m in ms}
     daily["bo_profit_percentage"] = _percentage(daily["bo_pnl_usd"], daily["bo_turnover_usd"])
     daily["pnl_usd"] = money(z(daily["bo_pnl_usd"]) + z(daily["mt5_pnl_usd"]))
     daily["contract_count"] = (
@@ -332,9 +331,9 @@ def user_daily_summary_from(
 
     if carry_forward:
         w = Window.partitionBy("binary_user_id").orderBy("date").rangeBetween(Window.unboundedPreceding, 0)
-        cum = {m: F.sum(z(daily[m])).over(w) for src, ms in _SOURCES.items() for m in ms}
+        cum = {m: F.sum(z(daily[m])).over(w) for src, ms in SOURCE_MEASURES.items() for m in ms}
     else:
-        cum = {m: col(src, f"cumulative_{m}") for src, ms in _SOURCES.items() for m in ms}
+        cum = {m: col(src, f"cumulative_{m}") for src, ms in SOURCE_MEASURES.items() for m in ms}
     cum["bo_profit_percentage"] = _percentage(cum["bo_pnl_usd"], cum["bo_turnover_usd"])
     cum["pnl_usd"] = z(cum["bo_pnl_usd"]) + z(cum["mt5_pnl_usd"])
     cum["contract_count"] = z(cum["bo_contract_count"]) + z(cum["mt5_contract_count"]) + z(cum["deposit_count"]) + z(cum["withdrawal_count"])
