@@ -1,4 +1,4 @@
-"""Company-wide daily monitoring: metrics, unusual days, top movers and recurring winners.
+"""Company-wide daily monitoring: metrics, unusual days, top movers, recurring winners, cash cycling.
 
 Per-day tables are tiny (one row per day, metric or asset-day), so windows over them are
 cheap; the work is in the aggregations that build them, which combine map-side.  Ranked
@@ -327,3 +327,67 @@ def metric_forecast(daily: DataFrame, lookback: int = 28, horizon: int = 7, metr
         "date", "metric", "actual", "forecast", F.abs(F.col("actual") - F.col("forecast")).alias("abs_error"),
         F.col("points").cast("long").alias("points"),
     )
+
+
+# ---------------------------------------------------------------- cash cycling
+
+
+def cash_cycling(
+    payments: DataFrame,
+    bo_pnl: DataFrame,
+    mt5_deals: DataFrame,
+    mt5_accounts: DataFrame,
+    window_days: int = 7,
+    min_withdrawn_share: float = 0.8,
+    max_turnover_share: float = 0.1,
+) -> DataFrame:
+    """User-days on which the last ``window_days`` + 1 days withdrew most of what they deposited with little trading.
+
+    Money that comes in and goes straight out again without being traded is a classic
+    laundering pattern.  Per user and day: client deposits and withdrawals (each payment
+    id once), options turnover and second-platform deals; for every day with a withdrawal
+    the window sums the ``window_days`` days before it and the day itself.  A row is kept
+    when deposits in the window are positive, withdrawals reach ``min_withdrawn_share`` of
+    them, options turnover stays below ``max_turnover_share`` of them and no
+    second-platform deal was made.  Windows run over one row per user-day, so a busy
+    user adds only its active days.
+    """
+    cash = unique_payments(payments).where(
+        F.col("category").isin(CLIENT_DEPOSIT, CLIENT_WITHDRAWAL) & F.col("binary_user_id").isNotNull() & F.col("amount_usd").isNotNull()
+    ).groupBy("binary_user_id", utc_date(F.col("transaction_time")).alias("date")).agg(
+        F.sum(F.when(F.col("category") == CLIENT_DEPOSIT, F.col("amount_usd")).otherwise(F.lit(0))).alias("dep"),
+        (-F.sum(F.when(F.col("category") == CLIENT_WITHDRAWAL, F.col("amount_usd")).otherwise(F.lit(0)))).alias("wd"),
+    )
+    bo = bo_pnl.where(F.col("binary_user_id").isNotNull()).groupBy("binary_user_id", F.col("sell_txn_date").alias("date")).agg(
+        F.sum("sum_buy_price_usd").alias("turnover")
+    )
+    mt5 = (
+        mt5_deals.groupBy("login", F.col("deal_date").alias("date")).agg(F.sum("count_deals").alias("deals"))
+        .join(mt5_accounts.where(F.col("binary_user_id").isNotNull()).select("login", "binary_user_id"), "login")
+        .groupBy("binary_user_id", "date").agg(F.sum("deals").alias("deals"))
+    )
+    days = (
+        cash.unionByName(bo, allowMissingColumns=True).unionByName(mt5, allowMissingColumns=True)
+        .groupBy("binary_user_id", "date")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("dep", "wd", "turnover", "deals")])
+    )
+    w = Window.partitionBy("binary_user_id").orderBy(F.unix_date("date")).rangeBetween(-window_days, 0)
+    framed = days.select(
+        "binary_user_id", "date", "wd",
+        *[F.sum(c).over(w).alias(f"{c}_w") for c in ("dep", "wd", "turnover", "deals")],
+    ).where(F.col("wd") > 0)
+    dep = F.col("dep_w").cast("double")
+    flagged = framed.where(
+        (F.col("dep_w") > 0)
+        & (F.col("wd_w").cast("double") >= F.lit(min_withdrawn_share) * dep)
+        & (F.col("turnover_w").cast("double") < F.lit(max_turnover_share) * dep)
+        & (F.col("deals_w") == 0)
+    )
+    return flagged.select(
+        "binary_user_id", "date",
+        money(F.col("dep_w")).alias("deposit_usd"),
+        money(F.col("wd_w")).alias("withdrawal_usd"),
+        money(F.col("turnover_w")).alias("bo_turnover_usd"),
+        (F.col("wd_w").cast("double") / dep).alias("withdrawn_share"),
+        (F.col("turnover_w").cast("double") / dep).alias("turnover_share"),
+    )

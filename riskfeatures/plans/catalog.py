@@ -469,3 +469,9 @@ def sequence_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     seq = monitoring.action_sequence_features(features.narrow(t))
     feats = models.sequence_feature_columns(seq)
     return _scored(spark, data_dir, "sequence_score_model", feats, feats, features.label_rows(t, filter_positives=True))
+
+
+def cash_cycling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-days that withdrew most of a week's deposits with little trading."""
+    t = Tables(spark, data_dir)
+    return monitoring.cash_cycling(t.payments, t.bo_pnl, t.mt5_deals, t.mt5_accounts)

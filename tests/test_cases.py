@@ -194,3 +194,22 @@ def test_null_safe_join_keeps_null_group(spark):
     b = spark.createDataFrame([(None, "n"), (2, "t")], "k bigint, y string")
     got = {r.k: r.y for r in join_null_safe(a, b, ["k"]).collect()}
     assert got == {None: "n", 2: "t"}
+
+
+def test_cash_cycling_flags_money_passed_through_untraded(spark):
+    from riskfeatures.operators import monitoring
+
+    # Made-up cash movements: user 1 deposits and withdraws without trading, user 2 trades in between.
+    p = []
+    for i, (user, day, cat, amt) in enumerate([
+        (1, "2022-03-01", "Client Deposit", 100), (1, "2022-03-04", "Client Withdrawal", -90),
+        (2, "2022-03-01", "Client Deposit", 100), (2, "2022-03-04", "Client Withdrawal", -90),
+        (3, "2022-03-01", "Client Deposit", 100), (3, "2022-03-20", "Client Withdrawal", -90),
+    ]):
+        p.append({"payment_id": i, "binary_user_id": user, "transaction_time": ts(f"{day} 10:00:00"), "category": cat, "amount_usd": m(amt)})
+    pays = table(spark, "payments", p + [p[0]])
+    bo = table(spark, "bo_pnl", [{"binary_user_id": 2, "sell_txn_date": d("2022-03-02"), "underlying_symbol": "S", "sum_buy_price_usd": m(50)}])
+    got = monitoring.cash_cycling(pays, bo, table(spark, "mt5_deals", []), table(spark, "mt5_accounts", [])).collect()
+    assert [(r.binary_user_id, r.date, r.deposit_usd, r.withdrawal_usd, r.withdrawn_share) for r in got] == [
+        (1, d("2022-03-04"), Decimal("100"), Decimal("90"), 0.9)
+    ]
