@@ -9,6 +9,8 @@ once and saved; scoring a later run loads the saved model instead of refitting.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -135,23 +137,29 @@ ACTIONS = ("deposit", "trade", "withdrawal")
 
 def action_states(actions: tuple[str, ...] = ACTIONS) -> list[str]:
     """Every non-empty mix of actions, written as its sorted members joined by '+'."""
-    from itertools import combinations
-
     return ["+".join(c) for n in range(1, len(actions) + 1) for c in combinations(sorted(actions), n)]
 
 
 def sequence_feature_columns(transitions: DataFrame) -> DataFrame:
-    """Per user: log-counts of each (from, to) state transition and the mean gap between active days."""
+    """Per user: log-count and share of each (from, to) state transition, and the mean gap between active days.
+
+    One grouping with a conditional sum per possible transition (the states are the
+    seven mixes of three actions), so no pivot pass or join is needed.
+    """
     states = action_states()
-    pairs = [f"{a}>{b}" for a in states for b in states]
-    keyed = transitions.withColumn("pair", F.concat_ws(">", "from_state", "to_state"))
-    wide = keyed.groupBy("binary_user_id").pivot("pair", pairs).agg(F.sum("transitions"))
-    gaps = keyed.groupBy("binary_user_id").agg(
+    pairs = [(a, b) for a in states for b in states]
+    per_pair = [
+        F.sum(F.when((F.col("from_state") == a) & (F.col("to_state") == b), F.col("transitions")).otherwise(F.lit(0))).alias(f"_t{i}")
+        for i, (a, b) in enumerate(pairs)
+    ]
+    g = transitions.groupBy("binary_user_id").agg(
+        *per_pair,
         (F.sum(F.col("mean_gap_days") * F.col("transitions")) / F.sum("transitions")).alias("gap"),
         F.sum("transitions").alias("steps"),
     )
-    out = wide.join(gaps, "binary_user_id")
-    cols = [F.log1p(F.coalesce(F.col(f"`{p}`"), F.lit(0)).cast("double")).alias(f"f_{i}") for i, p in enumerate(pairs)]
-    return out.select(
-        "binary_user_id", *cols, F.log1p(F.col("gap")).alias("f_gap"), F.log1p(F.col("steps").cast("double")).alias("f_steps")
+    counts = [F.log1p(F.col(f"_t{i}").cast("double")).alias(f"f_{i}") for i in range(len(pairs))]
+    shares = [(F.col(f"_t{i}").cast("double") / F.col("steps").cast("double")).alias(f"f_share_{i}") for i in range(len(pairs))]
+    return g.select(
+        "binary_user_id", *counts, *shares,
+        F.log1p(F.col("gap")).alias("f_gap"), F.log1p(F.col("steps").cast("double")).alias("f_steps"),
     )
