@@ -99,14 +99,15 @@ def _linked(transfers: DataFrame, start: str) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 1, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Smallest node id of each node's connected component, for an undirected edge list ``(u, v)``.
 
     Min-label propagation with pointer jumping: each round a node takes the smallest label
     among itself and its neighbours, then the label of its label, so labels travel
     along chains in a logarithmic number of rounds rather than one hop per round.  Every
     round is checkpointed to the cluster checkpoint folder, cutting the lineage so a lost
-    executor recomputes one round, not the whole history.  Returns ``(node, component)``.
+    executor recomputes one round, not the whole history.  Returns ``(node, component)``;
+    raises if labels still change after ``max_rounds`` rounds rather than return them unfinished.
     """
     shared_dir(edges.sparkSession)
     sym = edges.select(F.col("u"), F.col("v")).unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -125,8 +126,8 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 1, max_rounds
         changed = jumped.join(labels.withColumnRenamed("c", "old"), "node").where(F.col("c") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("c", "component")
+            return labels.withColumnRenamed("c", "component")
+    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def transfer_rings(transfers: DataFrame, start: str = START) -> DataFrame:
