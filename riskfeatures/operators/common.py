@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfeatures.functions.numeric import money
 from riskfeatures.functions.timeutil import utc_midnight
 
 
@@ -31,14 +30,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def money_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[money(F.col(c)).alias(c) if c in names else F.col(c) for c in df.columns])
-
-
-def sum_or_zero(c: Column) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0))
-
-
 # Largest dimension (in rows) that a join ships to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 

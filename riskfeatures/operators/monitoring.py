@@ -18,10 +18,6 @@ from riskfeatures.operators.common import checked_broadcast
 CLIENT_DEPOSIT = "Client Deposit"
 CLIENT_WITHDRAWAL = "Client Withdrawal"
 
-COMPANY_METRICS = [
-    "active_traders", "bo_turnover_usd", "bo_client_pnl_usd", "bo_win_rate", "mt5_deals", "deposit_count",
-    "deposit_usd", "withdrawal_count", "withdrawal_usd", "new_depositors", "p2p_count", "p2p_usd",
-]
 
 
 def unique_payments(payments: DataFrame) -> DataFrame:

@@ -77,9 +77,4 @@ def payments_validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
 
-def saved_dated_table(df: DataFrame) -> DataFrame:
-    """A saved month-partitioned table without its partition column."""
-    return df.drop("month") if "month" in df.columns else df
-
-
-__all__ = ["fraud_label_chain", "feature_tables_build", "payments_validated", "saved_dated_table"]
+__all__ = ["fraud_label_chain", "feature_tables_build", "payments_validated"]

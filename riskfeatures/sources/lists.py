@@ -6,8 +6,6 @@ reader takes the first column of every file by position and calls it ``loginid``
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,3 @@ def read_watchlist_files(spark: SparkSession, paths: list[str], fmt: str = "csv"
         raise ValueError(f"unsupported list format {fmt}")
     name = F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.[^./]*)?$", 1)
     return raw.select(name.alias("list_name"), "loginid")
-
-
-def list_name_of(path: str) -> str:
-    return os.path.splitext(os.path.basename(path))[0]

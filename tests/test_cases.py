@@ -213,3 +213,25 @@ def test_cash_cycling_flags_money_passed_through_untraded(spark):
     assert [(r.binary_user_id, r.date, r.deposit_usd, r.withdrawal_usd, r.withdrawn_share) for r in got] == [
         (1, d("2022-03-04"), Decimal("100"), Decimal("90"), 0.9)
     ]
+
+
+def test_audit_statuses_keep_duplicates_and_missing(spark):
+    from riskfeatures.operators import audit
+
+    dataset = spark.createDataFrame([(1,), (2,), (3,)], "binary_user_id bigint")
+    # Made-up account statuses: user 1 has two, user 3 none.
+    status = spark.createDataFrame([(1, "disabled"), (1, "locked"), (2, "disabled")], "binary_user_id bigint, status_code string")
+    got = sorted(audit.audit_statuses(dataset, status).collect(), key=lambda r: (r.status_code is None, r.status_code))
+    assert [r.status_code for r in got] == ["disabled", "disabled", "locked", None]
+
+
+def test_holdout_auc_ranks_scores(spark):
+    from riskfeatures.functions.sampling import hash_draw
+    from riskfeatures.operators import models
+
+    ids = spark.range(1, 4000).select(F.col("id").alias("binary_user_id"))
+    held = ids.where(hash_draw(F.col("binary_user_id"), 0.2, "holdout"))
+    labels = held.select("binary_user_id", (F.col("binary_user_id") % 2).alias("label"))
+    perfect = labels.select("binary_user_id", F.col("label").cast("double").alias("score"))
+    auc, pos, neg = models.holdout_auc(perfect, labels)
+    assert auc == 1.0 and pos > 300 and neg > 300
