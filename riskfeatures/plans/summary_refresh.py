@@ -7,10 +7,12 @@ A refresh to ``end``:
 1. reads the latest committed manifest; if it already covers ``end`` nothing happens;
 2. recomputes the three daily sources only for days from the restatement start (the old
    covered end, optionally moved back ``restate_days`` for late rows) to ``end``;
-3. continues each source's running totals from the last stored row of that source
-   before the restatement start, so later days carry the right cumulative values;
-4. writes the affected months (kept earlier rows of those months plus the new rows) as a
-   new version, then commits by writing the new manifest.
+3. continues each source's running totals from the stored carry (or, when earlier days
+   are restated, from the last stored row of that source before them), so later days
+   carry the right cumulative values;
+4. writes the affected months (kept earlier rows of those months plus the new rows) and
+   the updated carry (each user's latest running totals per source) as a new version,
+   then commits by writing the new manifest.
 
 A refresh stopped before the commit leaves the previous manifest, and so the previous
 table, in force; repeating a refresh that is already covered is a no-op.
@@ -30,9 +32,12 @@ from riskfeatures.sources.sinks import table_is_complete
 from riskfeatures.sources.tables import Tables
 
 START = "2022-01-01"
-MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("covered_end", T.StringType()), T.StructField("months", T.StringType())]
-)
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("covered_end", T.StringType()),
+    T.StructField("months", T.StringType()),
+    T.StructField("carry", T.LongType()),
+])
 PRESENT = {"bo": "bo_turnover_usd", "cash": "deposit_count", "mt5": "mt5_contract_count"}
 
 
@@ -51,7 +56,7 @@ def latest_manifest(spark: SparkSession, root: str) -> dict | None:
         path = f"{root}/_manifest/{v:06d}"
         if table_is_complete(spark, path):
             row = spark.read.schema(MANIFEST_SCHEMA).json(path).first()
-            return {"version": row["version"], "covered_end": row["covered_end"], "months": json.loads(row["months"])}
+            return {"version": row["version"], "covered_end": row["covered_end"], "months": json.loads(row["months"]), "carry": row["carry"]}
     return None
 
 
@@ -62,17 +67,31 @@ def read_summary(spark: SparkSession, root: str, manifest: dict | None) -> DataF
     return spark.read.parquet(*paths).select(*activity.SUMMARY_COLUMNS)
 
 
-def _carried_totals(current: DataFrame, source: str, before: str) -> DataFrame:
+def _last_totals(rows: DataFrame, source: str) -> DataFrame:
+    """Per user, the date and running totals of its latest row where ``source`` is present."""
     cums = [f"cumulative_{m}" for m in activity.SOURCE_MEASURES[source]]
-    rows = current.where(F.col(PRESENT[source]).isNotNull() & (F.col("date") < F.to_date(F.lit(before))))
-    last = rows.groupBy("binary_user_id").agg(F.max_by(F.struct(*cums), F.col("date")).alias("s"))
-    return last.select("binary_user_id", *[F.col(f"s.{c}").alias(c) for c in cums])
+    present = rows.where(F.col(PRESENT[source]).isNotNull()) if PRESENT[source] in rows.columns else rows
+    last = present.groupBy("binary_user_id").agg(F.max_by(F.struct("date", *cums), F.col("date")).alias("s"))
+    return last.select("binary_user_id", "s.date", *[F.col(f"s.{c}").alias(c) for c in cums])
+
+
+def _carried_totals(current: DataFrame, source: str, before: str) -> DataFrame:
+    return _last_totals(current.where(F.col("date") < F.to_date(F.lit(before))), source)
+
+
+def _carry_path(root: str, version: int, source: str) -> str:
+    return f"{root}/carry/v={version}/{source}"
 
 
 def refresh_daily_summary(
     spark: SparkSession, tables: Tables, root: str, end: str = "2022-09-01", start: str = START, restate_days: int = 0
 ) -> DataFrame:
-    """Extend the stored summary at ``root`` up to ``end`` (exclusive) and return it."""
+    """Extend the stored summary at ``root`` up to ``end`` (exclusive) and return it.
+
+    Each version also stores, per source, every user's latest running totals (the
+    carry), so an ordinary refresh reads the carry and the new days only; a refresh that
+    restates earlier days finds the totals before the restated days in the table itself.
+    """
     manifest = latest_manifest(spark, root)
     current = read_summary(spark, root, manifest)
     if manifest and manifest["covered_end"] >= end:
@@ -82,20 +101,31 @@ def refresh_daily_summary(
     srcs = activity.daily_sources(
         tables.bo_pnl, tables.payments, tables.mt5_deals, tables.mt5_accounts, tables.fx_rates, restate_from, end
     )
-    offsets = {s: _carried_totals(current, s, restate_from) for s in srcs} if current is not None else None
-    new_rows = activity.user_daily_summary_from(srcs, offsets=offsets)
+    if current is None:
+        prior = None
+    elif restate_from == covered and manifest.get("carry"):
+        prior = {s: spark.read.parquet(_carry_path(root, manifest["carry"], s)) for s in srcs}
+    else:
+        prior = {s: _carried_totals(current, s, restate_from) for s in srcs}
+    fresh = activity.user_daily_summary_from(srcs, offsets=prior)
+    version = (manifest["version"] + 1) if manifest else 1
+    for s_name in srcs:
+        latest = _last_totals(fresh, s_name)
+        if prior is not None:
+            latest = _last_totals(prior[s_name].unionByName(latest), s_name)
+        latest.write.mode("overwrite").parquet(_carry_path(root, version, s_name))
     first_month = date.fromisoformat(restate_from).replace(day=1).isoformat()
+    new_rows = fresh
     if current is not None:
         kept = current.where(
             (F.col("date") >= F.to_date(F.lit(first_month))) & (F.col("date") < F.to_date(F.lit(restate_from)))
         )
-        new_rows = kept.unionByName(new_rows)
-    version = (manifest["version"] + 1) if manifest else 1
+        new_rows = kept.unionByName(fresh)
     out = f"{root}/v={version}"
     new_rows.withColumn("month", F.trunc("date", "month").cast("string")).write.mode("overwrite").partitionBy("month").parquet(out)
     written = [r["month"] for r in spark.read.parquet(out).select("month").distinct().collect()]
     months = {m: v for m, v in (manifest["months"] if manifest else {}).items() if m < first_month}
     months.update({str(m): version for m in written})
-    record = spark.createDataFrame([(version, end, json.dumps(months, sort_keys=True))], MANIFEST_SCHEMA)
+    record = spark.createDataFrame([(version, end, json.dumps(months, sort_keys=True), version)], MANIFEST_SCHEMA)
     record.coalesce(1).write.mode("overwrite").json(f"{root}/_manifest/{version:06d}")
     return read_summary(spark, root, latest_manifest(spark, root))

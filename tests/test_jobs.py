@@ -50,7 +50,11 @@ def test_summary_refresh_in_steps_equals_one_build(spark, sf001):
     b = Counter(tuple(r) for r in one.collect())
     assert a == b
     manifest = summary_refresh.latest_manifest(spark, root)
-    assert manifest["covered_end"] == "2022-09-01" and manifest["version"] == 3
+    assert manifest["covered_end"] == "2022-09-01" and manifest["version"] == 3 and manifest["carry"] == 3
+    # Restating the last 40 days from the table itself gives the same rows again.
+    later = summary_refresh.refresh_daily_summary(spark, t, root, end="2022-09-02", restate_days=40)
+    b2 = Counter(tuple(r) for r in features.summary(t, end="2022-09-02").collect())
+    assert Counter(tuple(r) for r in later.collect()) == b2
 
 
 def test_stage_runner_resumes_after_a_stop(spark):
