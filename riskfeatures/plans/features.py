@@ -9,20 +9,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collections.abc import Callable
+
 from riskfeatures.operators import activity, labels, signup, trading
 from riskfeatures.operators import payments as pay
-from riskfeatures.sources.tables import Tables
+from riskfeatures.sources.tables import Tables, table_path, table_version
 
 AS_OF = "2022-08-31"
 SUMMARY_END = "2022-07-01"
 
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def shared(t: Tables, name: str, inputs: tuple[str, ...], build: Callable[[], DataFrame], *params: object) -> DataFrame:
+    """Build a dimension once per application, input-file versions and parameters.
+
+    Several jobs of one session (the feature build writes seven tables) use the same
+    asset win rates, processor risk, issuer popularity and flagged users; they share one
+    DataFrame, and with it the size-checked broadcast behind it.  A rewritten input file
+    has a new version, so it is never served stale.
+    """
+    versions = tuple(table_version(t.spark, table_path(t.data_dir, n)) for n in inputs)
+    key = (t.spark.sparkContext.applicationId, t.data_dir, name, versions, params)
+    if key not in _SHARED:
+        _SHARED[key] = build()
+    return _SHARED[key]
+
 
 def win_rate(t: Tables, frame: str = "rows") -> DataFrame:
-    return trading.asset_win_rate(t.bo_pnl, frame=frame)
+    return shared(t, "win_rate", ("bo_pnl",), lambda: trading.asset_win_rate(t.bo_pnl, frame=frame), frame)
 
 
 def flagged(t: Tables) -> DataFrame:
-    return labels.flagged_users(labels.watchlist_tokens(t.watchlists), t.accounts, t.profiles)
+    return shared(
+        t, "flagged", ("watchlists", "accounts", "profiles"),
+        lambda: labels.flagged_users(labels.watchlist_tokens(t.watchlists), t.accounts, t.profiles),
+    )
 
 
 def label_rows(t: Tables, filter_positives: bool = False) -> DataFrame:
@@ -37,9 +59,15 @@ def training_rows(t: Tables) -> DataFrame:
     return labels.training_dataset(signup_rows(t), label_rows(t))
 
 
+def processor_risk(t: Tables, as_of: str = AS_OF, unique: bool = False) -> DataFrame:
+    return shared(
+        t, "processor_risk", ("cashier", "processor_risk"),
+        lambda: pay.processor_day_risk(t.cashier, t.processor_risk, as_of=as_of, unique=unique), as_of, unique,
+    )
+
+
 def payments_with_risk(t: Tables, as_of: str = AS_OF, unique: bool = False) -> DataFrame:
-    risk = pay.processor_day_risk(t.cashier, t.processor_risk, as_of=as_of, unique=unique)
-    return pay.with_processor_risk(pay.classify_payments(t.payments), risk)
+    return pay.with_processor_risk(pay.classify_payments(t.payments), processor_risk(t, as_of, unique))
 
 
 def payment_rows(t: Tables, as_of: str = AS_OF, unique: bool = False) -> DataFrame:
@@ -65,11 +93,11 @@ def daily(t: Tables, as_of: str = AS_OF, merge_rows: bool = False, ordered: bool
 
 
 def popularity(t: Tables) -> DataFrame:
-    return pay.issuer_popularity(t.cashier, t.accounts)
+    return shared(t, "popularity", ("cashier", "accounts"), lambda: pay.issuer_popularity(t.cashier, t.accounts))
 
 
 def rarest(t: Tables) -> DataFrame:
-    return pay.rarest_issuer(t.accounts, t.cashier, popularity(t))
+    return shared(t, "rarest", ("cashier", "accounts"), lambda: pay.rarest_issuer(t.accounts, t.cashier, popularity(t)))
 
 
 def wide(t: Tables, as_of: str = AS_OF, per_user_issuer: bool = False, ordered: bool = True) -> DataFrame:

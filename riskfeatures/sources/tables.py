@@ -150,12 +150,18 @@ def validate_schema(name: str, found: T.StructType) -> None:
 _CHECKED: set[tuple[str, str, int, int]] = set()
 
 
-def _version(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Modification time and size of a stored table (file or folder), to notice rewrites."""
+def table_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Modification time, total bytes and file count of a stored table (file or folder).
+
+    Two listings of an unchanged table give the same version; adding, removing or
+    rewriting files changes it.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
-    return int(status.getModificationTime()), int(status.getLen())
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    summary = fs.getContentSummary(p)
+    return int(status.getModificationTime()), int(summary.getLength()), int(summary.getFileCount())
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True) -> DataFrame:
@@ -168,7 +174,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True
     """
     path = table_path(data_dir, name)
     if check:
-        key = (name, path, *_version(spark, path))
+        key = (name, path, *table_version(spark, path))
         if key not in _CHECKED:
             validate_schema(name, spark.read.parquet(path).schema)
             _CHECKED.add(key)

@@ -49,3 +49,17 @@ def test_sizing_scales_shuffle_partitions_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 100_000
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024**2)
+
+
+def test_shared_dimensions_follow_input_changes(spark, sf0001):
+    from riskfeatures.plans import features
+
+    folder = tempfile.mkdtemp(prefix="riskfeatures-shared-")
+    spark.read.parquet(f"{sf0001}/bo_pnl.parquet").write.parquet(f"{folder}/bo_pnl.parquet/part=0")
+    first = features.win_rate(Tables(spark, folder))
+    assert features.win_rate(Tables(spark, folder)) is first
+    rows = first.count()
+    later_rows = spark.read.parquet(f"{sf0001}/bo_pnl.parquet").withColumn("display_name", F.concat(F.col("display_name"), F.lit(" new")))
+    later_rows.write.parquet(f"{folder}/bo_pnl.parquet/part=1")
+    second = features.win_rate(Tables(spark, folder))
+    assert second is not first and second.count() > rows
