@@ -19,9 +19,9 @@ t AS (
 ), h1 AS (
     SELECT DISTINCT t.f AS s, t.r AS n, t.ts FROM t JOIN flagged ON flagged.binary_user_id = t.f
 ), h2 AS (
-    SELECT DISTINCT h1.s, t.r AS n, t.ts FROM h1 JOIN t ON t.f = h1.n AND t.ts >= h1.ts AND t.ts <= h1.ts + INTERVAL 7 DAYS
+    SELECT DISTINCT h1.s, t.r AS n, t.ts FROM h1 JOIN t ON t.f = h1.n AND t.ts >= h1.ts AND t.ts <= h1.ts + INTERVAL 168 HOURS
 ), h3 AS (
-    SELECT DISTINCT h2.s, t.r AS n, t.ts FROM h2 JOIN t ON t.f = h2.n AND t.ts >= h2.ts AND t.ts <= h2.ts + INTERVAL 7 DAYS
+    SELECT DISTINCT h2.s, t.r AS n, t.ts FROM h2 JOIN t ON t.f = h2.n AND t.ts >= h2.ts AND t.ts <= h2.ts + INTERVAL 168 HOURS
 ), reached AS (
     SELECT s, n, ts, 1 AS hops FROM h1 UNION ALL SELECT s, n, ts, 2 FROM h2 UNION ALL SELECT s, n, ts, 3 FROM h3
 )
