@@ -235,3 +235,41 @@ def test_holdout_auc_ranks_scores(spark):
     perfect = labels.select("binary_user_id", F.col("label").cast("double").alias("score"))
     auc, pos, neg = models.holdout_auc(perfect, labels)
     assert auc == 1.0 and pos > 300 and neg > 300
+
+
+def _issuer_inputs(spark):
+    # Made-up card attempts: user 1 (login CR1) uses issuer A three times, user 2 (CR2) issuer B once,
+    # user 3 (CR3) never tries a card; all live in residence r.
+    accounts = table(spark, "accounts", [{"loginid": f"CR{u}", "binary_user_id": u, "residence": "r"} for u in (1, 2, 3)])
+    cashier = table(spark, "cashier", [{"transaction_date": d("2022-02-01"), "PIN": "CR1", "card_issuer": "A"}] * 3
+                    + [{"transaction_date": d("2022-02-01"), "PIN": "CR2", "card_issuer": "B"}])
+    profiles = table(spark, "profiles", [{"binary_user_id": u, "residence": "r"} for u in (1, 2, 3)])
+    pays = table(spark, "payments", [{"payment_id": 1, "binary_user_id": 1, "transaction_time": ts("2022-02-03 08:00:00"),
+                                      "category": "Client Deposit", "amount_usd": m(100), "payment_processor": "zap"}])
+    return accounts, cashier, profiles, pays
+
+
+def test_issuer_risk_residence_fan_out_and_per_user(spark):
+    accounts, cashier, profiles, pays = _issuer_inputs(spark)
+    pop = payments.issuer_popularity(cashier, accounts)
+    assert {(r.card_issuer, r.card_issuer_popularity) for r in pop.collect()} == {("A", 0.75), ("B", 0.25)}
+    rarest = {r.binary_user_id: r.card_issuer_popularity for r in payments.rarest_issuer(accounts, cashier, pop).collect()}
+    assert rarest == {1: 0.75, 2: 0.25, 3: 1.0}
+    risk = spark.createDataFrame([], "payment_processor string, date date, risk_rank long")
+    side = activity.payment_side(payments.with_processor_risk(payments.classify_payments(pays), risk), major_pp=True)
+    fan = activity.issuer_risk_as_written(side, profiles, pop).first()
+    assert (fan["count"], fan["value"], fan["card_issuer_risk"]) == (2, Decimal("200"), 0.75)
+    per_user = activity.issuer_risk_per_user(side, payments.rarest_issuer(accounts, cashier, pop)).first()
+    assert (per_user["count"], per_user["value"], round(per_user["card_issuer_risk"], 9)) == (1, Decimal("100"), 0.25)
+
+
+def test_processor_under_two_families_repeats_a_payment(spark):
+    cashier = table(spark, "cashier", [{"transaction_date": d("2022-02-01"), "pp": f"{fam} visa", "PIN": "CR1"} for fam in ("CardPay", "Fiserv")])
+    risk = table(spark, "processor_risk", [])
+    pays = table(spark, "payments", [{"payment_id": 1, "binary_user_id": 1, "transaction_time": ts("2022-02-01 08:00:00"),
+                                      "category": "Client Deposit", "amount_usd": m(10), "payment_processor": "visa"}])
+    classified = payments.classify_payments(pays)
+    repeated = payments.payment_activity(payments.with_processor_risk(classified, payments.processor_day_risk(cashier, risk))).first()
+    assert (repeated.action_count, repeated.value) == (2, Decimal("20"))
+    once = payments.payment_activity(payments.with_processor_risk(classified, payments.processor_day_risk(cashier, risk, unique=True))).first()
+    assert (once.action_count, once.value) == (1, Decimal("10"))
