@@ -273,3 +273,32 @@ def test_processor_under_two_families_repeats_a_payment(spark):
     assert (repeated.action_count, repeated.value) == (2, Decimal("20"))
     once = payments.payment_activity(payments.with_processor_risk(classified, payments.processor_day_risk(cashier, risk, unique=True))).first()
     assert (once.action_count, once.value) == (1, Decimal("10"))
+
+
+def test_agent_deposit_counts_in_narrow_but_not_in_summary(spark):
+    pays = table(spark, "payments", [{"payment_id": 1, "binary_user_id": 4, "transaction_time": ts("2022-02-03 08:00:00"),
+                                      "category": "Payment Agent Deposit", "amount_usd": m(30), "source_id": 3}])
+    risk = spark.createDataFrame([], "payment_processor string, date date, risk_rank long")
+    narrow = payments.payment_activity(payments.with_processor_risk(payments.classify_payments(pays), risk)).collect()
+    assert [(r.platform, r.action, r.action_count, r.value, r.action_suspiciency) for r in narrow] == [("Multipliers", "deposit", 1, Decimal("30"), 1)]
+    empty = [table(spark, n, []) for n in ("bo_pnl", "mt5_deals", "mt5_accounts", "fx_rates")]
+    assert activity.user_daily_summary(empty[0], pays, empty[1], empty[2], empty[3]).count() == 0
+
+
+def test_zero_turnover_gives_null_percentages(spark):
+    bo = table(spark, "bo_pnl", [{"binary_user_id": 5, "sell_txn_date": d("2022-02-01"), "underlying_symbol": "S", "sum_buy_price_usd": m(0),
+                                 "sum_buy_price_usd_minus_sell_price_usd": m(0), "total_contracts": 1}])
+    empty = [table(spark, n, []) for n in ("payments", "mt5_deals", "mt5_accounts", "fx_rates")]
+    r = activity.user_daily_summary(bo, *empty).first()
+    assert r.bo_profit_percentage is None and r.cumulative_bo_profit_percentage is None
+
+
+def test_transfers_with_missing_ends_keep_null_groups(spark):
+    rows = [{"order_id": 1, "from_binary_user_id": None, "to_binary_user_id": 7, "amount_usd": m(1), "transaction_time": ts("2022-03-01 10:00:00")},
+            {"order_id": 2, "from_binary_user_id": 7, "to_binary_user_id": None, "amount_usd": m(2), "transaction_time": ts("2022-03-01 11:00:00")}]
+    from riskfeatures.operators import flows
+
+    got = flows.p2p_flow(table(spark, "transfers", rows), ordered=False).collect()
+    a = [r for r in got if r.binary_user_id == 7][0]
+    assert (a.distinct_sender_count, a.distinct_receiver_count, a.order_count_in, a.order_count_out) == (0, 0, 1, 1)
+    assert len([r for r in got if r.binary_user_id is None]) == 2
