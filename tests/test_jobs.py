@@ -197,3 +197,28 @@ def test_daily_payment_totals_equal_narrow_totals(spark, sf001):
     assert daily[0] == got["deposit"][0] and daily[1] == -got["withdrawal"][0]
     assert daily[2] == got["deposit"][1] and daily[3] == got["withdrawal"][1]
     assert daily[4] == got["trade"][0]
+
+
+def test_feature_build_partitions_dated_tables_and_reruns_stably(spark, sf0001):
+    tables, report = saved.feature_tables_build(spark, sf0001)
+    counts = {r.table_name: r.rows for r in report.collect()}
+    assert set(counts) == {"signup_features", "training_dataset", "activity_narrow", "activity_daily", "activity_wide",
+                           "activity_totals", "user_daily_summary"}
+    assert counts["activity_daily"] == catalog.activity_daily(spark, sf0001).count()
+    assert counts["user_daily_summary"] == catalog.user_daily_summary(spark, sf0001).count()
+    assert "month" in tables["activity_narrow"].columns and "month" not in tables["signup_features"].columns
+    months = {r.month for r in tables["user_daily_summary"].select("month").distinct().collect()}
+    assert all(m.day == 1 for m in months)
+    _, again = saved.feature_tables_build(spark, sf0001)
+    assert {r.table_name: r.rows for r in again.collect()} == counts
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from riskfeatures.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "activity_daily" in listed and "p2p_flow" in listed
+    out = f"{_fresh_dir('cli')}/p2p"
+    assert main(["p2p_flow", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() == catalog.p2p_flow(spark, sf0001).count()
