@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskfeatures.functions.numeric import money
 from riskfeatures.operators.common import checked_broadcast, null_side, since
-from riskfeatures.session import shared_dir
+from riskfeatures.operators.components import connected_components
 
 START = "2022-01-01"
 
@@ -99,52 +99,11 @@ def _linked(transfers: DataFrame, start: str) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 2) -> DataFrame:
-    """Smallest node id of each node's connected component, for an undirected edge list ``(u, v)``.
-
-    Min-label propagation with pointer jumping: each round a node takes the smallest label
-    among itself and its neighbours, then the label of its label, so labels travel
-    along chains in a logarithmic number of rounds rather than one hop per round.  Every
-    ``checkpoint_every``-th round is checkpointed to the cluster checkpoint folder (the
-    rounds between are persisted), cutting the lineage so a lost executor recomputes at
-    most that many rounds, not the whole history.  Returns ``(node, component)``; raises if
-    labels still change after ``max_rounds`` rounds rather than return them unfinished.
-    """
-    shared_dir(edges.sparkSession)
-    sym = edges.select(F.col("u"), F.col("v")).unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    sym = sym.where(F.col("u") != F.col("v")).distinct().checkpoint()
-    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
-    labels = nodes.join(sym.withColumnRenamed("u", "node"), "node", "left").groupBy("node").agg(
-        F.least(F.min("v"), F.col("node")).alias("c")
-    ).checkpoint()
-    persisted = []
-    for round_no in range(1, max_rounds + 1):
-        spread = sym.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(F.min("c").alias("c2"))
-        stepped = labels.join(spread.withColumnRenamed("u", "node"), "node", "left").select(
-            "node", F.least("c", F.coalesce("c2", "c")).alias("c")
-        )
-        parents = stepped.select(F.col("node").alias("c"), F.col("c").alias("pc"))
-        jumped = stepped.join(parents, "c", "left").select("node", F.least("c", F.coalesce("pc", "c")).alias("c"))
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-            for df in persisted:
-                df.unpersist()
-            persisted = []
-        else:
-            jumped = jumped.persist()
-            persisted.append(jumped)
-        changed = jumped.join(labels.withColumnRenamed("c", "old"), "node").where(F.col("c") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("c", "component")
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
-
-
 def transfer_rings(transfers: DataFrame, start: str = START) -> DataFrame:
     """Connected components of the transfer graph (direction ignored) with size and internal transfers."""
     t = _linked(transfers, start)
     edges = t.select(F.col("from_binary_user_id").alias("u"), F.col("to_binary_user_id").alias("v"))
-    comp = connected_components(edges.distinct())
+    comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     inside = t.select(F.col("from_binary_user_id").alias("node")).join(comp, "node").groupBy("component").agg(
         F.count(F.lit(1)).alias("component_transfers")

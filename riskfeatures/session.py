@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -61,7 +62,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
         value = tempfile.mkdtemp(prefix="riskfeatures-local-")
     if spark.sparkContext.getCheckpointDir() is None:
