@@ -56,11 +56,12 @@ def _pointer_levels(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         above = reach.select(
             "tree_id", F.col("node_id").alias("up"), F.col("up").alias("next_up"), F.col("path_score").alias("more"), F.col("depth").alias("steps")
         )
-        reach = reach.join(above, ["tree_id", "up"], "left").select(
+        # Only messages with ancestors left are joined; the others are settled.
+        climbed = reach.where("up IS NOT NULL").join(above, ["tree_id", "up"]).select(
             "tree_id", "node_id", F.col("next_up").alias("up"),
-            (F.col("path_score") + F.coalesce("more", F.lit(0.0))).alias("path_score"),
-            (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth"),
-        ).checkpoint()
+            (F.col("path_score") + F.col("more")).alias("path_score"), (F.col("depth") + F.col("steps")).alias("depth"),
+        )
+        reach = reach.where("up IS NULL").unionByName(climbed).checkpoint()
 
 
 def format_conversations(messages: DataFrame, branches: int = 1, learn_role: str = "assistant") -> DataFrame:
