@@ -15,6 +15,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskfeatures.session import shared_dir
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Splits text before byte pairs are merged; belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,7 +56,10 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     ``longer_documents`` and ``longer_tokens`` the rest, ``truncated_tokens`` what is left of all
     documents when each is cut at the limit, and ``quantile`` the share of documents that fit.
     Between two listed lengths the counts of the lower one hold.  An empty corpus gives no rows.
+    The histogram is saved first, as it is read twice and texts should be encoded once.
     """
+    shared_dir(histogram.sparkSession)
+    histogram = histogram.checkpoint()
     sized = histogram.select("tokens", "documents", (F.col("tokens") * F.col("documents")).alias("mass"), F.floor(F.col("tokens") / BLOCK).alias("block"))
     blocks = sized.groupBy("block").agg(F.sum("documents").alias("block_documents"), F.sum("mass").alias("block_mass"))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
