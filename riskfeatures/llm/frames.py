@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,3 +22,16 @@ def spare_name(df: DataFrame, wanted: str) -> str:
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` is not in ``dropped``; rows without an id stay."""
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def row_slices(sizes: Iterable[int], limit: int) -> Iterator[slice]:
+    """Consecutive row ranges whose sizes add up to at most ``limit``, or of one larger row."""
+    begin = end = total = 0
+    for end, size in enumerate(sizes):
+        if end > begin and total + size > limit:
+            yield slice(begin, end)
+            begin, total = end, 0
+        total += size
+        end += 1
+    if end > begin:
+        yield slice(begin, end)

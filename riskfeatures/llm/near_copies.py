@@ -20,12 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfeatures.llm.frames import without_ids
+from riskfeatures.llm.frames import row_slices, without_ids
 from riskfeatures.llm.shingles import mix, shingle_sets, word_hashes
 from riskfeatures.operators.components import connected_components
 from riskfeatures.session import shared_dir
 
 THRESHOLD, TREES, DEPTH, RECALL = 0.8, 24, 16, 0.995
+BATCH_WORDS = 1 << 19  # words hashed at a time
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 21  # mean size of the blocks that large groups are compared in
 
 
@@ -67,15 +68,22 @@ class _Forest:
         return mix(prefix ^ mix(np.arange(1, trees + 1, dtype=np.uint64))).view(np.int64)
 
 
+def _bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in batches of at most ``BATCH_WORDS`` words, or of one longer text."""
+    for batch in batches:
+        for rows in row_slices(batch["words"].str.len(), BATCH_WORDS):
+            yield batch.iloc[rows]
+
+
 def _sketches(docs: DataFrame, trees: int, depth: int) -> DataFrame:
     """Per document: a digest of its shingle set and its prefix keys (none for texts without words)."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forest = _Forest(trees, depth)
-        for batch in batches:
+        for batch in _bounded(batches):
             sets = shingle_sets(batch["words"])
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
+                "doc_id": batch["doc_id"].array,
                 "set_id": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                 "keys": [forest.prefix_keys(s) if len(s) else [] for s in sets],
             })
@@ -149,9 +157,9 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREE
     candidates = candidates.join(sets.select("rep", "members"), "rep")
 
     def to_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = shingle_sets(batch.pop("words"))
-            yield batch.assign(size=[len(s) for s in sets], shingles=[s.tobytes() for s in sets])
+        for batch in _bounded(batches):
+            sets = shingle_sets(batch["words"])
+            yield batch.drop(columns="words").assign(size=[len(s) for s in sets], shingles=[s.tobytes() for s in sets])
 
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(candidates, "rep").select(
         "rep", "pool", "members", word_hashes(F.col("text")).alias("words")

@@ -25,6 +25,9 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from riskfeatures.llm.frames import row_slices
+
+INDEX_CHARS = 1 << 19  # characters in one suffix array, which takes a few hundred bytes for each
 BLANK = "▁"  # stands for a space inside pieces
 
 
@@ -264,10 +267,12 @@ class BatchEncoder:
             words = self.split(BLANK + text.replace(" ", BLANK)) if text else []
             found.append(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
         if len(self.known) > met:
-            ids, counts = encode_words(self.table, list(islice(self.known, met, None)))
-            self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(counts) - counts))
-            self.counts = np.concatenate((self.counts, counts))
-            self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
+            new = list(islice(self.known, met, None))
+            for rows in row_slices([len(w) for w in new], INDEX_CHARS):
+                ids, counts = encode_words(self.table, new[rows])
+                self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(counts) - counts))
+                self.counts = np.concatenate((self.counts, counts))
+                self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
         return [self._join(words) for words in found]
 
     def _join(self, words: np.ndarray) -> np.ndarray:
@@ -287,20 +292,7 @@ class BatchEncoder:
         return text.removeprefix(" ")
 
 
-BATCH_CHARS = 1 << 23  # text indexed at a time
-
-
-def _lists(texts: pd.Series) -> Iterator[slice]:
-    """Row ranges of at most ``BATCH_CHARS`` characters, or of one longer text."""
-    sizes = texts.str.len().fillna(0).to_numpy(np.int64)
-    begin, total = 0, 0
-    for row, size in enumerate(sizes):
-        if row > begin and total + size > BATCH_CHARS:
-            yield slice(begin, row)
-            begin, total = row, 0
-        total += size
-    if begin < len(sizes):
-        yield slice(begin, len(sizes))
+BATCH_CHARS = 1 << 22  # text encoded at a time
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
@@ -316,7 +308,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = BatchEncoder(table.value)
         for batch in batches:
-            for rows in _lists(batch["text"]):
+            for rows in row_slices(batch["text"].str.len().fillna(0), BATCH_CHARS):
                 part = batch.iloc[rows]
                 ids = encoder.encode(part["text"].tolist())
                 yield pd.DataFrame({
