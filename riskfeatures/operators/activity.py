@@ -15,7 +15,7 @@ from riskfeatures.functions.dominant import dominant_among
 from riskfeatures.functions.numeric import money, whole_number
 from riskfeatures.operators import payments as pay
 from riskfeatures.operators import trading
-from riskfeatures.operators.common import checked_broadcast, join_null_safe, null_side
+from riskfeatures.operators.common import join_null_safe, null_side
 
 START = "2022-01-01"
 
@@ -41,7 +41,7 @@ def activity_narrow(trade_rows: DataFrame, payment_rows: DataFrame) -> DataFrame
 
 def trade_side(trades: DataFrame, win_rate: DataFrame, start: str = START) -> DataFrame:
     """Per user-day: trade count, whole-number PnL, highest asset risk and dominant asset type."""
-    rates = checked_broadcast(win_rate.select("asset", "date", "risk_factor"))
+    rates = win_rate.select("asset", "date", "risk_factor")
     rows = trades.where(F.col("trade_date") >= F.to_date(F.lit(start))).select(
         F.col("trade_date").alias("date"), "binary_user_id", "asset", "asset_type",
         F.coalesce("number_of_trades", F.lit(0)).alias("n"),
@@ -177,7 +177,7 @@ def issuer_risk_as_written(payment_side_df: DataFrame, profiles: DataFrame, popu
     highest risk are found once, and the per-user-day aggregates are scaled by K.
     """
     per_res = pay.residence_issuer_risk(popularity)
-    per_user = profiles.select("binary_user_id", "residence").join(checked_broadcast(per_res), "residence", "inner")
+    per_user = profiles.select("binary_user_id", "residence").join(per_res, "residence", "inner")
     j = payment_side_df.join(per_user, "binary_user_id", "inner")
     return j.select(
         "date", "binary_user_id", "action",
@@ -377,7 +377,7 @@ def moving_average_metrics(summary: DataFrame, windows: tuple[int, ...] = (7, 30
 
 def user_risk_profile(trades: DataFrame, win_rate: DataFrame, payments_with_risk: DataFrame, start: str = START) -> DataFrame:
     """Per user: highest trade risk and main asset per platform; main currency, processor and risk per payment action."""
-    rates = checked_broadcast(win_rate.select("asset", "date", "risk_factor"))
+    rates = win_rate.select("asset", "date", "risk_factor")
     t = trades.where((F.col("trade_date") >= F.to_date(F.lit(start))) & F.col("binary_user_id").isNotNull()).select(
         F.col("trade_date").alias("date"), "binary_user_id", "platform", "asset"
     ).join(rates, ["asset", "date"], "left")

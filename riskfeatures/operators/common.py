@@ -30,24 +30,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-# Largest dimension (in rows) that a join ships to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a small dimension only after counting it; beyond ``max_rows`` join by shuffle.
-
-    Used for tables whose size follows a catalog and a calendar (asset-days,
-    processor-days, currency-days, residence-issuers), not the fact volume.  The table is
-    persisted first, so the count and the join read it once; if it is unexpectedly large
-    the join falls back to a shuffle (sort-merge) join and adaptive execution decides.
-    """
-    kept = df.persist()
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
-
-
 def null_side(user: Column, side: Column) -> Column:
     """Grouping key that keeps each source's NULL-user rows apart when sources are merged.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfeatures.functions.numeric import money
-from riskfeatures.operators.common import checked_broadcast, null_side, since
+from riskfeatures.operators.common import null_side, since
 from riskfeatures.operators.components import connected_components
 
 START = "2022-01-01"
@@ -134,7 +134,7 @@ def multi_hop_money_flow(transfers: DataFrame, sources: DataFrame, start: str =
         F.col("transaction_time").alias("ts"),
         F.floor(F.unix_seconds("transaction_time") / max_gap_seconds).alias("bucket"),
     )
-    src = checked_broadcast(sources.where(F.col("binary_user_id").isNotNull()).select(F.col("binary_user_id").alias("node")).distinct())
+    src = sources.where(F.col("binary_user_id").isNotNull()).select(F.col("binary_user_id").alias("node")).distinct()
     frontier = t.join(src, "node", "left_semi").select(
         F.col("node").alias("source_user"), F.col("to").alias("node"), "ts"
     ).distinct()
@@ -148,7 +148,7 @@ def multi_hop_money_flow(transfers: DataFrame, sources: DataFrame, start: str =
             )).alias("bucket"),
         )
         step = f.join(t, ["node", "bucket"]).where(
-            (F.col("ts") >= F.col("prev_ts")) & (F.unix_seconds("ts") - F.unix_seconds("prev_ts") <= max_gap_seconds)
+            (F.col("ts") >= F.col("prev_ts")) & (F.unix_micros("ts") - F.unix_micros("prev_ts") <= max_gap_seconds * 1_000_000)
         )
         frontier = step.select("source_user", F.col("to").alias("node"), "ts").distinct()
         reached = reached.unionByName(frontier.withColumn("hops", F.lit(hop)))
@@ -166,7 +166,7 @@ def flagged_counterparties(transfers: DataFrame, flagged: DataFrame, start: str
             F.struct(F.col("from_binary_user_id").alias("user"), F.col("to_binary_user_id").alias("peer"), F.lit("to").alias("dir"), F.col("amount_usd").alias("amount")),
         )).alias("e")
     ).select("e.*")
-    flags = checked_broadcast(flagged.where(F.col("binary_user_id").isNotNull()).select(F.col("binary_user_id").alias("peer")).distinct())
+    flags = flagged.where(F.col("binary_user_id").isNotNull()).select(F.col("binary_user_id").alias("peer")).distinct()
     with_flagged = sides.join(flags, "peer", "left_semi")
     g = with_flagged.groupBy("user").agg(
         money(F.coalesce(F.sum(F.when(F.col("dir") == "from", F.col("amount"))), F.lit(0))).alias("amount_from_flagged"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from riskfeatures.functions.numeric import money
 from riskfeatures.functions.timeutil import utc_date
-from riskfeatures.operators.common import checked_broadcast
 
 CLIENT_DEPOSIT = "Client Deposit"
 CLIENT_WITHDRAWAL = "Client Withdrawal"
@@ -154,7 +153,7 @@ def outsized_deposits(payments: DataFrame, factor: float = 3.0, lookback: int =
         F.col("top").cast("double").alias("top"),
     )
     baseline = feeds.groupBy("date").agg(F.median("top").alias("baseline"))
-    b = checked_broadcast(baseline.where(F.col("baseline") > 0))
+    b = baseline.where(F.col("baseline") > 0)
     j = user_days.where(F.col("date") >= F.to_date(F.lit(start))).join(b, "date", "inner")
     return j.where(F.col("deposit_usd").cast("double") > F.lit(factor) * F.col("baseline")).select(
         "date", "binary_user_id", money(F.col("deposit_usd")).alias("deposit_usd"), "baseline",
@@ -237,23 +236,24 @@ def instrument_anomaly_days(bo_pnl: DataFrame, start: str = "2022-01-01", lookba
     daily = bo_pnl.where(F.col("display_name").isNotNull()).groupBy(
         F.col("display_name").alias("asset"), F.col("sell_txn_date").alias("date")
     ).agg(
-        F.sum(F.coalesce("sum_buy_price_usd", F.lit(0))).cast("double").alias("turnover"),
-        F.sum(F.coalesce("total_contracts", F.lit(0))).cast("double").alias("contracts"),
-        (-F.sum(F.coalesce("sum_buy_price_usd_minus_sell_price_usd", F.lit(0)))).cast("double").alias("client_pnl"),
-        F.count_distinct("binary_user_id").cast("double").alias("traders"),
+        F.sum(F.coalesce("sum_buy_price_usd", F.lit(0))).alias("turnover"),
+        F.sum(F.coalesce("total_contracts", F.lit(0))).alias("contracts"),
+        (-F.sum(F.coalesce("sum_buy_price_usd_minus_sell_price_usd", F.lit(0)))).alias("client_pnl"),
+        F.count_distinct("binary_user_id").alias("traders"),
     )
     metrics = ["turnover", "contracts", "client_pnl", "traders"]
     long = daily.select(
         "asset", "date",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])).alias("m"),
-    ).select("asset", "date", "m.metric", "m.value")
+        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), (F.col(m) * 10_000).cast("decimal(24,0)").alias("units")) for m in metrics])).alias("m"),
+    ).select("asset", "date", "m.metric", "m.units")
     w = Window.partitionBy("asset", "metric").orderBy(F.unix_date("date")).rangeBetween(-lookback, -1)
-    n = float(lookback)
-    s1 = F.coalesce(F.sum("value").over(w), F.lit(0.0))
-    s2 = F.coalesce(F.sum(F.col("value") * F.col("value")).over(w), F.lit(0.0))
-    scored = long.select("asset", "date", "metric", "value", (s1 / n).alias("baseline_mean"), (s2 / n).alias("_m2"))
-    scored = scored.withColumn(
-        "baseline_std", F.sqrt(F.greatest(F.col("_m2") - F.col("baseline_mean") * F.col("baseline_mean"), F.lit(0.0)))
+    # Whole ten-thousandths, so a constant baseline has a deviation of exactly zero.
+    s1 = F.coalesce(F.sum("units").over(w), F.lit(0)).cast("decimal(19,0)")
+    s2 = F.coalesce(F.sum(F.col("units") * F.col("units")).over(w), F.lit(0)).cast("decimal(38,0)")
+    scored = long.select("asset", "date", "metric", (F.col("units").cast("double") / 10_000).alias("value"), s1.alias("s1"), s2.alias("s2")).select(
+        "asset", "date", "metric", "value",
+        (F.col("s1").cast("double") / (10_000.0 * lookback)).alias("baseline_mean"),
+        (F.sqrt((F.col("s2") * lookback - F.col("s1") * F.col("s1")).cast("double")) / (10_000.0 * lookback)).alias("baseline_std"),
     )
     z = (F.col("value") - F.col("baseline_mean")) / F.col("baseline_std")
     return scored.where((F.col("date") >= F.to_date(F.lit(start))) & (F.col("baseline_std") > 0)).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskfeatures.functions.numeric import money, ratio_rounded
 from riskfeatures.functions.processors import PROCESSOR_FAMILIES, processor_family, processor_name
 from riskfeatures.functions.timeutil import utc_date
-from riskfeatures.operators.common import before, checked_broadcast, since
+from riskfeatures.operators.common import before, since
 
 START = "2022-01-01"
 AS_OF = "2022-08-31"
@@ -85,12 +85,12 @@ def processor_risk_lookup(success: DataFrame, processor_risk: DataFrame) -> Data
     """Each processor-day with every risk interval valid that day (both ends inclusive).
 
     A row matching k intervals appears k times; a row matching none appears once with
-    rank 1 and level 'low'.  The interval table is small and fixed, so it is broadcast and
+    rank 1 and level 'low'.  The interval table is small and fixed, so Spark broadcasts it and
     the range condition is checked beside the equi key.
     """
-    risk = checked_broadcast(processor_risk.select(
+    risk = processor_risk.select(
         F.col("payment_processor").alias("_pp"), "risk_rank", "level_rank", "date_risk_start", "date_risk_end"
-    ))
+    )
     cond = (success["payment_processor"] == risk["_pp"]) & success["date"].between(
         risk["date_risk_start"], risk["date_risk_end"]
     )
@@ -137,8 +137,8 @@ def classify_payments(payments: DataFrame, start: str = START) -> DataFrame:
 
 
 def with_processor_risk(classified: DataFrame, day_risk: DataFrame) -> DataFrame:
-    """Attach processor risk rows to payments (bounded by processors x days: broadcast after a check)."""
-    risk = checked_broadcast(day_risk)
+    """Attach processor risk rows to payments (bounded by processors x days)."""
+    risk = day_risk
     return classified.join(risk, ["payment_processor", "date"], "left")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfeatures.functions.numeric import money, ratio_rounded, whole_number
-from riskfeatures.operators.common import checked_broadcast
 
 START = "2022-01-01"
 CLOSING_ENTRIES = ("out", "out_by")
@@ -51,10 +50,10 @@ def trade_activity(trades: DataFrame, win_rate: DataFrame, start: str = START, b
     """Trade count, whole-number PnL and highest asset risk per day, user (and platform).
 
     Each trade row's PnL is made whole before summing.  The asset-day risk table is
-    bounded by assets x days, so it is broadcast after a size check and the trade rows
+    bounded by assets x days, so Spark broadcasts it when small and the trade rows
     are never shuffled for the lookup.
     """
-    rates = checked_broadcast(win_rate.select("asset", "date", "risk_factor"))
+    rates = win_rate.select("asset", "date", "risk_factor")
     keys = ["date", "binary_user_id"] + (["platform"] if by_platform else [])
     rows = trades.where(F.col("trade_date") >= F.to_date(F.lit(start))).select(
         F.col("trade_date").alias("date"),
@@ -149,7 +148,7 @@ def mt5_trade_totals(
     acct = mt5_accounts.select("login", "binary_user_id", "currency")
     with_user = per_login_day.join(acct, "login", "inner")
     if fx == "previous_day":
-        rates = checked_broadcast(usd_rates(fx_rates))
+        rates = usd_rates(fx_rates)
         joined = with_user.join(
             rates,
             (with_user["currency"] == rates["currency"]) & (rates["rate_date"] == F.date_sub(with_user["deal_date"], 1)),
@@ -157,7 +156,7 @@ def mt5_trade_totals(
         ).drop(rates["currency"])
     elif fx == "asof":
         last = end or "2100-01-01"
-        rates = checked_broadcast(usd_rates_asof(fx_rates, "1900-01-01", last))
+        rates = usd_rates_asof(fx_rates, "1900-01-01", last)
         joined = with_user.join(
             rates,
             (with_user["currency"] == rates["currency"]) & (rates["day"] == F.date_sub(with_user["deal_date"], 1)),

@@ -17,7 +17,16 @@ from riskfeatures.operators import payments as pay
 from riskfeatures.plans import features
 from riskfeatures.plans.staged import job_key, month_column, run_stages
 from riskfeatures.sources.sinks import stage_path, write_table
-from riskfeatures.sources.tables import Tables
+from riskfeatures.sources.tables import Tables, table_path, table_version
+
+
+def _versions(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> list:
+    """What changes when any of these input tables is rewritten, so saved stages follow their inputs."""
+    return [(name, *table_version(spark, table_path(data_dir, name))) for name in names]
+
+
+LABEL_INPUTS = ("watchlists", "accounts", "profiles", "mt5_accounts")
+FEATURE_INPUTS = (*LABEL_INPUTS, "trades", "bo_pnl", "payments", "cashier", "processor_risk", "mt5_deals", "fx_rates")
 
 
 def fraud_label_chain(
@@ -35,7 +44,7 @@ def fraud_label_chain(
             None,
         ),
     ]
-    key = job_key(data_dir, fraction=fraction, joined_from=joined_from, seed=seed)
+    key = job_key(data_dir, fraction=fraction, joined_from=joined_from, seed=seed, inputs=_versions(spark, data_dir, LABEL_INPUTS))
     saved, report = run_stages(spark, "fraud_label_chain", key, stages, resume)
     return saved["training_dataset"], report
 
@@ -47,8 +56,7 @@ def feature_tables_build(spark: SparkSession, data_dir: str, as_of: str = featur
     anything is written.
     """
     t = Tables(spark, data_dir, check=True)
-    for name in ("watchlists", "accounts", "profiles", "mt5_accounts", "trades", "bo_pnl", "payments", "cashier",
-                 "processor_risk", "mt5_deals", "fx_rates"):
+    for name in FEATURE_INPUTS:
         t.get(name)
 
     def by_month(df: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def feature_tables_build(spark: SparkSession, data_dir: str, as_of: str = featur
         ("activity_totals", lambda s: features.totals(t), None),
         ("user_daily_summary", lambda s: by_month(features.summary(t)), ["month"]),
     ]
-    return run_stages(spark, "feature_tables_build", job_key(data_dir, as_of=as_of), stages, resume)
+    return run_stages(spark, "feature_tables_build", job_key(data_dir, as_of=as_of, inputs=_versions(spark, data_dir, FEATURE_INPUTS)), stages, resume)
 
 
 def payments_validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskfeatures.functions.numeric import money
 from riskfeatures.functions.processors import processor_family, processor_name
 from riskfeatures.functions.timeutil import utc_date
-from riskfeatures.operators.common import checked_broadcast, null_side, since
+from riskfeatures.operators.common import null_side, since
 from riskfeatures.operators.flows import START
 from riskfeatures.sources.sinks import run_key, stage_path
 from riskfeatures.streaming.sinks import current_table, read_stream, run_update_query
@@ -120,7 +120,7 @@ def stream_p2p_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_matches(payments_stream: DataFrame, flagged: DataFrame) -> DataFrame:
     """Payments of flagged users, each payment id once (stream-static join, then dedup)."""
-    users = checked_broadcast(flagged.where(F.col("binary_user_id").isNotNull()).select("binary_user_id").distinct())
+    users = flagged.where(F.col("binary_user_id").isNotNull()).select("binary_user_id").distinct()
     hits = payments_stream.join(users, "binary_user_id", "inner").dropDuplicates(["payment_id"])
     return hits.select("payment_id", "binary_user_id", "transaction_time", "category", "amount_usd")
 

@@ -1,4 +1,7 @@
+import random
+
 from riskfeatures.operators import reference_sql
+from riskfeatures.operators.components import connected_components
 from riskfeatures.plans import catalog
 
 from tests.oracle import assert_same_rows
@@ -39,3 +42,11 @@ def test_p2p_flow_keeps_null_sides_apart(spark):
     assert c.amount_usd_out is None and c.order_count_out is None
     nulls = [r for r in got.values() if r.binary_user_id is None]
     assert len(nulls) == 2
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    ids = list(range(500))
+    random.Random(3).shuffle(ids)
+    edges = list(zip(ids, ids[1:], strict=False)) + [(900, 901), (950, 950), (None, 3)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
+    assert found == {**dict.fromkeys(ids, 0), 900: 900, 901: 900, 950: 950}
