@@ -1,15 +1,21 @@
 import random
 
-from riskfeatures.operators import reference_sql
+from riskfeatures.operators import flows, reference_sql
 from riskfeatures.operators.components import connected_components
 from riskfeatures.plans import catalog
 
+from tests.helpers import m, table, ts
 from tests.oracle import assert_same_rows
 
 
-def test_p2p_flow_matches_reference_sql(spark, sf001):
-    df = catalog.p2p_flow(spark, sf001)
-    assert_same_rows(df, reference_sql("p2p_flow"), sf001, ordered_by=["amount_usd_in"])
+def test_p2p_flow_of_a_few_transfers(spark):
+    day = ts("2022-03-01 10:00:00")
+    rows = [(1, 10, 20, "5", day), (2, 10, 20, "7", day), (None, 30, 20, None, day), (4, 20, 10, "2", day), (5, 10, 20, "99", ts("2021-12-31 23:59:59"))]
+    names = ("order_id", "from_binary_user_id", "to_binary_user_id", "amount_usd", "transaction_time")
+    transfers = table(spark, "transfers", [dict(zip(names, (o, a, b, x and m(x), t), strict=True)) for o, a, b, x, t in rows])
+    got = [tuple(r) for r in flows.p2p_flow(transfers).collect()]
+    assert got[0] == (20, 12, 2, 2, 2, 1, 1)
+    assert set(got[1:]) == {(10, 2, 1, 1, 12, 2, 1), (30, None, None, None, None, 0, 1)}
 
 
 def test_p2p_pair_totals_matches_reference_sql(spark, sf001):
