@@ -111,6 +111,11 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- audits of the training dataset
 
 
+def audit_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account statuses of every training-dataset user; NULL for users with none."""
+    return audit.audit_statuses(training_dataset(spark, data_dir), Tables(spark, data_dir).account_status)
+
+
 def audit_latest_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest last-withdrawal date among training-dataset users."""
     return audit.audit_latest_withdrawal(training_dataset(spark, data_dir), Tables(spark, data_dir).profiles)

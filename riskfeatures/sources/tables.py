@@ -118,6 +118,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("amount_usd", MONEY),
         ("transaction_time", T.TimestampType()),
     ),
+    "account_status": _schema(("binary_user_id", T.LongType()), ("status_code", T.StringType())),
     "watchlists": _schema(("list_name", T.StringType()), ("loginid", T.StringType())),
     "processor_risk": _schema(
         ("payment_processor", T.StringType()),

@@ -56,3 +56,9 @@ def test_components_of_a_long_shuffled_chain(spark):
     edges = list(zip(ids, ids[1:], strict=False)) + [(900, 901), (950, 950), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
     assert found == {**dict.fromkeys(ids, 0), 900: 900, 901: 900, 950: 950}
+
+
+def test_status_audit_keeps_every_dataset_row(spark, sf0001):
+    statuses = catalog.audit_statuses(spark, sf0001)
+    assert statuses.columns == ["status_code"]
+    assert statuses.count() >= catalog.training_dataset(spark, sf0001).count() > 0
