@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,13 @@ def row_slices(sizes: Iterable[int], limit: int) -> Iterator[slice]:
         end += 1
     if end > begin:
         yield slice(begin, end)
+
+
+def in_order_by(df: DataFrame, key: str, *order: Column | str) -> DataFrame:
+    """``df`` with all rows of a key in one partition, one after the other in the given order.
+
+    The session's number of shuffle partitions is kept, so that rows of few bytes are
+    not merged into one task; tasks read the rows as a stream, whatever a key's size.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, key).sortWithinPartitions(key, *order)

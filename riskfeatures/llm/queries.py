@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfeatures.llm import benchmark_leaks as leaks
-from riskfeatures.llm import chat, exact_copies, near_copies, personal_data, pieces, quality, shards, token_counts, warc
+from riskfeatures.llm import chat, exact_copies, languages, near_copies, personal_data, pieces, quality, shards, token_counts, warc, whitening
 from riskfeatures.llm.frames import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -83,3 +83,13 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document."""
+    return languages.identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 32 strongest components; a deviation too large for a long is null."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
