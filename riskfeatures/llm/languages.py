@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfeatures.llm.frames import row_slices
@@ -22,9 +22,7 @@ from riskfeatures.llm.quality import held_out
 from riskfeatures.llm.shingles import mix
 
 DIMENSION = 1024
-# Documents a prototype is made of at most, chosen per language by a hash of their id.  Up to 1,000,
-# Spark drops the others before its shuffle, so a language of most documents fills no task.
-TRAINING_DOCS = 1_000
+TRAINING_DOCS = 1_000  # documents that the prototype of a common language is made of, give or take a few
 UNKNOWN = "und"
 PIECE, TEXTS = 1 << 16, 128  # characters and texts that are counted together
 _BLANK = 0
@@ -104,19 +102,19 @@ class Prototypes:
 def fit_prototypes(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Prototypes:
     """Prototype of every value of ``lang``, from documents that are not held out.
 
-    At most ``training_docs`` texts of each language are summed, in the tasks that read them.  The
-    result is the same whatever order they come in, since profiles are whole numbers.
+    Each document of a language with n of them is taken with a chance of ``training_docs`` in n, drawn from
+    a hash of its id, so about ``training_docs`` texts of each language are summed, in the tasks that read
+    them.  The result is the same whatever order they come in, since profiles are whole numbers.
     """
-    known = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL").where(~held_out(F.col("doc_id")))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = known.select("doc_id", "lang", F.row_number().over(order).alias("place")).where(F.col("place") <= training_docs)
+    known = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL").where(~held_out(F.col("doc_id"))).select("doc_id", "lang", "text")
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))  # one row per language, like the prototypes
+    chosen = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), "docs") < training_docs).select("lang", "text")
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, texts in batch.groupby("lang")["text"]:
                 yield pd.DataFrame({"lang": [name], "profile": [text_profiles(list(texts)).sum(axis=0).astype(np.int64)]})
 
-    chosen = known.select("doc_id", "text").join(sample.select("doc_id", "lang").distinct(), "doc_id").select("lang", "text")
     sums = chosen.mapInPandas(bundle, "lang string, profile array<long>").select("lang", F.posexplode("profile").alias("at", "value"))
     table = sums.groupBy("lang", "at").agg(F.sum("value").alias("value")).toPandas()
     table = table.pivot(index="lang", columns="at", values="value").sort_index()
