@@ -105,9 +105,8 @@ def transfer_rings(transfers: DataFrame, start: str = START) -> DataFrame:
     edges = t.select(F.col("from_binary_user_id").alias("u"), F.col("to_binary_user_id").alias("v"))
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    inside = t.select(F.col("from_binary_user_id").alias("node")).join(comp, "node").groupBy("component").agg(
-        F.count(F.lit(1)).alias("component_transfers")
-    )
+    sent = t.groupBy(F.col("from_binary_user_id").alias("node")).agg(F.count(F.lit(1)).alias("sent"))
+    inside = sent.join(comp, "node").groupBy("component").agg(F.sum("sent").alias("component_transfers"))
     return comp.join(sizes, "component").join(inside, "component", "left").select(
         F.col("node").alias("binary_user_id"),
         F.col("component").alias("component_id"),
@@ -123,37 +122,39 @@ def multi_hop_money_flow(transfers: DataFrame, sources: DataFrame, start: str =
     """Users reached from source users through chains of time-ordered transfers.
 
     A chain's next transfer leaves the previous receiver no earlier than the previous
-    transfer and at most ``max_gap_seconds`` after it.  Each hop joins the frontier of
-    (source, node, arrival) with the node's outgoing transfers on the node and a time
-    bucket of the gap length: a frontier row meets only transfers of its own and the next
-    bucket, so a busy account is never paired with its whole history.
+    transfer and at most ``max_gap_seconds`` after it.
+
+    Time is cut into steps of that gap, and of all arrivals of a source's money at a user only the first
+    and the last of each step are kept.  A later transfer continues a chain exactly if it is
+    no earlier than the first arrival of its own step, or within the gap after the last arrival of the
+    step before.  So each transfer meets each source once, however often money arrived.
     """
+    step = F.floor(F.unix_seconds("ts") / max_gap_seconds)
     t = _linked(transfers, start).select(
-        F.col("from_binary_user_id").alias("node"),
-        F.col("to_binary_user_id").alias("to"),
-        F.col("transaction_time").alias("ts"),
-        F.floor(F.unix_seconds("transaction_time") / max_gap_seconds).alias("bucket"),
-    )
+        F.col("from_binary_user_id").alias("node"), F.col("to_binary_user_id").alias("to"), F.col("transaction_time").alias("ts")
+    ).withColumn("step", step)
+
+    def arrivals(moves: DataFrame) -> DataFrame:
+        return moves.groupBy("source_user", F.col("to").alias("node"), "step").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+
     src = sources.where(F.col("binary_user_id").isNotNull()).select(F.col("binary_user_id").alias("node")).distinct()
-    frontier = t.join(src, "node", "left_semi").select(
-        F.col("node").alias("source_user"), F.col("to").alias("node"), "ts"
-    ).distinct()
-    reached = frontier.withColumn("hops", F.lit(1))
+    arrived = arrivals(t.join(src, "node", "left_semi").withColumn("source_user", F.col("node")))
+    reached = arrived.withColumn("hops", F.lit(1))
+    gap = F.expr(f"INTERVAL {max_gap_seconds} SECONDS")
+    never = F.lit(None).cast("timestamp")
     for hop in range(2, max_hops + 1):
-        f = frontier.select(
-            "source_user", "node", F.col("ts").alias("prev_ts"),
-            F.explode(F.array(
-                F.floor(F.unix_seconds("ts") / max_gap_seconds),
-                F.floor(F.unix_seconds("ts") / max_gap_seconds) + 1,
-            )).alias("bucket"),
+        spans = F.array(
+            F.struct("step", F.col("first").alias("opens"), never.alias("closes")),
+            F.struct((F.col("step") + 1).alias("step"), never.alias("opens"), (F.col("last") + gap).alias("closes")),
         )
-        step = f.join(t, ["node", "bucket"]).where(
-            (F.col("ts") >= F.col("prev_ts")) & (F.unix_micros("ts") - F.unix_micros("prev_ts") <= max_gap_seconds * 1_000_000)
+        open_spans = arrived.select("source_user", "node", F.explode(spans).alias("s")).groupBy("source_user", "node", "s.step").agg(
+            F.min("s.opens").alias("opens"), F.max("s.closes").alias("closes")
         )
-        frontier = step.select("source_user", F.col("to").alias("node"), "ts").distinct()
-        reached = reached.unionByName(frontier.withColumn("hops", F.lit(hop)))
+        onward = open_spans.join(t, ["node", "step"]).where((F.col("ts") >= F.col("opens")) | (F.col("ts") <= F.col("closes")))
+        arrived = arrivals(onward)
+        reached = reached.unionByName(arrived.withColumn("hops", F.lit(hop)))
     return reached.where(F.col("node") != F.col("source_user")).groupBy("source_user", F.col("node").alias("binary_user_id")).agg(
-        F.min("hops").cast("int").alias("hops"), F.min("ts").alias("earliest_arrival")
+        F.min("hops").cast("int").alias("hops"), F.min("first").alias("earliest_arrival")
     )
 
 

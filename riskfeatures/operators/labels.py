@@ -29,6 +29,15 @@ def watchlist_tokens(watchlists: DataFrame) -> DataFrame:
     return watchlists.select(F.explode(split_tokens(F.col("loginid"))).alias("loginid")).distinct()
 
 
+def tokens_by_list(watchlists: DataFrame) -> DataFrame:
+    """Each list's distinct tokens with the number of its cells that hold them.
+
+    Repeated cells each count; a cell that holds a token twice counts once.
+    """
+    tokens = F.explode(F.array_distinct(split_tokens(F.col("loginid")))).alias("loginid")
+    return watchlists.select("list_name", tokens).groupBy("list_name", "loginid").agg(F.count(F.lit(1)).alias("cells"))
+
+
 def classify_identifiers(tokens: DataFrame) -> DataFrame:
     """Three independent tests per token: login, email, user id."""
     t = F.col("loginid")

@@ -18,10 +18,13 @@ CLIENT_DEPOSIT = "Client Deposit"
 CLIENT_WITHDRAWAL = "Client Withdrawal"
 
 
+def unique_payments(payments: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted payments, one row per id.
 
-def unique_payments(payments: DataFrame) -> DataFrame:
-    """One row per payment id (rows sharing an id are copies)."""
-    return payments.dropDuplicates(["payment_id"])
+    Rows sharing an id are copies, so the filter comes first: it reaches the scan, and only
+    wanted payments are shuffled.
+    """
+    return payments.where(wanted).dropDuplicates(["payment_id"])
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, spread_by: str, buckets: int = 64) -> DataFrame:
@@ -42,7 +45,7 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 
 def company_daily_metrics(trades: DataFrame, bo_pnl: DataFrame, mt5_deals: DataFrame, payments: DataFrame, transfers: DataFrame) -> DataFrame:
     """Company-wide numbers per calendar day, from the earliest to the latest day in the inputs; empty days 0."""
-    traders = trades.where(F.col("binary_user_id").isNotNull()).groupBy(F.col("trade_date").alias("date")).agg(
+    traders = trades.groupBy(F.col("trade_date").alias("date")).agg(
         F.count_distinct("binary_user_id").alias("active_traders")
     )
     bo = bo_pnl.groupBy(F.col("sell_txn_date").alias("date")).agg(
@@ -52,7 +55,7 @@ def company_daily_metrics(trades: DataFrame, bo_pnl: DataFrame, mt5_deals: DataF
         F.sum("total_contracts").alias("_contracts"),
     )
     mt5 = mt5_deals.groupBy(F.col("deal_date").alias("date")).agg(F.sum("count_deals").alias("mt5_deals"))
-    cash_rows = unique_payments(payments).where(F.col("category").isin(CLIENT_DEPOSIT, CLIENT_WITHDRAWAL)).select(
+    cash_rows = unique_payments(payments, F.col("category").isin(CLIENT_DEPOSIT, CLIENT_WITHDRAWAL)).select(
         utc_date(F.col("transaction_time")).alias("date"), "binary_user_id", "category", "amount_usd"
     )
     dep = F.col("category") == CLIENT_DEPOSIT
@@ -71,22 +74,22 @@ def company_daily_metrics(trades: DataFrame, bo_pnl: DataFrame, mt5_deals: DataF
     p2p = transfers.groupBy(utc_date(F.col("transaction_time")).alias("date")).agg(
         F.count(F.lit(1)).alias("p2p_count"), F.sum("amount_usd").alias("p2p_usd")
     )
+    # The calendar spans every day found in the five tables, whatever the row holds; of payments only the
+    # first and last time are looked up for it.
+    span = payments.agg(F.min("transaction_time").alias("a"), F.max("transaction_time").alias("b"))
+    payment_days = span.select(F.explode(F.array("a", "b")).alias("ts")).select(utc_date(F.col("ts")).alias("date"))
     parts = [traders, bo, mt5, cash, first_dep, p2p]
-    # The calendar spans every day found in the five tables, whatever the row holds.
-    days = (
-        trades.select(F.col("trade_date").alias("date"))
-        .unionByName(bo_pnl.select(F.col("sell_txn_date").alias("date")))
-        .unionByName(mt5_deals.select(F.col("deal_date").alias("date")))
-        .unionByName(payments.select(utc_date(F.col("transaction_time")).alias("date")))
-        .unionByName(transfers.select(utc_date(F.col("transaction_time")).alias("date")))
-    )
-    bounds = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    merged = spine
+    merged = payment_days
     for p in parts:
         merged = merged.unionByName(p, allowMissingColumns=True)
     measure_cols = [c for p in parts for c in p.columns if c != "date"]
-    g = merged.groupBy("date").agg(*[F.max(c).alias(c) for c in measure_cols]).where(F.col("date").isNotNull())
+    active = merged.groupBy("date").agg(*[F.max(c).alias(c) for c in measure_cols]).where(F.col("date").isNotNull())
+    # One row per active day is left; each fills the idle days up to the next one with empty rows.
+    following = F.lead("date").over(Window.partitionBy(F.lit(0)).orderBy("date"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("date"))
+    g = active.withColumn("until", until).select("*", F.explode(F.sequence("date", "until")).alias("day")).select(
+        F.col("day").alias("date"), *[F.when(F.col("day") == F.col("date"), F.col(c)).alias(c) for c in measure_cols]
+    )
 
     def zero(c: str, money_col: bool) -> Column:
         v = F.coalesce(F.col(c), F.lit(0))
@@ -136,8 +139,7 @@ def metric_anomaly_days(daily: DataFrame, start: str = "2022-01-01", lookback: i
 
 def client_deposit_days(payments: DataFrame) -> DataFrame:
     return (
-        unique_payments(payments)
-        .where((F.col("category") == CLIENT_DEPOSIT) & F.col("binary_user_id").isNotNull() & F.col("amount_usd").isNotNull())
+        unique_payments(payments, (F.col("category") == CLIENT_DEPOSIT) & F.col("binary_user_id").isNotNull() & F.col("amount_usd").isNotNull())
         .groupBy(utc_date(F.col("transaction_time")).alias("date"), "binary_user_id")
         .agg(F.sum("amount_usd").alias("deposit_usd"))
     )
@@ -163,8 +165,8 @@ def outsized_deposits(payments: DataFrame, factor: float = 3.0, lookback: int =
 
 def group_deposits(payments: DataFrame, window: str = "10 minutes", min_users: int = 5) -> DataFrame:
     """Processor time buckets in which at least ``min_users`` distinct users deposit."""
-    rows = unique_payments(payments).where(
-        (F.col("category") == CLIENT_DEPOSIT) & F.col("binary_user_id").isNotNull() & F.col("payment_processor").isNotNull()
+    rows = unique_payments(
+        payments, (F.col("category") == CLIENT_DEPOSIT) & F.col("binary_user_id").isNotNull() & F.col("payment_processor").isNotNull()
     )
     g = rows.groupBy("payment_processor", F.window("transaction_time", window).start.alias("bucket_start")).agg(
         F.count_distinct("binary_user_id").alias("users"),
@@ -176,8 +178,8 @@ def group_deposits(payments: DataFrame, window: str = "10 minutes", min_users: i
 
 def top_cash_movers(payments: DataFrame, k: int = 10) -> DataFrame:
     """Per day, the ``k`` largest depositors and withdrawers with their share of the day's side total."""
-    rows = unique_payments(payments).where(
-        F.col("category").isin(CLIENT_DEPOSIT, CLIENT_WITHDRAWAL) & F.col("binary_user_id").isNotNull() & F.col("amount_usd").isNotNull()
+    rows = unique_payments(
+        payments, F.col("category").isin(CLIENT_DEPOSIT, CLIENT_WITHDRAWAL) & F.col("binary_user_id").isNotNull() & F.col("amount_usd").isNotNull()
     )
     per_user = rows.groupBy(utc_date(F.col("transaction_time")).alias("date"), "binary_user_id").agg(
         F.sum(F.when(F.col("category") == CLIENT_DEPOSIT, F.col("amount_usd"))).alias("dep"),
@@ -348,8 +350,8 @@ def cash_cycling(
     second-platform deal was made.  Windows run over one row per user-day, so a busy
     user adds only its active days.
     """
-    cash = unique_payments(payments).where(
-        F.col("category").isin(CLIENT_DEPOSIT, CLIENT_WITHDRAWAL) & F.col("binary_user_id").isNotNull() & F.col("amount_usd").isNotNull()
+    cash = unique_payments(
+        payments, F.col("category").isin(CLIENT_DEPOSIT, CLIENT_WITHDRAWAL) & F.col("binary_user_id").isNotNull() & F.col("amount_usd").isNotNull()
     ).groupBy("binary_user_id", utc_date(F.col("transaction_time")).alias("date")).agg(
         F.sum(F.when(F.col("category") == CLIENT_DEPOSIT, F.col("amount_usd")).otherwise(F.lit(0))).alias("dep"),
         (-F.sum(F.when(F.col("category") == CLIENT_WITHDRAWAL, F.col("amount_usd")).otherwise(F.lit(0)))).alias("wd"),

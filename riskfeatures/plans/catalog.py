@@ -13,7 +13,7 @@ from riskfeatures.operators import activity, audit, flows, labels, models, monit
 from riskfeatures.operators import payments as pay
 from riskfeatures.plans import features, saved, summary_refresh
 from riskfeatures.plans.staged import job_key
-from riskfeatures.sources.sinks import stage_path, write_table
+from riskfeatures.sources.sinks import stage_path, state_key, write_table
 from riskfeatures.sources.tables import Tables
 from riskfeatures.streaming import jobs as streams
 
@@ -35,8 +35,8 @@ def p2p_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct identifier tokens over all watch lists."""
-    return labels.watchlist_tokens(Tables(spark, data_dir).watchlists)
+    """Distinct identifier tokens over all watch lists, saved as the table that flagged users are matched with."""
+    return saved.label_table(spark, data_dir, "tokens")
 
 
 def audit_token_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +46,17 @@ def audit_token_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct token with its login, email and user-id tests."""
-    return labels.classify_identifiers(watchlist_tokens(spark, data_dir))
+    return labels.classify_identifiers(labels.watchlist_tokens(Tables(spark, data_dir).watchlists))
 
 
 def flagged_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users matched by watch-list tokens."""
-    t = Tables(spark, data_dir)
-    return labels.flagged_users(labels.watchlist_tokens(t.watchlists), t.accounts, t.profiles)
+    """Users matched by watch-list tokens, saved as the table that labels are drawn from."""
+    return saved.label_table(spark, data_dir, "flagged_users")
 
 
 def label_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged users labelled 1 plus a repeatable 5% sample of recent unflagged signups labelled 0."""
-    return features.label_rows(Tables(spark, data_dir))
+    """Flagged users labelled 1 plus a repeatable 5% sample of recent unflagged signups labelled 0, saved."""
+    return saved.label_table(spark, data_dir, "labels")
 
 
 def label_sample_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,33 +101,36 @@ def domain_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signup features of every labelled user, plus the label."""
-    t = Tables(spark, data_dir)
-    feats = signup.signup_features(t.profiles, t.accounts, t.mt5_accounts)
-    return labels.training_dataset(feats, features.label_rows(t))
+    """Signup features of every labelled user, plus the label, saved for the audits."""
+    return saved.label_table(spark, data_dir, "training_dataset")
 
 
 # ---------------------------------------------------------------- audits of the training dataset
 
 
+def _saved_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training dataset as last saved for these inputs; built first if it never was."""
+    return saved.label_table(spark, data_dir, "training_dataset", replace=False)
+
+
 def audit_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account statuses of every training-dataset user; NULL for users with none."""
-    return audit.audit_statuses(training_dataset(spark, data_dir), Tables(spark, data_dir).account_status)
+    return audit.audit_statuses(_saved_dataset(spark, data_dir), Tables(spark, data_dir).account_status)
 
 
 def audit_latest_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest last-withdrawal date among training-dataset users."""
-    return audit.audit_latest_withdrawal(training_dataset(spark, data_dir), Tables(spark, data_dir).profiles)
+    return audit.audit_latest_withdrawal(_saved_dataset(spark, data_dir), Tables(spark, data_dir).profiles)
 
 
 def audit_latest_withdrawer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole profile of the training-dataset user who withdrew last."""
-    return audit.audit_latest_withdrawer(training_dataset(spark, data_dir), Tables(spark, data_dir).profiles)
+    return audit.audit_latest_withdrawer(_saved_dataset(spark, data_dir), Tables(spark, data_dir).profiles)
 
 
 def audit_signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-dataset rows per signup year."""
-    return audit.audit_signup_cohorts(training_dataset(spark, data_dir))
+    return audit.audit_signup_cohorts(_saved_dataset(spark, data_dir))
 
 
 # ---------------------------------------------------------------- trades, processors, payments
@@ -387,8 +389,8 @@ def feature_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored daily summary extended by merging new days, here up to 2022-09-01."""
-    root = stage_path(spark, "user_daily_summary_refresh", job_key(data_dir), "summary")
+    """Stored daily summary, here up to 2022-09-01, with new and changed days merged in."""
+    root = stage_path(spark, "user_daily_summary_refresh", state_key(summary_refresh.STATE_VERSION, data_dir), "summary")
     return summary_refresh.refresh_daily_summary(spark, Tables(spark, data_dir), root, end="2022-09-01")
 
 

@@ -1,6 +1,8 @@
 """End-to-end jobs that save their results as tables in the shared folder.
 
 * :func:`fraud_label_chain` - watch lists to training dataset, one saved table per stage.
+* :func:`label_table` - one table of that chain, built from the saved ones before it.
+* :func:`watchlist_import` - the identifiers of separately exported watch lists, with a report.
 * :func:`feature_tables_build` - every feature table for one as-of date, with a report.
 * :func:`payments_validated` - a clean payments table plus a quarantine of failing rows.
 
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskfeatures.operators import labels, signup
 from riskfeatures.operators import payments as pay
 from riskfeatures.plans import features
-from riskfeatures.plans.staged import job_key, month_column, run_stages
+from riskfeatures.plans.staged import Stage, job_key, month_column, run_stages, save_stages
+from riskfeatures.sources.lists import load_exports
 from riskfeatures.sources.sinks import stage_path, write_table
 from riskfeatures.sources.tables import Tables, table_path, table_version
 
@@ -29,12 +32,11 @@ LABEL_INPUTS = ("watchlists", "accounts", "profiles", "mt5_accounts")
 FEATURE_INPUTS = (*LABEL_INPUTS, "trades", "bo_pnl", "payments", "cashier", "processor_risk", "mt5_deals", "fx_rates")
 
 
-def fraud_label_chain(
-    spark: SparkSession, data_dir: str, fraction: float = 0.05, joined_from: str = "2022-01-01", seed: int = 42, resume: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Tokens, flagged users, labels and training dataset, each saved; returns (dataset, report)."""
+def _label_chain(spark: SparkSession, data_dir: str, fraction: float, joined_from: str, seed: int) -> tuple[str, list[Stage]]:
+    """Key and stages of the labelling chain; each stage reads the saved table of the one before."""
     t = Tables(spark, data_dir)
-    stages = [
+    key = job_key(data_dir, fraction=fraction, joined_from=joined_from, seed=seed, inputs=_versions(spark, data_dir, LABEL_INPUTS))
+    return key, [
         ("tokens", lambda s: labels.watchlist_tokens(t.watchlists), None),
         ("flagged_users", lambda s: labels.flagged_users(s["tokens"], t.accounts, t.profiles), None),
         ("labels", lambda s: labels.label_sample(s["flagged_users"], t.profiles, fraction, joined_from, seed), None),
@@ -44,11 +46,45 @@ def fraud_label_chain(
             None,
         ),
     ]
-    key = job_key(data_dir, fraction=fraction, joined_from=joined_from, seed=seed, inputs=_versions(spark, data_dir, LABEL_INPUTS))
+
+
+def fraud_label_chain(
+    spark: SparkSession, data_dir: str, fraction: float = 0.05, joined_from: str = "2022-01-01", seed: int = 42, resume: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Tokens, flagged users, labels and training dataset, each saved; returns (dataset, report)."""
+    key, stages = _label_chain(spark, data_dir, fraction, joined_from, seed)
     saved, report = run_stages(spark, "fraud_label_chain", key, stages, resume)
     return saved["training_dataset"], report
 
 
+def label_table(
+    spark: SparkSession, data_dir: str, name: str, replace: bool = True,
+    fraction: float = 0.05, joined_from: str = "2022-01-01", seed: int = 42,
+) -> DataFrame:
+    """The saved ``tokens``, ``flagged_users``, ``labels`` or ``training_dataset`` table of the labelling chain.
+
+    Tables before it are read if they were saved for the same inputs, and written if not.  The
+    table itself is replaced unless ``replace`` is off, as for jobs that only read it.
+    """
+    key, stages = _label_chain(spark, data_dir, fraction, joined_from, seed)
+    names = [stage[0] for stage in stages]
+    needed = stages[: names.index(name) + 1]
+    return save_stages(spark, "fraud_label_chain", key, needed, replace=name if replace else None)[name]
+
+
+def watchlist_import(spark: SparkSession, exports: dict[str, str], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Load separately exported watch lists, given as ``{list name: path}``, into tables under ``folder``.
+
+    Returns both tables as saved: ``tokens``, every identifier with the list it stands in and the number of
+    that list's cells holding it; and ``report``, one row per list with the reason if it could not be
+    read.  An unreadable list does not stop the others.  A rerun replaces both tables.
+    """
+    cells, report = load_exports(spark, exports)
+    write_table(labels.tokens_by_list(cells), f"{folder}/tokens", sort_by=["list_name", "loginid"])
+    write_table(report.coalesce(1), f"{folder}/report")
+    return spark.read.parquet(f"{folder}/tokens"), spark.read.parquet(f"{folder}/report")
+
+
 def feature_tables_build(spark: SparkSession, data_dir: str, as_of: str = features.AS_OF, resume: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
     """Build and save the seven feature tables for ``as_of``; dated tables are partitioned by month.
 
@@ -85,4 +121,4 @@ def payments_validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
 
-__all__ = ["fraud_label_chain", "feature_tables_build", "payments_validated"]
+__all__ = ["fraud_label_chain", "label_table", "watchlist_import", "feature_tables_build", "payments_validated"]

@@ -20,32 +20,39 @@ from riskfeatures.sources.sinks import run_key, stage_path, table_is_complete, w
 REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def run_stages(
+Stage = tuple[str, Callable[[dict[str, DataFrame]], DataFrame], list[str] | None]
+
+
+def save_stages(
     spark: SparkSession,
     job: str,
     key: str,
-    stages: list[tuple[str, Callable[[dict[str, DataFrame]], DataFrame], list[str] | None]],
+    stages: list[Stage],
     resume: bool = True,
+    replace: str | None = None,
     sort_by: list[str] | None = ("binary_user_id",),
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Build each ``(name, build, partition_by)`` stage in order, reusing complete ones.
+) -> dict[str, DataFrame]:
+    """Build each ``(name, build, partition_by)`` stage in order, reusing complete ones, and return the saved tables.
 
-    Stages holding ``sort_by`` columns are written sorted by them within files (user id by
+    ``build`` receives the saved tables of the earlier stages.  The stage named by ``replace`` is built anew even if
+    it is complete.  Stages holding ``sort_by`` columns are written sorted by them within files (user id by
     default, the key later jobs filter and join on).
-
-    ``build`` receives the saved tables of the earlier stages.  Returns the saved tables
-    and the run report ``(table_name, rows)``, which is itself saved beside the stages.
     """
     saved: dict[str, DataFrame] = {}
-    counts = []
     for name, build, partition_by in stages:
         path = stage_path(spark, job, key, name)
-        if not (resume and table_is_complete(spark, path)):
+        if name == replace or not (resume and table_is_complete(spark, path)):
             df = build(saved)
             order = [c for c in (sort_by or []) if c in df.columns]
             write_table(df, path, partition_by, order or None)
         saved[name] = spark.read.parquet(path)
-        counts.append((name, saved[name].count()))
+    return saved
+
+
+def run_stages(spark: SparkSession, job: str, key: str, stages: list[Stage], resume: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Save all stages; also returns the run report ``(table_name, rows)``, which is saved beside them."""
+    saved = save_stages(spark, job, key, stages, resume)
+    counts = [(name, table.count()) for name, table in saved.items()]
     report = spark.createDataFrame(counts, REPORT_SCHEMA)
     write_table(report.coalesce(1), stage_path(spark, job, key, "_report"))
     return saved, report

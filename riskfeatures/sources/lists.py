@@ -1,30 +1,51 @@
-"""Watch lists kept outside the warehouse, exported as files.
+"""Watch lists kept outside the warehouse, exported one by one.
 
-Each hand-kept list is one free-text column; lists name that column differently, so the
-reader takes the first column of every file by position and calls it ``loginid``.
+Each hand-kept list is one free-text column, and every list names that column differently.  People keep
+these lists, so they are small and some exports are missing or broken.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CELLS = "loginid string"
+REPORT = "list_name string, path string, error string"
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of one export as ``loginid``: Parquet if the path says so, else quoted text below a header.
+
+    Commas outside quotes belong to the cell, since there is one column; quoted cells may hold line breaks.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        found = spark.read.parquet(path)
+        return found.select(F.col(f"`{found.columns[0]}`").cast("string").alias("loginid"))
+    reader = spark.read.schema(CELLS).option("header", True).option("multiLine", True).option("sep", "\x01")
+    return reader.option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+
 
-def read_watchlist_files(spark: SparkSession, paths: list[str], fmt: str = "csv") -> DataFrame:
-    """Read exported lists (csv, text or parquet) into ``list_name, loginid`` rows.
+def load_exports(spark: SparkSession, exports: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """``list_name, loginid`` for all cells of the readable exports, and a report on every export.
 
-    One multi-path read per format keeps the union flat; ``list_name`` is the file's base
-    name without extension.  CSV cells may span lines when quoted, so ``multiLine`` is on.
+    Each export is read through once to find those that fail; ``error`` is null for the others.
     """
-    if fmt == "text":
-        raw = spark.read.text(paths).withColumnRenamed("value", "loginid")
-    elif fmt == "csv":
-        raw = spark.read.option("header", "true").option("multiLine", "true").csv(paths)
-        raw = raw.select(F.col(raw.columns[0]).cast("string").alias("loginid"))
-    elif fmt == "parquet":
-        raw = spark.read.parquet(*paths)
-        raw = raw.select(F.col(raw.columns[0]).cast("string").alias("loginid"))
-    else:
-        raise ValueError(f"unsupported list format {fmt}")
-    name = F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.[^./]*)?$", 1)
-    return raw.select(name.alias("list_name"), "loginid")
+
+    def failure(path: str) -> str | None:
+        try:
+            read_export(spark, path).write.format("noop").mode("overwrite").save()
+        except (PySparkException, Py4JJavaError) as error:
+            return str(error).split("\n", 1)[0] or type(error).__name__
+        return None
+
+    with ThreadPoolExecutor(8) as pool:
+        errors = dict(zip(exports, pool.map(failure, exports.values()), strict=True))
+    cells = spark.createDataFrame([], f"list_name string, {CELLS}")
+    for name, path in exports.items():
+        if errors[name] is None:
+            cells = cells.unionByName(read_export(spark, path).select(F.lit(name).alias("list_name"), "loginid"))
+    return cells, spark.createDataFrame([(name, path, errors[name]) for name, path in exports.items()], REPORT)

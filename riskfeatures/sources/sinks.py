@@ -16,11 +16,11 @@ from riskfeatures.session import shared_dir
 
 
 def _code_fingerprint() -> str:
-    """Digest of the library's own code and statements, so saved outputs follow code changes."""
+    """Digest of the code that builds tables, so that saved stages follow code changes."""
     root = Path(__file__).resolve().parent.parent
     digest = hashlib.sha1()
-    for path in sorted(root.rglob("*")):
-        if path.suffix in (".py", ".sql"):
+    for package in ("functions", "operators", "plans", "sources"):
+        for path in sorted((root / package).rglob("*.py")):
             digest.update(path.relative_to(root).as_posix().encode())
             digest.update(path.read_bytes())
     return digest.hexdigest()[:12]
@@ -32,12 +32,21 @@ CODE_FINGERPRINT = _code_fingerprint()
 def run_key(*parts: object) -> str:
     """Short stable name for a run's folder: its inputs, its parameters and the library code.
 
-    Resumable stages, saved models, refreshed tables and stream checkpoints are reused
-    only by a run of the same code on the same inputs with the same parameters.
+    Resumable stages and saved models are reused only by a run of the same code on the same inputs
+    with the same parameters.
     """
     return hashlib.sha1("|".join([CODE_FINGERPRINT, *[str(p) for p in parts]]).encode()).hexdigest()[:12]
 
 
+def state_key(version: int, *parts: object) -> str:
+    """Short stable name for a folder whose table is carried on from run to run.
+
+    Streams and refreshed tables must find their state again after any code change, so only a
+    ``version`` that is raised by hand, when the stored form changes, starts them anew.
+    """
+    return hashlib.sha1("|".join([f"v{version}", *[str(p) for p in parts]]).encode()).hexdigest()[:12]
+
+
 def stage_path(spark: SparkSession, job: str, key: str, table: str) -> str:
     return f"{shared_dir(spark)}/riskfeatures/{job}/{key}/{table}"
 

@@ -17,15 +17,16 @@ from riskfeatures.functions.processors import processor_family, processor_name
 from riskfeatures.functions.timeutil import utc_date
 from riskfeatures.operators.common import null_side, since
 from riskfeatures.operators.flows import START
-from riskfeatures.sources.sinks import run_key, stage_path
-from riskfeatures.streaming.sinks import current_table, read_stream, run_update_query
+from riskfeatures.sources.sinks import stage_path, state_key
+from riskfeatures.streaming.sinks import KeyedTable, complete_epochs, maintain, read_stream, run_batches
 
+STATE_VERSION = 1  # raise when the state or the stored form of a result changes
 CLIENT_DEPOSIT = "Client Deposit"
 CLIENT_WITHDRAWAL = "Client Withdrawal"
 
 
 def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    key = run_key(data_dir)
+    key = state_key(STATE_VERSION, data_dir)
     return stage_path(spark, job, key, "table"), stage_path(spark, job, key, "_checkpoint")
 
 
@@ -44,9 +45,8 @@ def daily_cash_totals(payments_stream: DataFrame) -> DataFrame:
 
 def stream_daily_cash_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_daily_cash_totals", data_dir)
-    run_update_query(daily_cash_totals(read_stream(spark, data_dir, "payments")), table, ckpt, "daily_cash_totals")
-    cols = ["binary_user_id", "date", "deposit_usd", "withdrawal_usd", "deposit_count", "withdrawal_count"]
-    return current_table(spark, table, ["binary_user_id", "date"], cols)
+    totals = daily_cash_totals(read_stream(spark, data_dir, "payments"))
+    return maintain(totals, KeyedTable(table, ["binary_user_id", "date"]), ckpt, "daily_cash_totals")
 
 
 def processor_daily_counts(cashier_stream: DataFrame, start: str = "2022-01-01") -> DataFrame:
@@ -66,56 +66,83 @@ def processor_daily_counts(cashier_stream: DataFrame, start: str = "2022-01-01")
 
 def stream_processor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_processor_daily", data_dir)
-    run_update_query(processor_daily_counts(read_stream(spark, data_dir, "cashier")), table, ckpt, "processor_daily")
-    keys = ["date", "payment_processor_group", "payment_processor"]
-    return current_table(spark, table, keys, keys + ["approved_count", "all_count"])
+    counts = processor_daily_counts(read_stream(spark, data_dir, "cashier"))
+    return maintain(counts, KeyedTable(table, ["date", "payment_processor_group", "payment_processor"]), ckpt, "processor_daily")
+
+
+def flow_pairs(transfers: DataFrame, start: str = START) -> DataFrame:
+    """Per user, side and counterparty: amount and orders of some transfers."""
+    ends = {"in": ("to_binary_user_id", "from_binary_user_id"), "out": ("from_binary_user_id", "to_binary_user_id")}
+    sides = [
+        F.struct(F.col(user).alias("binary_user_id"), F.lit(side).alias("side"), F.col(peer).alias("peer"), "amount_usd", "order_id")
+        for side, (user, peer) in ends.items()
+    ]
+    edges = transfers.where(since(F.col("transaction_time"), start)).select(F.explode(F.array(*sides)).alias("e")).select("e.*")
+    return edges.groupBy("binary_user_id", "side", "peer").agg(
+        money(F.sum("amount_usd")).alias("amount_usd"), F.count("order_id").alias("order_count")
+    )
 
 
-def p2p_pair_state(transfers_stream: DataFrame, start: str = START) -> DataFrame:
-    """Per (user, side, counterparty): amount, orders and rows, the state behind the per-user flow.
+FLOW_KEYS = ["binary_user_id", "null_side"]  # the missing sender and the missing receiver are two rows
+FLOW_MEASURES = [
+    "amount_usd_in", "order_count_in", "distinct_sender_count", "amount_usd_out", "order_count_out", "distinct_receiver_count",
+]
 
-    Distinct counterparties cannot be counted by a streaming aggregation directly, so the
-    state is kept one level finer, per counterparty; the per-user result sums it and
-    counts its non-NULL counterparties.
-    """
-    t = transfers_stream.where(since(F.col("transaction_time"), start))
-    edges = t.select(
-        F.explode(F.array(
-            F.struct(F.col("to_binary_user_id").alias("user"), F.lit("in").alias("side"), F.col("from_binary_user_id").alias("peer"),
-                     F.col("amount_usd").alias("amount"), F.col("order_id").alias("order_id")),
-            F.struct(F.col("from_binary_user_id").alias("user"), F.lit("out").alias("side"), F.col("to_binary_user_id").alias("peer"),
-                     F.col("amount_usd").alias("amount"), F.col("order_id").alias("order_id")),
-        )).alias("e")
-    ).select("e.*")
-    return edges.groupBy("user", "side", "peer").agg(
-        F.sum("amount").alias("amount"), F.count("order_id").alias("orders"), F.count(F.lit(1)).alias("rows")
-    )
+
+def flow_changes(pairs: DataFrame) -> DataFrame:
+    """What some pairs add to each user's row; only counterparties marked ``is_new`` add to their number."""
+    measures = []
+    for side, peers in (("in", "distinct_sender_count"), ("out", "distinct_receiver_count")):
+        on = F.col("side") == side
+        measures += [
+            money(F.sum(F.when(on, F.col("amount_usd")))).alias(f"amount_usd_{side}"),
+            F.sum(F.when(on, F.col("order_count"))).alias(f"order_count_{side}"),
+            F.sum(F.when(on, F.col("is_new").cast("long"))).alias(peers),
+        ]
+    return pairs.groupBy("binary_user_id", null_side(F.col("binary_user_id"), F.col("side")).alias("null_side")).agg(*measures)
 
 
-def p2p_flow_from_pairs(pairs: DataFrame) -> DataFrame:
-    g = pairs.withColumn("_ns", null_side(F.col("user"), F.col("side"))).groupBy("user", "_ns")
+class FlowTable:
+    """Keeps one row per user up to date with every batch of transfers.
 
-    def side(s: str, peers: str) -> list:
-        on = F.col("side") == s
-        seen = F.max(on.cast("int")) == 1
-        return [
-            money(F.sum(F.when(on, F.col("amount")))).alias(f"amount_usd_{s}"),
-            F.when(seen, F.sum(F.when(on, F.col("orders")).otherwise(0))).cast("long").alias(f"order_count_{s}"),
-            F.when(seen, F.count(F.when(on, F.col("peer")))).alias(peers),
-        ]
+    Each batch adds to the rows of the users in it.  Which counterparties a user had before is
+    looked up in the links that earlier batches stored, each link once.
+    """
 
-    out = g.agg(*side("in", "distinct_sender_count"), *side("out", "distinct_receiver_count"))
-    return out.select(
-        F.col("user").alias("binary_user_id"), "amount_usd_in", "order_count_in", "distinct_sender_count",
-        "amount_usd_out", "order_count_out", "distinct_receiver_count",
-    )
+    def __init__(self, path: str):
+        self.users, self.links = KeyedTable(f"{path}/users", FLOW_KEYS), f"{path}/links"
+
+    def add(self, transfers: DataFrame, epoch: int) -> None:
+        """Merge one batch; a replayed batch starts from what stood before it, and so changes nothing."""
+        spark = transfers.sparkSession
+        pairs = flow_pairs(transfers)
+        earlier = [f"{self.links}/epoch={n}" for n in complete_epochs(spark, self.links) if n < epoch]
+        known = F.lit(False)
+        if earlier:
+            links = spark.read.parquet(*earlier).where("is_new").select(
+                F.col("binary_user_id").alias("_user"), F.col("side").alias("_side"), F.col("peer").alias("_peer"), F.lit(True).alias("_known")
+            )
+            same = F.col("binary_user_id").eqNullSafe(F.col("_user")) & (F.col("side") == F.col("_side")) & (F.col("peer") == F.col("_peer"))
+            pairs, known = pairs.join(links, same, "left"), F.coalesce("_known", F.lit(False))
+        marked = pairs.select("binary_user_id", "side", "peer", "amount_usd", "order_count", (F.col("peer").isNotNull() & ~known).alias("is_new"))
+        marked.write.mode("overwrite").parquet(f"{self.links}/epoch={epoch}")
+
+        changes = flow_changes(spark.read.parquet(f"{self.links}/epoch={epoch}"))
+        current = self.users.read(spark, before=epoch)
+        if current is not None:
+            named = changes.select(*[F.col(k).alias(f"_{k}") for k in FLOW_KEYS])
+            touched = current.join(named, F.expr(" AND ".join(f"{k} <=> _{k}" for k in FLOW_KEYS)), "left_semi")
+            sums = [(money(F.sum(m)) if m.startswith("amount") else F.sum(m)).alias(m) for m in FLOW_MEASURES]
+            changes = touched.unionByName(changes).groupBy(*FLOW_KEYS).agg(*sums)
+        self.users.write(changes, epoch)
 
 
 def stream_p2p_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, ckpt = _paths(spark, "stream_p2p_flow", data_dir)
-    run_update_query(p2p_pair_state(read_stream(spark, data_dir, "transfers")), table, ckpt, "p2p_pairs")
-    pairs = current_table(spark, table, ["user", "side", "peer"], ["user", "side", "peer", "amount", "orders", "rows"])
-    return p2p_flow_from_pairs(pairs)
+    path, ckpt = _paths(spark, "stream_p2p_flow", data_dir)
+    table = FlowTable(path)
+    run_batches(read_stream(spark, data_dir, "transfers"), table.add, ckpt, "p2p_flow", mode="append")
+    table.users.compact(spark)
+    return table.users.read(spark).select("binary_user_id", *FLOW_MEASURES)
 
 
 def watchlist_matches(payments_stream: DataFrame, flagged: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Streaming sources and an idempotent update-mode table sink.
+"""Streaming sources and result tables that are kept by key.
 
-An update-mode query emits, per micro-batch, the new value of every key it changed.  The
-sink writes each batch under its epoch id (overwriting that epoch's folder, so a batch
-replayed after a failure replaces itself instead of duplicating), and the current table is
-the latest value per key across epochs.  Together with the query's checkpoint this gives
+A keyed table holds one row per key.  Every micro-batch writes the new rows of the keys it changed
+under its epoch number, so a batch that is replayed after a failure replaces itself.  Every few epochs,
+and when a run ends, all of them are merged into a snapshot: readers then scan plain rows
+instead of ranking every batch ever written.  Together with the query's checkpoint this gives
 exactly-once results across restarts.
 """
 
@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfeatures.sources.sinks import table_is_complete
 from riskfeatures.sources.tables import SCHEMAS, table_path
 
+COMPACT_EVERY = 20  # epochs after which a running stream merges its batches
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream an input table with its declared schema (no inference).
@@ -28,40 +31,79 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
-    if _is_dir(spark, path):
+    fs, folder = _location(spark, path)
+    if fs.exists(folder) and fs.getFileStatus(folder).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
-def epoch_upsert(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").parquet(f"{path}/_epoch={epoch_id}")
-
-    return write
-
-
-def current_table(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Latest emitted value per key (NULL keys are values) across all committed epochs."""
-    updates = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.desc("_epoch"))
-    return updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*columns)
-
-
-def run_update_query(df: DataFrame, table: str, checkpoint: str, name: str) -> None:
-    """Run an update-mode aggregation over everything available, then stop."""
-    q = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(epoch_upsert(table))
+def _location(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def complete_epochs(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written ``epoch=<n>`` folders under ``path``, in order."""
+    fs, folder = _location(spark, path)
+    if not fs.exists(folder):
+        return []
+    numbers = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(folder) if s.getPath().getName().startswith("epoch=")]
+    return sorted(n for n in numbers if table_is_complete(spark, f"{path}/epoch={n}"))
+
+
+class KeyedTable:
+    """A stored table with one current row per key; null keys are values like any other."""
+
+    def __init__(self, path: str, keys: list[str]):
+        self.path, self.keys = path, keys
+
+    def _parts(self, spark: SparkSession, before: int | None) -> tuple[list[int], list[int]]:
+        """Epochs of the newest snapshot (one or none) and of the batches after it, all before ``before``."""
+        snapshots, batches = ([n for n in complete_epochs(spark, f"{self.path}/{kind}") if before is None or n < before] for kind in ("snapshots", "batches"))
+        newest = snapshots[-1:]
+        return newest, [n for n in batches if not newest or n > newest[0]]
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """Current rows, or those that stood before an epoch; None before the first one."""
+        snapshot, batches = self._parts(spark, before)
+        rows = spark.read.parquet(f"{self.path}/snapshots/epoch={snapshot[0]}") if snapshot else None
+        if not batches:
+            return rows
+        updates = None if rows is None else rows.withColumn("_at", F.lit(-1).cast("long"))
+        for epoch in batches:
+            batch = spark.read.parquet(f"{self.path}/batches/epoch={epoch}").withColumn("_at", F.lit(epoch).cast("long"))
+            updates = batch if updates is None else updates.unionByName(batch)
+        columns = [c for c in updates.columns if c != "_at"]
+        return updates.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "_at").alias("_row")).select("_row.*")
+
+    def write(self, batch: DataFrame, epoch: int) -> None:
+        """Store the new rows of the keys that an epoch changed."""
+        batch.write.mode("overwrite").parquet(f"{self.path}/batches/epoch={epoch}")
+        if len(self._parts(batch.sparkSession, None)[1]) >= COMPACT_EVERY:
+            self.compact(batch.sparkSession)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Merge all batches into a new snapshot, unless there are none since the last one."""
+        _, batches = self._parts(spark, None)
+        if batches:
+            self.read(spark).write.mode("overwrite").parquet(f"{self.path}/snapshots/epoch={batches[-1]}")
+
+
+def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str, mode: str = "update") -> None:
+    """Hand every micro-batch of what is available to ``handle``, then stop."""
+    query = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+    query.awaitTermination()
+
+
+def maintain(stream: DataFrame, table: KeyedTable, checkpoint: str, name: str) -> DataFrame:
+    """Bring a keyed table up to date with an update-mode aggregation and return it."""
+    run_batches(stream, table.write, checkpoint, name)
+    table.compact(stream.sparkSession)
+    return table.read(stream.sparkSession)

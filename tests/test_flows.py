@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 
 from riskfeatures.operators import flows, reference_sql
@@ -58,6 +59,24 @@ def test_components_of_a_long_shuffled_chain(spark):
     assert found == {**dict.fromkeys(ids, 0), 900: 900, 901: 900, 950: 950}
 
 
+def test_components_around_busy_nodes(spark):
+    """Nodes with thousands of neighbours are joined by broadcast and give the same components."""
+    edges = [(1, n) for n in range(10, 3010)] + [(n, 5) for n in range(4000, 6500)] + [(2000, 9000), (9000, 9001), (7000, 7001)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
+    assert found == {**dict.fromkeys([1, *range(10, 3010), 9000, 9001], 1), **dict.fromkeys([5, *range(4000, 6500)], 5), 7000: 7000, 7001: 7000}
+
+
+def test_chains_through_a_node_with_many_arrivals(spark):
+    """Money that arrives often leads on within a week of any arrival, up to three transfers away."""
+    week, start = 7 * 24 * 3600, ts("2022-02-01 00:00:00")
+    at = lambda seconds: start + dt.timedelta(seconds=seconds)
+    moves = [(1, 2, t) for t in (0, 3600, 5 * week)] + [(2, 3, 3600 + week), (2, 4, 3601 + week), (2, 5, 5 * week), (3, 6, week), (3, 7, 3600 + 2 * week), (7, 8, 2 * week + 7200), (2, 1, 60)]
+    rows = [{"from_binary_user_id": a, "to_binary_user_id": b, "transaction_time": at(t)} for a, b, t in moves]
+    sources = spark.createDataFrame([(1,), (None,)], "binary_user_id long")
+    got = {r.binary_user_id: (r.hops, r.earliest_arrival) for r in flows.multi_hop_money_flow(table(spark, "transfers", rows), sources).collect()}
+    assert got == {2: (1, at(0)), 3: (2, at(3600 + week)), 5: (2, at(5 * week)), 7: (3, at(3600 + 2 * week))}
+
+
 def test_status_audit_keeps_every_dataset_row(spark, sf0001):
     statuses = catalog.audit_statuses(spark, sf0001)
     assert statuses.columns == ["status_code"]

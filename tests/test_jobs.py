@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskfeatures.operators import monitoring, payments, trading
+from riskfeatures.operators import flows, monitoring, payments, trading
 from riskfeatures.operators import reference_sql
 from riskfeatures.plans import catalog, features, saved, summary_refresh
 from riskfeatures.plans.staged import run_stages
@@ -36,6 +36,24 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf001):
     assert_same_rows(got, reference_sql("stream_daily_cash_totals"), sf001)
 
 
+def test_streams_find_their_state_after_a_code_change(spark, sf0001, monkeypatch):
+    before = streams._paths(spark, "job", sf0001)
+    monkeypatch.setattr("riskfeatures.sources.sinks.CODE_FINGERPRINT", "changed")
+    assert streams._paths(spark, "job", sf0001) == before
+
+
+def test_user_flow_table_takes_batches_and_replays(spark, odd, monkeypatch):
+    """Four batches, one of them replayed, with snapshots in between, give the rows of one batch job."""
+    monkeypatch.setattr("riskfeatures.streaming.sinks.COMPACT_EVERY", 2)
+    transfers = Tables(spark, odd).transfers
+    table = streams.FlowTable(_fresh_dir("flow"))
+    part = F.pmod(F.xxhash64("amount_usd", "transaction_time"), F.lit(4))
+    for epoch in (0, 1, 1, 2, 3):
+        table.add(transfers.where(part == epoch), epoch)
+    got, expected = table.users.read(spark), flows.p2p_flow(transfers)
+    assert Counter(map(tuple, got.select(expected.columns).collect())) == Counter(map(tuple, expected.collect()))
+
+
 def test_stream_p2p_flow_equals_batch(spark, sf001):
     streamed, batch = catalog.stream_p2p_flow(spark, sf001), catalog.p2p_flow(spark, sf001)
     assert streamed.count() == batch.count()
@@ -52,11 +70,34 @@ def test_summary_refresh_in_steps_equals_one_build(spark, sf001):
     b = Counter(tuple(r) for r in one.collect())
     assert a == b
     manifest = summary_refresh.latest_manifest(spark, root)
-    assert manifest["covered_end"] == "2022-09-01" and manifest["version"] == 3 and manifest["carry"] == 3
-    # Restating the last 40 days from the table itself gives the same rows again.
-    later = summary_refresh.refresh_daily_summary(spark, t, root, end="2022-09-02", restate_days=40)
-    b2 = Counter(tuple(r) for r in features.summary(t, end="2022-09-02").collect())
-    assert Counter(tuple(r) for r in later.collect()) == b2
+    assert manifest["covered_end"] == "2022-09-01" and manifest["version"] == 3
+
+
+def test_summary_refresh_merges_changed_days(spark, sf0001):
+    """Late, corrected and removed rows in covered months give the same table as a full rebuild."""
+    folder, root = _fresh_dir("late"), f"{_fresh_dir('late-summary')}/summary"
+    inputs = {n: spark.read.parquet(f"{sf0001}/{n}.parquet").checkpoint() for n in summary_refresh.INPUTS}
+
+    def refresh(end, **changed):
+        for name, rows in (changed or inputs).items():
+            rows.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        t = Tables(spark, folder)
+        got = summary_refresh.refresh_daily_summary(spark, t, root, end=end)
+        covered = summary_refresh.latest_manifest(spark, root)["covered_end"]
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, features.summary(t, end=covered).collect()))
+        return summary_refresh.latest_manifest(spark, root)["version"]
+
+    assert refresh("2022-06-10") == 1
+    bo, pay, fx = inputs["bo_pnl"], inputs["payments"], inputs["fx_rates"]
+    late = bo.where("sell_txn_date = '2022-02-10'").limit(2).unionByName(bo.limit(1).withColumn("sell_txn_date", F.lit(d("2022-01-03"))).withColumn("binary_user_id", F.lit(1).cast("long")))
+    assert refresh("2022-06-10", bo_pnl=bo.unionByName(late)) == 2
+    busiest = pay.where("binary_user_id IS NOT NULL").groupBy("binary_user_id").count().orderBy(F.desc("count")).first()[0]
+    without = pay.where(f"NOT (binary_user_id <=> {busiest} AND transaction_time >= '2022-03-01' AND transaction_time < '2022-04-01')")
+    assert refresh("2022-08-01", payments=without) == 3
+    assert refresh("2022-08-01", fx_rates=fx.where("rate_date != '2022-04-05'")) == 4
+    t = Tables(spark, folder)
+    summary_refresh.refresh_daily_summary(spark, t, root, end="2022-07-15")
+    assert summary_refresh.latest_manifest(spark, root)["version"] == 4
 
 
 def test_stage_runner_resumes_after_a_stop(spark):
@@ -175,6 +216,9 @@ def test_plans_push_filters_and_stay_in_the_jvm(spark, sf001):
     plan = _plan(catalog.payment_activity(spark, sf001))
     assert "GreaterThanOrEqual(transaction_time" in plan and "In(category" in plan
     assert "ReadSchema: struct<binary_user_id:bigint,transaction_time:timestamp,category:string,amount_usd:decimal(18,4),payment_processor:string,source_id:bigint>" in plan
+    for name in ["company_daily_metrics", "outsized_deposits", "group_deposits", "top_cash_movers", "cash_cycling"]:
+        scans = [line for line in _plan(getattr(catalog, name)(spark, sf001)).splitlines() if "PushedFilters" in line and "category" in line]
+        assert scans, name
     for name in ["activity_daily", "user_daily_summary", "transfer_rings", "top_cash_movers", "multi_hop_money_flow"]:
         p = _plan(getattr(catalog, name)(spark, sf001))
         for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]:

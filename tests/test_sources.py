@@ -6,8 +6,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from riskfeatures.operators import flows, labels
-from riskfeatures.sources import read_table, read_watchlist_files
+from riskfeatures.operators import flows
+from riskfeatures.plans import saved
+from riskfeatures.sources import load_exports, read_table
 from riskfeatures.sources.tables import Tables
 
 
@@ -18,18 +19,26 @@ def test_schema_mismatch_stops_the_read(spark):
         read_table(spark, folder, "payments")
 
 
-def test_exported_lists_are_read_by_position(spark):
+def test_exported_lists_are_imported_and_broken_ones_reported(spark):
     folder = tempfile.mkdtemp(prefix="riskfeatures-lists-")
-    # Made-up list exports: one CSV with its own header name and a multi-line quoted cell, one text file.
-    with open(os.path.join(folder, "chargebacks.csv"), "w") as f:
-        f.write('Login IDs\nCR1\n"CR2\nCR3"\n')
-    with open(os.path.join(folder, "bonus_abuse.txt"), "w") as f:
-        f.write("CR4, a@x.example\n")
-    csv = read_watchlist_files(spark, [os.path.join(folder, "chargebacks.csv")], "csv")
-    txt = read_watchlist_files(spark, [os.path.join(folder, "bonus_abuse.txt")], "text")
-    lists = csv.unionByName(txt)
-    assert {r.list_name for r in lists.collect()} == {"chargebacks", "bonus_abuse"}
-    assert {r.loginid for r in labels.watchlist_tokens(lists).collect()} == {"CR1", "CR2", "CR3", "CR4", "a@x.example"}
+    # Made-up exports: their own header names, quoted cells over two lines, commas without quotes, a list without rows.
+    texts = {"charge/backs": 'Login IDs\nCR1\n"CR2, ""CR3""\nCR2"\nCR1\n', "bonus abuse": "who?\nCR4, a@x.example\n", "empty": "header\n"}
+    exports = {}
+    for number, (name, text) in enumerate(texts.items()):
+        exports[name] = os.path.join(folder, f"{number}.csv")
+        with open(exports[name], "w") as f:
+            f.write(text)
+    spark.createDataFrame([("CR1 x",)], "Logins string").write.parquet(f"{folder}/stored.parquet")
+    exports |= {"stored": f"{folder}/stored.parquet", "missing": f"{folder}/none.csv", "broken": f"{folder}/broken.parquet"}
+    with open(exports["broken"], "w") as f:
+        f.write("not a table")
+    expected = {("charge/backs", "CR1", 2), ("charge/backs", "CR2", 1), ("charge/backs", '"CR3"', 1), ("bonus abuse", "CR4", 1),
+                ("bonus abuse", "a@x.example", 1), ("stored", "CR1", 1), ("stored", "x", 1)}
+    for _ in range(2):  # a rerun replaces the tables
+        tokens, report = saved.watchlist_import(spark, exports, f"{folder}/tables")
+        assert {tuple(r) for r in tokens.collect()} == expected and tokens.count() == len(expected)
+        assert {r.list_name: r.error is None for r in report.collect()} == {name: name not in ("missing", "broken") for name in exports}
+    assert load_exports(spark, {})[0].count() == 0
 
 
 def test_edge_totals_match_the_flow_sides(spark, sf001):
