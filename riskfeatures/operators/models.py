@@ -83,30 +83,31 @@ def feature_names(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("f_")]
 
 
-def fit_or_load(spark: SparkSession, train: DataFrame, features: list[str], model_path: str) -> PipelineModel:
-    """Load the saved pipeline at ``model_path``, or fit it on ``train`` and save it."""
+def fit_or_load(spark: SparkSession, features: DataFrame, labels: DataFrame, model_path: str) -> PipelineModel:
+    """Load the saved pipeline at ``model_path``, or fit it on the labelled, non-held-out users and save it.
+
+    The training rows are read many times (class sizes, scaling, every step of the regression), so they are
+    kept while the model is fitted.
+    """
     if table_is_complete(spark, f"{model_path}/metadata"):
         return PipelineModel.load(model_path)
+    rows = features.join(labels.where("binary_user_id IS NOT NULL"), "binary_user_id").where(~held_out(F.col("binary_user_id"))).persist()
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="_raw", handleInvalid="keep"),
+        VectorAssembler(inputCols=feature_names(features), outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_x", labelCol="label", maxIter=100, regParam=0.01, elasticNetParam=0.0,
                            standardization=False, weightCol="_w"),
     ])
-    model = pipeline.fit(train)
-    model.write().overwrite().save(model_path)
+    pipeline.fit(balanced(rows)).write().overwrite().save(model_path)
+    rows.unpersist()
     return PipelineModel.load(model_path)
 
 
-def balanced_training_rows(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled, non-held-out users with their features and class-balancing weights.
+def balanced(rows: DataFrame) -> DataFrame:
+    """Labelled rows with weights that give each class half of the total; flagged users are rare.
 
-    Flagged users are rare, so each class gets total weight one half; the two class sizes
-    are the only values brought to the driver.
+    The two class sizes are the only values brought to the driver.
     """
-    rows = features.join(labels.where(F.col("binary_user_id").isNotNull()), "binary_user_id", "inner").where(
-        ~held_out(F.col("binary_user_id"))
-    )
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     total = float(sum(sizes.values()))
     weight = F.lit(1.0)

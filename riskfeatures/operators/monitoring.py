@@ -163,12 +163,17 @@ def outsized_deposits(payments: DataFrame, factor: float = 3.0, lookback: int =
     )
 
 
+def _processor_deposits(payments: DataFrame, window: str) -> DataFrame:
+    """Client deposits with the time bucket they fall in."""
+    wanted = (F.col("category") == CLIENT_DEPOSIT) & F.col("binary_user_id").isNotNull() & F.col("payment_processor").isNotNull()
+    return unique_payments(payments, wanted).select(
+        "payment_processor", F.window("transaction_time", window).start.alias("bucket_start"), "binary_user_id", "amount_usd"
+    )
+
+
 def group_deposits(payments: DataFrame, window: str = "10 minutes", min_users: int = 5) -> DataFrame:
     """Processor time buckets in which at least ``min_users`` distinct users deposit."""
-    rows = unique_payments(
-        payments, (F.col("category") == CLIENT_DEPOSIT) & F.col("binary_user_id").isNotNull() & F.col("payment_processor").isNotNull()
-    )
-    g = rows.groupBy("payment_processor", F.window("transaction_time", window).start.alias("bucket_start")).agg(
+    g = _processor_deposits(payments, window).groupBy("payment_processor", "bucket_start").agg(
         F.count_distinct("binary_user_id").alias("users"),
         F.count(F.lit(1)).alias("deposits"),
         money(F.sum("amount_usd")).alias("deposit_usd"),
@@ -176,6 +181,14 @@ def group_deposits(payments: DataFrame, window: str = "10 minutes", min_users: i
     return g.where(F.col("users") >= min_users)
 
 
+def group_depositors(payments: DataFrame, window: str = "10 minutes", min_users: int = 5) -> DataFrame:
+    """Each user who deposits in such a bucket, with the bucket's UTC date."""
+    groups = group_deposits(payments, window, min_users).select("payment_processor", "bucket_start")
+    return _processor_deposits(payments, window).join(groups, ["payment_processor", "bucket_start"], "left_semi").select(
+        utc_date(F.col("bucket_start")).alias("date"), "binary_user_id"
+    ).distinct()
+
+
 def top_cash_movers(payments: DataFrame, k: int = 10) -> DataFrame:
     """Per day, the ``k`` largest depositors and withdrawers with their share of the day's side total."""
     rows = unique_payments(
@@ -203,15 +216,24 @@ def top_cash_movers(payments: DataFrame, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- winners and losers
 
 
-def top_winners_losers(summary: DataFrame, k: int = 10) -> DataFrame:
-    """Per day, the ``k`` users with the highest and the lowest combined client PnL."""
-    cand = summary.where(
-        F.col("binary_user_id").isNotNull() & (F.col("bo_pnl_usd").isNotNull() | F.col("mt5_pnl_usd").isNotNull())
-    ).select("date", "binary_user_id", "pnl_usd")
-    win = top_k_per_group(cand.withColumn("side", F.lit("winner")), ["date", "side"], [F.desc("pnl_usd"), F.asc("binary_user_id")], k, "binary_user_id")
-    lose = top_k_per_group(cand.withColumn("side", F.lit("loser")), ["date", "side"], [F.asc("pnl_usd"), F.asc("binary_user_id")], k, "binary_user_id")
-    cols = ["date", "side", F.col("rank").cast("int").alias("rank"), "binary_user_id", money(F.col("pnl_usd")).alias("pnl_usd")]
-    return win.select(*cols).unionByName(lose.select(*cols))
+def top_winners_losers(bo_days: DataFrame, mt5_days: DataFrame, k: int = 10) -> DataFrame:
+    """Per day, the ``k`` users with the highest and the lowest combined client PnL.
+
+    The inputs are options and second-platform totals per user-day.
+    """
+    results = bo_days.select("date", "binary_user_id", F.col("bo_pnl_usd").alias("pnl")).unionByName(
+        mt5_days.select("date", "binary_user_id", F.col("mt5_pnl_usd").alias("pnl"))
+    )
+    users = results.where("binary_user_id IS NOT NULL AND pnl IS NOT NULL").groupBy("date", "binary_user_id").agg(money(F.sum("pnl")).alias("pnl_usd"))
+    sides = F.explode(F.array(
+        F.struct(F.lit("winner").alias("side"), F.col("pnl_usd").alias("height")),
+        F.struct(F.lit("loser").alias("side"), (-F.col("pnl_usd")).alias("height")),
+    ))
+    ranked = top_k_per_group(
+        users.select("*", sides.alias("s")).select("date", "binary_user_id", "pnl_usd", "s.*"),
+        ["date", "side"], [F.desc("height"), F.asc("binary_user_id")], k, "binary_user_id",
+    )
+    return ranked.select("date", "side", F.col("rank").cast("int").alias("rank"), "binary_user_id", "pnl_usd")
 
 
 def winner_recurrence(top: DataFrame) -> DataFrame:

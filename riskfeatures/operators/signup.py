@@ -130,6 +130,16 @@ def signup_features(
     return joined.select(*cols)
 
 
+def signup_features_demo(profiles: DataFrame, accounts: DataFrame, mt5_accounts: DataFrame, login_trades: DataFrame) -> DataFrame:
+    """Signup features with ``has_vr_trade``: whether the user ever traded on a demo login."""
+    demo = accounts.where(F.col("loginid").startswith("VRTC") & F.col("binary_user_id").isNotNull()).select("loginid", "binary_user_id")
+    traded = demo.join(login_trades.select("loginid"), "loginid", "left_semi").select("binary_user_id").distinct()
+    features = signup_features(profiles, accounts, mt5_accounts).join(traded.withColumn("_vr", F.lit(1)), "binary_user_id", "left")
+    at = SIGNUP_COLUMNS.index("has_trade") + 1
+    flag = F.coalesce("_vr", F.lit(0)).cast("long").alias("has_vr_trade")
+    return features.select(*SIGNUP_COLUMNS[:at], flag, *SIGNUP_COLUMNS[at:])
+
+
 def _completed_years(birth: F.Column, day: F.Column) -> F.Column:
     """Whole years from ``birth`` to ``day``; a 29 February birthday completes on 1 March."""
     not_yet = (F.month(day) < F.month(birth)) | (

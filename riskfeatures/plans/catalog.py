@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeatures.operators import activity, audit, flows, labels, models, monitoring, signup, trading
+from riskfeatures.operators import activity, alerts, audit, candidates, flows, labels, models, monitoring, score_report, signup, trading
 from riskfeatures.operators import payments as pay
 from riskfeatures.plans import features, saved, summary_refresh
 from riskfeatures.plans.staged import job_key
@@ -85,6 +85,12 @@ def signup_age_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return signup.signup_age_features(t.profiles, t.accounts, t.mt5_accounts)
 
 
+def signup_features_demo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signup features with a flag for users who ever traded on a demo account."""
+    t = Tables(spark, data_dir)
+    return signup.signup_features_demo(t.profiles, t.accounts, t.mt5_accounts, t.login_trades)
+
+
 def account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: logins by currency kind and the birthday-signup flag."""
     return signup.account_rollup(Tables(spark, data_dir).accounts).drop("date_of_birth")
@@ -319,12 +325,44 @@ def top_cash_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_winners_losers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the ten users with the highest and lowest combined client PnL."""
-    return monitoring.top_winners_losers(features.summary(Tables(spark, data_dir)))
+    return features.top_results(Tables(spark, data_dir))
 
 
 def winner_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user is among the daily top winners or losers."""
-    return monitoring.winner_recurrence(monitoring.top_winners_losers(features.summary(Tables(spark, data_dir))))
+    return monitoring.winner_recurrence(features.top_results(Tables(spark, data_dir)))
+
+
+def winner_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily top results split by options symbol and second platform."""
+    return features.top_result_parts(Tables(spark, data_dir))
+
+
+def market_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traders, volumes, client results and win rate per day and market."""
+    t = Tables(spark, data_dir)
+    return alerts.market_daily_metrics(t.trades, t.bo_pnl)
+
+
+def watched_group_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual days of separately watched groups of instruments."""
+    return alerts.watched_group_anomalies(Tables(spark, data_dir).bo_pnl)
+
+
+def compliance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-days with an outsized or group deposit, a top win or money from a flagged user, saved as one table."""
+    t = Tables(spark, data_dir)
+    rows = alerts.compliance_alerts(t.payments, t.transfers, features.flagged(t), features.top_results(t))
+    return saved.save(spark, rows, "compliance_alerts", data_dir, "alerts")
+
+
+def watchlist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unflagged users with many cards, sudden big trades or a flagged user's email; also saved as a list for review."""
+    t = Tables(spark, data_dir)
+    rows = candidates.watchlist_candidates(features.flagged(t), t.accounts, t.cashier, t.bo_pnl)
+    found = saved.save(spark, rows, "watchlist_candidates", data_dir, "candidates")
+    saved.save(spark, candidates.review_list(found), "watchlist_candidates", data_dir, "review_list")
+    return found
 
 
 def instrument_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,8 +460,7 @@ def stream_watchlist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str, job: str, train_feats: DataFrame, score_feats: DataFrame, labels_df: DataFrame) -> DataFrame:
     key = job_key(data_dir, seed=models.SEED)
-    train = models.balanced_training_rows(train_feats, labels_df)
-    model = models.fit_or_load(spark, train, models.feature_names(train_feats), stage_path(spark, job, key, "model"))
+    model = models.fit_or_load(spark, train_feats, labels_df, stage_path(spark, job, key, "model"))
     out = stage_path(spark, job, key, "scores")
     write_table(models.score(model, score_feats), out)
     return spark.read.parquet(out)
@@ -478,6 +515,15 @@ def sequence_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir, "sequence_score_model", feats, feats, features.label_rows(t, filter_positives=True))
 
 
+def score_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of four fraud scores on the same held-out users, saved as a report."""
+    jobs = (profile_score_model, activity_score_model, fraud_score_model, sequence_score_model)
+    scores = {job.__name__: job(spark, data_dir) for job in jobs}
+    labelled = features.label_rows(Tables(spark, data_dir), filter_positives=True)
+    report = score_report.score_report(scores, labelled.where(models.held_out(F.col("binary_user_id"))))
+    return saved.save(spark, report, "score_model_report", data_dir, "report")
+
+
 def cash_cycling(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-days that withdrew most of a week's deposits with little trading."""
     t = Tables(spark, data_dir)

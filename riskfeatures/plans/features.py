@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from collections.abc import Callable
 
-from riskfeatures.operators import activity, labels, signup, trading
+from riskfeatures.operators import activity, alerts, labels, monitoring, signup, trading
 from riskfeatures.operators import payments as pay
 from riskfeatures.sources.tables import Tables, table_path, table_version
 
@@ -118,3 +118,21 @@ def summary(t: Tables, carry_forward: bool = False, end: str = SUMMARY_END) -> D
     return activity.user_daily_summary(
         t.bo_pnl, t.payments, t.mt5_deals, t.mt5_accounts, t.fx_rates, end=end, carry_forward=carry_forward
     )
+
+
+def top_results(t: Tables, end: str = SUMMARY_END) -> DataFrame:
+    """Daily top winners and losers over the days of the daily summary."""
+    return monitoring.top_winners_losers(*_result_days(t, end))
+
+
+def _result_days(t: Tables, end: str) -> tuple[DataFrame, DataFrame]:
+    days = ["binary_user_id", "date"]
+    return (
+        trading.bo_trade_totals(t.bo_pnl, days, activity.START, end),
+        trading.mt5_trade_totals(t.mt5_deals, t.mt5_accounts, t.fx_rates, days, activity.START, end),
+    )
+
+
+def top_result_parts(t: Tables, end: str = SUMMARY_END) -> DataFrame:
+    """What each daily top result is made of."""
+    return alerts.winner_breakdown(top_results(t, end), t.bo_pnl, _result_days(t, end)[1])

@@ -110,6 +110,13 @@ def feature_tables_build(spark: SparkSession, data_dir: str, as_of: str = featur
     return run_stages(spark, "feature_tables_build", job_key(data_dir, as_of=as_of, inputs=_versions(spark, data_dir, FEATURE_INPUTS)), stages, resume)
 
 
+def save(spark: SparkSession, rows: DataFrame, job: str, data_dir: str, table: str) -> DataFrame:
+    """Replace a job's table with ``rows`` and return it as saved."""
+    path = stage_path(spark, job, job_key(data_dir), table)
+    write_table(rows, path)
+    return spark.read.parquet(path)
+
+
 def payments_validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the clean payments table and the quarantine; returns both as saved."""
     clean, quarantine = pay.validate_payments(Tables(spark, data_dir).payments)

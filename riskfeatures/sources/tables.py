@@ -118,6 +118,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("amount_usd", MONEY),
         ("transaction_time", T.TimestampType()),
     ),
+    "login_trades": _schema(
+        ("loginid", T.StringType()),
+        ("trade_date", T.DateType()),
+        ("asset", T.StringType()),
+        ("number_of_trades", T.LongType()),
+        ("turnover_usd", MONEY),
+    ),
     "account_status": _schema(("binary_user_id", T.LongType()), ("status_code", T.StringType())),
     "watchlists": _schema(("list_name", T.StringType()), ("loginid", T.StringType())),
     "processor_risk": _schema(
