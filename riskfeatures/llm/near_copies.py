@@ -1,9 +1,13 @@
 """Similarity join of documents on the Jaccard similarity of their five-word shingles.
 
-Candidates come from a MinHash LSH forest.  Every tree is a prefix trie over its own
-sequence of minhashes; two texts meet in a tree when they share a prefix.  Prefixes start at
-full depth and are shortened until a pair exactly at the threshold meets in at least one tree
-with the wanted probability.  What meets is then compared exactly.
+Candidates come from a MinHash LSH forest.  Each tree is a trie over its own sequence of minhashes.  The
+tries are never built: in sorted order the texts below any node stand next to each other, and neighbours
+share the longest prefixes.  One sort over all trees therefore gives every text its nearest neighbours, with the
+length of the prefix they share.  Prefixes are then shortened from full depth until the wanted share of
+links is found, judged both by chance at the threshold and by what the trees found in these texts.
+
+Neighbours whose later minhashes disagree have met by chance and are not linked, so unrelated texts are
+not chained together.  What is connected is compared exactly.
 
 Work stays in proportion to the input where texts are copies: documents with the same set of
 shingles are one class with a weight, and links inside a large group are counted block by
@@ -14,9 +18,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +31,11 @@ from riskfeatures.llm.shingles import mix, shingle_sets, word_hashes
 from riskfeatures.operators.components import connected_components
 from riskfeatures.session import shared_dir
 
-THRESHOLD, TREES, DEPTH, RECALL = 0.8, 24, 16, 0.995
+THRESHOLD, TREES, DEPTH, RECALL = 0.8, 16, 12, 0.995
+SHORTEST = 3  # prefixes are not shortened further
 BATCH_WORDS = 1 << 19  # words hashed at a time
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 21  # mean size of the blocks that large groups are compared in
+SALTS = 32  # tasks that the texts of one group are spread over to learn its number of blocks
 
 
 def matched_depth(threshold: float = THRESHOLD, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
@@ -51,10 +59,9 @@ class _Forest:
         self.factors = ((seeds >> np.uint64(32)).astype(np.uint32) | np.uint32(1))[:, None]
         self.masks = seeds.astype(np.uint32)[:, None]
         self.scratch = np.empty((trees * depth, self.WIDTH), np.uint32)
-        self.levels = mix(np.arange(depth, dtype=np.uint64) + np.uint64(99)) | np.uint64(1)
 
-    def prefix_keys(self, shingles: np.ndarray) -> np.ndarray:
-        """One hash per tree over the text's minhashes there; equal keys mean an equal prefix in the same tree."""
+    def signatures(self, shingles: np.ndarray) -> list[bytes]:
+        """One string per tree with a byte for each of its minhashes."""
         narrow = (shingles >> np.uint64(32)).astype(np.uint32)
         low = np.full(len(self.masks), 0xFFFFFFFF, np.uint32)
         for at in range(0, len(narrow), self.WIDTH):
@@ -63,9 +70,8 @@ class _Forest:
             np.bitwise_xor(part, self.masks, out=hashed)
             np.multiply(hashed, self.factors, out=hashed)
             np.minimum(low, hashed.min(axis=1), out=low)
-        trees, depth = self.shape
-        prefix = (low.reshape(trees, depth) * self.levels).sum(axis=1, dtype=np.uint64)
-        return mix(prefix ^ mix(np.arange(1, trees + 1, dtype=np.uint64))).view(np.int64)
+        short = (mix(low.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8).reshape(self.shape)
+        return [tree.tobytes() for tree in short]
 
 
 def _bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,7 +82,7 @@ def _bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sketches(docs: DataFrame, trees: int, depth: int) -> DataFrame:
-    """Per document: a digest of its shingle set and its prefix keys (none for texts without words)."""
+    """Per document: a digest of its shingle set, its size and a signature per tree (none for texts without words)."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forest = _Forest(trees, depth)
@@ -85,16 +91,58 @@ def _sketches(docs: DataFrame, trees: int, depth: int) -> DataFrame:
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].array,
                 "set_id": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "keys": [forest.prefix_keys(s) if len(s) else [] for s in sets],
+                "size": [len(s) for s in sets],
+                "signatures": [forest.signatures(s) if len(s) else [] for s in sets],
             })
 
     named = docs.where("doc_id IS NOT NULL").select("doc_id", word_hashes(F.col("text")).alias("words"))
-    return named.mapInPandas(sketch, "doc_id long, set_id binary, keys array<long>")
+    return named.mapInPandas(sketch, "doc_id long, set_id binary, size long, signatures array<binary>")
+
+
+def _neighbours(sets: DataFrame, depth: int) -> DataFrame:
+    """Texts next to each other in a sorted tree: ``u, v, tree, shared``, the last being their common prefix.
+
+    Only neighbours that also agree on at least half of the minhashes after the first difference are returned.
+    The order includes the id, so even a group of copies that fills a tree is cut into even ranges.
+    """
+    spark = sets.sparkSession
+    rows = sets.select("rep", F.posexplode("signatures").alias("tree", "signature"))
+    order = ("tree", "signature", "rep")
+    ranges = rows.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            rep, tree = batch.column("rep").to_numpy(), batch.column("tree").to_numpy()
+            text = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, depth)
+            if last is not None:
+                rep, tree, text = (np.concatenate(pair) for pair in zip(last, (rep, tree, text), strict=True))
+            last = rep[-1:], tree[-1:], text[-1:]
+            same = text[1:] == text[:-1]
+            shared = np.logical_and.accumulate(same, axis=1).sum(axis=1)
+            alike = 2 * (same.sum(axis=1) - shared) >= depth - shared - 1
+            found = np.flatnonzero(alike & (shared >= SHORTEST) & (tree[1:] == tree[:-1]))
+            yield pa.RecordBatch.from_pydict({"u": rep[found], "v": rep[found + 1], "tree": tree[found], "shared": shared[found].astype(np.int32)})
+
+    return ranges.mapInArrow(compare, "u long, v long, tree int, shared int")
+
+
+def _recall_by_depth(neighbours: DataFrame) -> dict[int, float]:
+    """Estimated share of the texts with a similar one that some tree finds, per length of the prefix asked for.
+
+    Texts found by a single tree and by just two tell how many no tree has found (Chao's estimate).
+    """
+    ends = neighbours.select(F.explode(F.array("u", "v")).alias("node"), "tree", "shared").groupBy("node", "tree").agg(F.max("shared").alias("shared"))
+    depths = ends.select("node", F.explode(F.sequence(F.lit(SHORTEST), "shared")).alias("depth")).groupBy("node", "depth").agg(F.count(F.lit(1)).alias("trees"))
+    seen = depths.groupBy("depth").agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("trees") == 1).alias("once"), F.count_if(F.col("trees") == 2).alias("twice"))
+    return {r["depth"]: r["all"] / (r["all"] + r["once"] * (r["once"] - 1) / (2 * (r["twice"] + 1))) for r in seen.collect()}
 
 
 def _compare(threshold: float):
     """Exact links between the blocks of one comparison, as a count and one representative link per text."""
 
+    part, whole = Fraction(str(threshold)).as_integer_ratio()
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("rep")
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
@@ -116,7 +164,8 @@ def _compare(threshold: float):
             present = np.zeros((len(sets), 2048), np.float32)
             present[row[a:b], column[a:b] - at] = 1
             common += present[left] @ present[right].T
-        linked = common * (1 + threshold) >= threshold * (sizes[left][:, None] + sizes[right][None, :]) - 1e-3
+        # In whole numbers, so that a pair exactly at the threshold counts whatever its size.
+        linked = common.astype(np.int64) * (part + whole) >= part * (sizes[left][:, None] + sizes[right][None, :])
         if left is right:
             np.fill_diagonal(linked, False)
 
@@ -146,30 +195,33 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREE
     count as one document with several texts.
     """
     shared_dir(docs.sparkSession)
-    sketches = _sketches(docs, trees, matched_depth(threshold, trees, recall=recall)).checkpoint()
+    sketches = _sketches(docs, trees, DEPTH).checkpoint()
     sets = sketches.groupBy("set_id").agg(
-        F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("members"), F.first("keys").alias("keys")
+        F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("members"), F.first("size").alias("size"), F.first("signatures").alias("signatures")
+    )
+    neighbours = _neighbours(sets, DEPTH).checkpoint()
+    estimate, depth = _recall_by_depth(neighbours), matched_depth(threshold, trees, recall=recall)
+    while depth > SHORTEST and estimate.get(depth, 1.0) < recall:
+        depth -= 1
+    groups = connected_components(neighbours.where(F.col("shared") >= depth).select("u", "v")).select(
+        F.col("node").alias("rep"), F.col("component").alias("pool"), F.pmod(F.xxhash64("node"), F.lit(SALTS)).alias("salt")
+    )
+    candidates = groups.join(sets.select("rep", "members", "size"), "rep").checkpoint()
+    pools = candidates.groupBy("pool").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    ).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    placed = candidates.join(pools, ["pool", "salt"]).select(
+        "rep", "pool", "members", "blocks", F.pmod(F.xxhash64("rep", F.lit(1)), "blocks").cast("int").alias("block")
     )
-    keyed = sets.select("rep", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("rep").alias("v"), F.max("rep").alias("last")).where("v < last").drop("last")
-    meetings = keyed.join(shared, "key").select(F.col("rep").alias("u"), "v")
-    candidates = connected_components(meetings).select(F.col("node").alias("rep"), F.col("component").alias("pool"))
-    candidates = candidates.join(sets.select("rep", "members"), "rep")
 
     def to_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _bounded(batches):
-            sets = shingle_sets(batch["words"])
-            yield batch.drop(columns="words").assign(size=[len(s) for s in sets], shingles=[s.tobytes() for s in sets])
+            yield batch.drop(columns="words").assign(shingles=[s.tobytes() for s in shingle_sets(batch["words"])])
 
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(candidates, "rep").select(
-        "rep", "pool", "members", word_hashes(F.col("text")).alias("words")
-    ).mapInPandas(to_shingles, "rep long, pool long, members long, size long, shingles binary").checkpoint()
-    pools = texts.groupBy("pool").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    blocks = texts.join(pools, "pool").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = blocks.select("*", other).select(
+    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(placed, "rep").select(
+        "rep", "pool", "members", "blocks", "block", word_hashes(F.col("text")).alias("words")
+    ).mapInPandas(to_shingles, "rep long, pool long, members long, blocks int, block int, shingles binary")
+    pairs = texts.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         "pool", F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block"),
         "block", "rep", "members", "shingles",
     )

@@ -169,3 +169,19 @@ def test_archives_read_back(spark, monkeypatch):
     sha = lambda t: hashlib.sha1(t.encode()).hexdigest()[:4]
     assert found == {(1, 4000, sha(big), "revisit", 3), (2, 4000, sha(big), "revisit", 3), (3, 4000, sha(big), "response", None), (4, 5, sha("small"), "response", None),
                      (5, 5, sha("small"), "response", None), (6, 0, sha(""), "response", None), (None, 4000, sha(big), "response", None)}
+
+
+def test_recall_over_unlike_documents(spark):
+    """Pairs around the threshold, each unlike all others, against brute force; ties at the threshold count."""
+    rng = random.Random(8)
+    texts = []
+    for i in range(300):
+        words = [f"{i}x{k}" for k in range(104)]  # 100 shingles
+        texts.append(words)
+        same = 104 - rng.randint(0, 16)
+        texts.append([w if k < same else "new" + w for k, w in enumerate(words)])
+    sets = [{tuple(t[k : k + 5]) for k in range(100)} for t in texts]
+    linked = {i for i in range(0, 600, 2) if len(sets[i] & sets[i + 1]) * 10 >= 8 * len(sets[i] | sets[i + 1])}
+    rows = near_copies.near_copies(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    found = {r.doc_id for r in rows if r.links and r.doc_id % 2 == 0}
+    assert found <= linked and len(found) >= 0.98 * len(linked) > 50
