@@ -33,7 +33,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_EDGE = re.compile(r"^\W+|\W+$")
+_WORD = re.compile(r"\w")
 _BLANK_END = re.compile(r"\s|$")
 
 
@@ -83,18 +83,19 @@ def _tokens(text: str) -> list[tuple[int, int]]:
         while start > at and not text[start - 1].isspace():
             start -= 1
         end = _BLANK_END.search(text, clue.start()).start()
-        token = text[start:end]
-        bare = _EDGE.sub("", token)
-        start += token.find(bare)
-        out.append((start, start + len(bare)))
         at = end
+        first = _WORD.search(text, start, end)
+        if first:
+            while not (text[end - 1].isalnum() or text[end - 1] == "_"):
+                end -= 1
+            out.append((first.start(), end))
     return out
 
 
 def _shape(token: str) -> str:
-    """The token with runs of letters and digits replaced by their kind and rough length."""
-    short = re.sub(r"[0-9]+", lambda m: f"9{min(len(m.group()), 20)}", re.sub(r"[^\W\d_]+", "a", token[:64]))
-    return short[:32]
+    """The token with runs of letters and digits replaced by their kind and rough length, or a digest of that if it is long."""
+    short = re.sub(r"[0-9]+", lambda m: f"9{min(len(m.group()), 20)}", re.sub(r"[^\W\d_]+", "a", token))
+    return short if len(short) <= 32 else hashlib.md5(short.encode()).hexdigest()
 
 
 @dataclass
@@ -225,8 +226,8 @@ def fit_field(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Field:
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(ids), "doc_id", "left_semi").select("text")
     counts = sample.mapInPandas(observe, "link string, shape string, a long, b long").groupBy("link", "shape", "a", "b").count()
-    common = counts.orderBy(F.desc("count"), "link", "shape", "a", "b").limit(sample_rows).toPandas()
-    return Field.fit(common[common["link"] == "shape"].rename(columns={"a": "label"}), common[common["link"] != "shape"])
+    found = counts.toPandas().sort_values(["link", "shape", "a", "b"])  # at most a row per token of the sample
+    return Field.fit(found[found["link"] == "shape"].rename(columns={"a": "label"}), found[found["link"] != "shape"])
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:

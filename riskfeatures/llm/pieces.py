@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from riskfeatures.llm.frames import row_slices
 
 INDEX_CHARS = 1 << 19  # characters in one suffix array, which takes a few hundred bytes for each
+WINDOW = 2048  # characters of a longer word that are relaxed at a time
 BLANK = "▁"  # stands for a space inside pieces
 
 
@@ -95,6 +96,13 @@ class PieceTable:
         out[:3] = [b"" if p in ("<s>", "</s>") else b for p, b in zip(self.pieces[:3], out[:3], strict=True)]
         return out
 
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """Characters that each piece stands for; the first byte of a character counts for all of them."""
+        out = np.array([len(p) for p in self.pieces])
+        out[self.byte_ids] = [value & 0xC0 != 0x80 for value in range(256)]
+        return out
+
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of pieces is the encoding of its own text.
 
@@ -245,6 +253,39 @@ def encode_words(table: PieceTable, words: list[str]) -> tuple[np.ndarray, np.nd
     return ids, np.bincount(word_of[places], minlength=len(words))
 
 
+def _starts(table: PieceTable, ids: np.ndarray) -> np.ndarray:
+    """Character at which each piece begins, or -1 within a character that is spelled in bytes."""
+    size = table.sizes[ids]
+    return np.where(size > 0, np.cumsum(size) - size, -1)
+
+
+def encode_long_word(table: PieceTable, word: str, window: int = WINDOW) -> np.ndarray:
+    """Piece ids of a word of any length, from overlapping windows that are relaxed in step.
+
+    Two encodings of the overlap are joined where both begin a piece at the same character and the pieces on
+    either side are compatible: then all neighbours are, so the whole is the word's encoding.
+    Windows that never agree are tried again four times as wide.
+    """
+    overlap = window // 4
+    if len(word) <= window + overlap:
+        return encode_words(table, [word])[0]
+    parts = [word[at : at + window + overlap] for at in range(0, len(word), window)]
+    encoded = []
+    for rows in row_slices([len(part) for part in parts], INDEX_CHARS):
+        ids, counts = encode_words(table, parts[rows])
+        encoded += np.split(ids, np.cumsum(counts)[:-1])
+    joined, left, begin = [], encoded[0], 0
+    for right in encoded[1:]:
+        starts, others = _starts(table, left) - window, _starts(table, right)
+        _, last, first = np.intersect1d(np.where(starts > 0, starts, -2), np.where(others > 0, others, -3), return_indices=True)
+        fits = np.flatnonzero(table.compatible(left[last - 1], right[first]))
+        if not len(fits):
+            return encode_long_word(table, word, 4 * window)
+        joined.append(left[begin : last[fits[0]]])
+        left, begin = right, first[fits[0]]
+    return np.concatenate([*joined, left[begin:]])
+
+
 class BatchEncoder:
     """Encodes lists of texts, indexing only words that it has not met before."""
 
@@ -269,12 +310,23 @@ class BatchEncoder:
         if len(self.known) > met:
             new = list(islice(self.known, met, None))
             for rows in row_slices([len(w) for w in new], INDEX_CHARS):
-                ids, counts = encode_words(self.table, new[rows])
+                ids, counts = self._encode(new[rows])
                 self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(counts) - counts))
                 self.counts = np.concatenate((self.counts, counts))
                 self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
         return [self._join(words) for words in found]
 
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new words in one array and their number per word; only long words are cut into windows."""
+        long = [at for at, word in enumerate(words) if len(word) > 2 * WINDOW]
+        if not long:
+            return encode_words(self.table, words)
+        ids, counts = encode_words(self.table, [w if len(w) <= 2 * WINDOW else BLANK for w in words])
+        each = np.split(ids, np.cumsum(counts)[:-1])
+        for at in long:
+            each[at] = encode_long_word(self.table, words[at])
+        return np.concatenate(each), np.array([len(e) for e in each])
+
     def _join(self, words: np.ndarray) -> np.ndarray:
         """The ids of these words in a row: steps of one through each word's ids, a jump between words."""
         if not len(words):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import pandas as pd
 import tiktoken
@@ -20,9 +21,31 @@ from riskfeatures.session import shared_dir
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Splits text before byte pairs are merged; belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The splitting pattern goes back over every white-space character of a run, so long runs are taken out first.
+_LONG_BLANKS = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{500,}")
 BLOCK = 1024  # neighbouring lengths summed together
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Number of tokens of a whole text.
+
+    White space before a word is one piece without its last character, which belongs to what follows; at the
+    end of the text it is one piece altogether.
+    """
+    total = done = 0
+    for run in _LONG_BLANKS.finditer(text):
+        start, end = run.span()
+        end -= end < len(text)
+        total += len(encoding.encode_ordinary(text[done:start])) + blank_tokens(encoding, text[start:end])
+        done = end
+    return total + len(encoding.encode_ordinary(text[done:]))
+
+
+def blank_tokens(encoding: tiktoken.Encoding, blanks: str) -> int:
+    """Tokens of one piece of white space."""
+    return len(encoding._encode_single_piece(blanks))
+
+
 def token_counter(spark: SparkSession, vocabulary: str | None = None):
     """Column function giving a text's number of tokens; null texts have none.
 
@@ -38,8 +61,7 @@ def token_counter(spark: SparkSession, vocabulary: str | None = None):
         if not built:
             pairs = (line.split() for line in ranks.value.splitlines())
             built[0] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(k): int(v) for k, v in pairs}, special_tokens={})
-        encode = built[0].encode_ordinary
-        return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+        return pd.Series([count_tokens(built[0], t) if t else 0 for t in texts], dtype="int64")
 
     return count
 
@@ -88,6 +110,25 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     )
 
 
+def at_limit(limits: DataFrame, context_limit: int) -> DataFrame:
+    """The row of :func:`context_limits` for any limit, also one that no document has as its length.
+
+    One row, or none for an empty corpus.
+    """
+    limit = F.lit(context_limit)
+    below = limits.where(F.col("context_limit") <= limit).orderBy(F.desc("context_limit")).limit(1)
+    exact = F.when(F.col("context_limit") == limit, F.col("documents")).otherwise(0)
+    found = below.withColumn("truncated_tokens", F.col("fitting_tokens") + limit * F.col("longer_documents")).withColumn("documents", exact)
+    # Below the shortest document nothing fits, and every document is cut.
+    shortest = limits.orderBy("context_limit").limit(1).where(F.col("context_limit") > limit).select(
+        "context_limit", F.lit(0).alias("documents"), F.lit(0).alias("fitting_documents"), F.lit(0).alias("fitting_tokens"),
+        (F.col("fitting_documents") + F.col("longer_documents")).alias("longer_documents"),
+        (F.col("fitting_tokens") + F.col("longer_tokens")).alias("longer_tokens"),
+        (limit * (F.col("fitting_documents") + F.col("longer_documents"))).alias("truncated_tokens"), F.lit(0.0).alias("quantile"),
+    )
+    return found.unionByName(shortest).withColumn("context_limit", limit.cast("long"))
+
+
 def length_quantile(limits: DataFrame, share: float) -> DataFrame:
     """The smallest context limit that at least ``share`` of the documents fit."""
     return limits.where(F.col("quantile") >= share).agg(F.min("context_limit").alias("context_limit"))

@@ -1,8 +1,8 @@
 """WARC archives written and read as streams of payload chunks.
 
-No step allocates a whole record: a payload is encoded, digested and compressed a chunk at a
-time, and read back as rows of a chunked record table.  Each of its rows carries the SHA-1 of
-the payload so far, so the last one proves the record complete.
+No Python step allocates a whole record: payloads arrive, are compressed and are read back in chunks, as
+rows of a chunked record table.  Each of its rows carries the SHA-1 of the payload so far, so the last one
+proves the record complete.
 
 Archives go to a folder that all executors share.  A task writes to a name of its own and
 reports it with its result, so files of tasks that were lost or repeated are never read.
@@ -19,6 +19,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,67 +46,72 @@ def payload_revisits(pages: DataFrame, at_least: int = REVISIT_BYTES) -> DataFra
     return digests.join(stored, "payload_sha1").where("page_id != refers_to").distinct()
 
 
-def _encoded(text: str) -> Iterator[bytes]:
-    for at in range(0, len(text), CHUNK):
-        yield text[at : at + CHUNK].encode()
-
-
-def _id(page_id) -> str:
-    return "" if pd.isna(page_id) else str(int(page_id))
-
-
-def _header(page, digest: bytes, size: int) -> bytes:
-    revisit = not pd.isna(page.refers_to)
-    block = len(_HTTP) + (0 if revisit else size)
+def _header(page: dict) -> bytes:
+    revisit = page["refers_to"] is not None
+    block = len(_HTTP) + (0 if revisit else page["size"])
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:page:{_id(page.page_id)}>",
-        f"WARC-Target-URI: {re.sub(r'\s', '', page.url or '')}",
+        f"WARC-Record-ID: <urn:page:{_id(page['page_id'])}>",
+        f"WARC-Target-URI: {re.sub(r'\s', '', page['url'] or '')}",
         "WARC-Date: 1970-01-01T00:00:00Z",  # pages carry no time
-        f"WARC-Payload-Digest: sha1:{base64.b32encode(digest).decode()}",
-        f"WARC-Payload-Length: {size}",
+        f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(page['payload_sha1'])).decode()}",
+        f"WARC-Payload-Length: {page['size']}",
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {block}",
     ]
     if revisit:
-        lines += [f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: <urn:page:{_id(page.refers_to)}>"]
+        lines += [f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: <urn:page:{_id(page['refers_to'])}>"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + _HTTP
 
 
+def _id(page_id: int | None) -> str:
+    return "" if page_id is None else str(page_id)
+
+
+def _in_chunks(pages: DataFrame) -> DataFrame:
+    """A row per piece of a payload, the pieces of a record one after the other; a revisit has a single empty one."""
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    stored = F.when(F.col("refers_to").isNull(), F.greatest(F.ceil(F.octet_length(payload) / CHUNK), F.lit(1))).otherwise(1)
+    numbered = pages.select(
+        "page_id", "url", "payload_sha1", "refers_to", F.octet_length(payload).alias("size"), payload.alias("payload"), stored.cast("int").alias("chunks")
+    )
+    rows = numbered.select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
+    piece = F.when(F.col("refers_to").isNull(), F.substring("payload", F.col("chunk") * CHUNK + 1, F.lit(CHUNK)))
+    return rows.select("page_id", "url", "payload_sha1", "refers_to", "size", "chunks", "chunk", piece.alias("data"))
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record for every row of ``page_id, url, html`` under ``folder``; returns ``file, records``.
 
-    Null pages are empty.  Rows repeating an id and payload are written alike.  The result is
-    saved, so archives are written once.
+    Payloads are cut into chunks before they reach the writer, which compresses them one by one.  Null pages
+    are empty.  Rows repeating an id and payload are written alike.  The result is saved, so archives are
+    written once.
     """
     names = pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("payload_sha1"))
     marked = names.join(payload_revisits(pages), ["page_id", "payload_sha1"], "left")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
-        name, records, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
+        name, records, out, packer = f"{uuid.uuid4().hex}.warc.gz", 0, None, None
         for batch in batches:
-            for page in batch.itertuples(index=False):
+            for row in range(batch.num_rows):
+                page = {field: batch.column(field)[row].as_py() for field in batch.schema.names}
                 if out is None:
                     store.create_dir(root, recursive=True)
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
-                text, digest, size = page.html or "", hashlib.sha1(), 0
-                for part in _encoded(text):
-                    digest.update(part)
-                    size += len(part)
-                packer = zlib.compressobj(1, zlib.DEFLATED, 31)  # a gzip member for each record
-                out.write(packer.compress(_header(page, digest.digest(), size)))
-                if pd.isna(page.refers_to):
-                    for part in _encoded(text):
-                        out.write(packer.compress(part))
-                out.write(packer.compress(b"\r\n\r\n") + packer.flush())
-                records += 1
+                if page["chunk"] == 0:
+                    packer = zlib.compressobj(1, zlib.DEFLATED, 31)  # a gzip member for each record
+                    out.write(packer.compress(_header(page)))
+                out.write(packer.compress(page["data"] or b""))
+                if page["chunk"] == page["chunks"] - 1:
+                    out.write(packer.compress(b"\r\n\r\n") + packer.flush())
+                    records += 1
         if out is not None:
             out.close()
-            yield pd.DataFrame({"file": [f"{folder}/{name}"], "records": [records]})
+            yield pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}"], "records": [records]})
 
-    return marked.select("page_id", "url", "html", "refers_to").mapInPandas(write, "file string, records long").checkpoint()
+    return _in_chunks(marked).mapInArrow(write, "file string, records long").checkpoint()
 
 
 def _headers(stream) -> dict[str, str]:
@@ -172,7 +178,9 @@ def read_chunks(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return archives.select("file").repartition("file").mapInPandas(read, _CHUNKS)
+    # A range for each archive, so that as many tasks read as there are archives.
+    files = archives.select("file")
+    return files.repartitionByRange(max(files.count(), 1), "file").mapInPandas(read, _CHUNKS)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

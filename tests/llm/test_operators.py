@@ -1,12 +1,16 @@
 """Text operators against brute force and exact round trips, on small rows made up here."""
 
+import base64
 import hashlib
+import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 import sentencepiece
+import tiktoken
 from pyspark.sql import functions as F
 
 from riskfeatures.llm import benchmark_leaks, chat, exact_copies, near_copies, personal_data, pieces, quality, shards, token_counts, warc
@@ -185,3 +189,47 @@ def test_recall_over_unlike_documents(spark):
     rows = near_copies.near_copies(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
     found = {r.doc_id for r in rows if r.links and r.doc_id % 2 == 0}
     assert found <= linked and len(found) >= 0.98 * len(linked) > 50
+
+
+def test_very_long_words_equal_the_model(monkeypatch):
+    """Words cut into many windows give the model's own ids; a word of a million characters takes seconds."""
+    with open(piece_model(), "rb") as file:
+        table = pieces.PieceTable.load(file.read())
+    model, rng = sentencepiece.SentencePieceProcessor(model_file=piece_model()), random.Random(2)
+    monkeypatch.setattr(pieces, "WINDOW", 64)
+    for letters in ["abcdeeth", "a", "ab", "theing", "é🙂ß中x", "0123456789", "=-_"]:
+        for _ in range(20):
+            word = "".join(rng.choice(letters) for _ in range(rng.randint(100, 1500)))
+            assert pieces.encode_long_word(table, pieces.BLANK + word, 64).tolist() == model.encode(word)
+    monkeypatch.undo()
+    word = "".join(rng.choice("etaoinshrdlu") for _ in range(1_000_000))
+    started = time.monotonic()
+    (found,) = pieces.BatchEncoder(table).encode([word])
+    assert time.monotonic() - started < 60 and found[:1000].tolist() == model.encode(word[:5000])[:1000]
+
+
+def test_very_long_texts():
+    """Runs of a million blanks or dashes are read in time that grows with their length."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY), "rb") as file:
+        ranks = {base64.b64decode(k): int(v) for k, v in (line.split() for line in file.read().splitlines())}
+    encoding = tiktoken.Encoding("test", pat_str=token_counts.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(3)
+    for _ in range(200):
+        text = "".join(rng.choice([" " * rng.randint(490, 700), "\n" * rng.randint(1, 600), "a b", "x!", " ", " \n" * 300]) for _ in range(rng.randint(1, 5)))
+        assert token_counts.count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    started = time.monotonic()
+    assert token_counts.count_tokens(encoding, " " * 2_000_000 + "a") > 1
+    texts = ["1" + "-" * 1_000_000 + "a", "-1" * 500_000 + "@"]
+    graph = personal_data.build_graph(texts, [personal_data.pattern_spans(t) for t in texts])
+    assert graph.spans.tolist() == [[0, 1_000_002], [1, 1_000_000]]
+    assert time.monotonic() - started < 60
+
+
+def test_any_context_limit(spark):
+    lengths = [3, 3, 10, 5000]
+    histogram = token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n long"), F.col("n"))
+    limits = token_counts.context_limits(histogram)
+    for limit in (1, 3, 7, 4096, 9000):
+        (row,) = token_counts.at_limit(limits, limit).collect()
+        assert (row.context_limit, row.truncated_tokens, row.fitting_documents) == (limit, sum(min(n, limit) for n in lengths), sum(n <= limit for n in lengths))
+        assert row.longer_tokens == sum(n for n in lengths if n > limit) and row.documents == lengths.count(limit)
