@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 KINDS = ["email", "ip", "card", "phone"]
 SAMPLE_ROWS = 20_000  # documents the potentials are estimated from, chosen by a hash of their id
 CONFIDENCE = 0.9  # probability from which the field adds a span
+HIDDEN = 0.05  # chance that a token shaped like a known datum is one although no pattern matched it
+NEVER = -12.0  # log potential of a label that tokens of this shape never had
+AGREEING = 500  # linked pairs taken to agree before any is seen
 ROUNDS = 12  # of message passing
 SIMILAR_DIGITS = 7  # tokens sharing as many last digits are taken for the same number
 
@@ -149,7 +152,13 @@ def build_graph(texts: list[str], matches: list[list[tuple[int, int, int]]]) ->
 
 @dataclass
 class Field:
-    """Log potentials of the random field over the labels none and ``KINDS``."""
+    """Log potentials of the random field over the labels none and ``KINDS``.
+
+    Patterns label only what they match, so a token without a label says little about the next one like it.
+    How strongly linked tokens agree is therefore learnt from pairs in which a pattern found both, and a token
+    that no pattern matched starts out unlikely to be personal data.  Only a link to a match can change that:
+    numbers that fail their check do not convince each other by being repeated.
+    """
 
     by_shape: dict[str, np.ndarray]
     unseen: np.ndarray
@@ -160,18 +169,20 @@ class Field:
     def fit(cls, shapes: pd.DataFrame, pairs: pd.DataFrame) -> Field:
         """From counts of (shape, label) and of (link, label, label) among pattern labels."""
         size = len(KINDS) + 1
-        table = shapes.pivot_table("count", "shape", "label", "sum", 0).reindex(columns=range(size), fill_value=0)
-        prior = (table.sum().to_numpy(np.float64) + 1) / (table.to_numpy().sum() + size)
-        seen = table.to_numpy(np.float64)
-        by_shape = np.log((seen + prior) / (seen.sum(axis=1, keepdims=True) + 1))
+        unseen = np.full(size, NEVER)
+        unseen[0] = 0.0
+        by_shape = {}
+        for shape, label in zip(shapes["shape"], shapes["label"].astype(int), strict=True):
+            by_shape.setdefault(shape, unseen.copy())
+            if label:
+                by_shape[shape][label] = np.log(HIDDEN)
         links = []
-        for link in ("next_to", "alike"):
-            joint = np.ones((size, size)) / size
-            rows = pairs[pairs["link"] == link]
-            np.add.at(joint, (rows["a"].to_numpy(int), rows["b"].to_numpy(int)), rows["count"].to_numpy(float))
-            joint = (joint + joint.T) / joint.sum() / 2
-            links.append(np.log(joint / joint.sum(0) / joint.sum(1)[:, None]))
-        return cls(dict(zip(table.index, by_shape, strict=True)), np.log(prior), *links)
+        for link, strongest in (("next_to", 2.0), ("alike", 7.0)):
+            rows = pairs[(pairs["link"] == link) & (pairs["a"] > 0) & (pairs["b"] > 0)]
+            agree = rows.loc[rows["a"] == rows["b"], "count"].sum()
+            strength = np.log((agree + AGREEING) / (rows["count"].sum() - agree + 1))
+            links.append(np.eye(size) * np.clip(strength, 0, strongest))
+        return cls(by_shape, unseen, *links)
 
     def label_chances(self, graph: Graph) -> np.ndarray:
         """Probability of every label for every token, by loopy message passing over all links at once."""

@@ -233,3 +233,25 @@ def test_any_context_limit(spark):
         (row,) = token_counts.at_limit(limits, limit).collect()
         assert (row.context_limit, row.truncated_tokens, row.fitting_documents) == (limit, sum(min(n, limit) for n in lengths), sum(n <= limit for n in lengths))
         assert row.longer_tokens == sum(n for n in lengths if n > limit) and row.documents == lengths.count(limit)
+
+
+def test_field_finds_repeated_phone_numbers(spark):
+    """Numbers repeated without their country code are found, other repeated numbers are not."""
+    rng, rows, hidden = random.Random(5), [], {}
+    for i in range(600):  # made-up numbers between made-up words
+        words = [rng.choice("please order later again office note number call then".split()) for _ in range(30)]
+        area, tail, other = str(rng.randint(200, 999)), str(rng.randint(1_000_000, 9_999_999)), str(rng.randint(10**15, 10**16 - 1))
+        again = [tail, f"{area} {tail}", None][i % 3]
+        words[5], words[10], words[15], words[25] = f"+1 {area} {tail}", "order " + other[:7], f"order {other[:7]}", other[:7]
+        if again:
+            words[20] = again
+        text = " ".join(words)
+        rows.append((i, text))
+        at = text.rindex(again) if again else 0
+        hidden[i] = {f"phone:{at}:{at + len(again)}"} if again else set()
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    texts, right, added = dict(rows), 0, 0
+    for r in found.collect():
+        new = set(r.spans.split(",")) - {f"phone:{start}:{end}" for start, _, end in personal_data.pattern_spans(texts[r.doc_id])}
+        added, right = added + len(new), right + len(new & hidden[r.doc_id])
+    assert added and right / added >= 0.98 and right >= 0.98 * sum(map(len, hidden.values()))
