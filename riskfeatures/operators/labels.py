@@ -46,13 +46,14 @@ def classify_identifiers(tokens: DataFrame) -> DataFrame:
     )
 
 
-def flagged_users(tokens: DataFrame, accounts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Distinct users reached by a login, account-email or user-id token.
+def token_matches(tokens: DataFrame, accounts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each token that matches a login, an account email or a user id, with the user: ``loginid, binary_user_id``.
 
     Accounts are scanned once: each account offers its login and its email as match
     keys, tagged by kind, and one equi-join against the (small) classified token table
     resolves both.  User-id tokens are kept only when they are the plain decimal form of
     a number, so the profile join runs on the numeric key and '01000001' matches nobody.
+    The user is NULL where an account names none.
     """
     classified = classify_identifiers(tokens)
     wanted = classified.select(
@@ -72,16 +73,20 @@ def flagged_users(tokens: DataFrame, accounts: DataFrame, profiles: DataFrame) -
             )
         ).alias("m"),
     ).select("binary_user_id", "m.kind", "m.key").where(F.col("key").isNotNull())
-    by_account = offered.join(wanted.distinct(), ["kind", "key"], "inner").select("binary_user_id")
+    by_account = offered.join(wanted.distinct(), ["kind", "key"], "inner").select(F.col("key").alias("loginid"), "binary_user_id")
 
     ids = (
         classified.where(F.col("is_user_id"))
-        .select(F.col("loginid").cast("long").alias("binary_user_id"), F.col("loginid").alias("token"))
-        .where(F.col("binary_user_id").cast("string") == F.col("token"))
-        .select("binary_user_id")
+        .select("loginid", F.col("loginid").cast("long").alias("binary_user_id"))
+        .where(F.col("binary_user_id").cast("string") == F.col("loginid"))
     )
-    by_id = profiles.select("binary_user_id").join(ids, "binary_user_id", "left_semi")
-    return by_account.unionByName(by_id).distinct()
+    by_id = ids.join(profiles.select("binary_user_id"), "binary_user_id", "left_semi").select("loginid", "binary_user_id")
+    return by_account.unionByName(by_id)
+
+
+def flagged_users(tokens: DataFrame, accounts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Distinct users reached by a login, account-email or user-id token."""
+    return token_matches(tokens, accounts, profiles).select("binary_user_id").distinct()
 
 
 def sample_negatives(

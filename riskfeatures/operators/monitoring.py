@@ -163,6 +163,36 @@ def outsized_deposits(payments: DataFrame, factor: float = 3.0, lookback: int =
     )
 
 
+def outsized_deposit_outcomes(
+    outsized: DataFrame, payments: DataFrame, bo_pnl: DataFrame, mt5_deals: DataFrame, mt5_accounts: DataFrame, days_after: int = 7
+) -> DataFrame:
+    """What each outsized depositor did from that day to ``days_after`` days later, beside the company's options result.
+
+    The few deposits are spread over the days of their windows and meet the facts on user and day, so facts of
+    other users and days are dropped at the join.
+    """
+    window = F.explode(F.sequence("date", F.date_add("date", days_after))).alias("day")
+    windows = outsized.select("date", "binary_user_id", "deposit_usd", window)
+    client_pnl = -F.col("sum_buy_price_usd_minus_sell_price_usd")
+    withdrawals = unique_payments(payments, F.col("category") == CLIENT_WITHDRAWAL)
+    facts = [
+        withdrawals.select("binary_user_id", utc_date(F.col("transaction_time")).alias("day"), (-F.col("amount_usd")).alias("withdrawn_usd")),
+        bo_pnl.select("binary_user_id", F.col("sell_txn_date").alias("day"), F.col("sum_buy_price_usd").alias("bo_turnover_usd"), client_pnl.alias("bo_client_pnl_usd")),
+        mt5_deals.join(mt5_accounts.select("login", "binary_user_id"), "login").select("binary_user_id", F.col("deal_date").alias("day"), F.col("count_deals").alias("mt5_deals")),
+    ]
+    together = facts[0].unionByName(facts[1], allowMissingColumns=True).unionByName(facts[2], allowMissingColumns=True)
+    own = windows.join(together, ["binary_user_id", "day"], "left").groupBy("date", "binary_user_id", "deposit_usd").agg(
+        *[money(F.coalesce(F.sum(c), F.lit(0))).alias(c) for c in ("withdrawn_usd", "bo_turnover_usd", "bo_client_pnl_usd")],
+        F.coalesce(F.sum("mt5_deals"), F.lit(0)).cast("long").alias("mt5_deals"),
+    )
+    per_day = bo_pnl.groupBy(F.col("sell_txn_date").alias("day")).agg(F.sum(client_pnl).alias("pnl"))
+    company = per_day.select(F.explode(F.sequence(F.date_sub("day", days_after), "day")).alias("date"), "pnl").groupBy("date").agg(F.sum("pnl").alias("pnl"))
+    return own.join(company, "date", "left").select(
+        "date", "binary_user_id", "deposit_usd", "withdrawn_usd", "bo_turnover_usd", "bo_client_pnl_usd",
+        money(F.coalesce("pnl", F.lit(0))).alias("company_client_pnl_usd"), "mt5_deals",
+    )
+
+
 def _processor_deposits(payments: DataFrame, window: str) -> DataFrame:
     """Client deposits with the time bucket they fall in."""
     wanted = (F.col("category") == CLIENT_DEPOSIT) & F.col("binary_user_id").isNotNull() & F.col("payment_processor").isNotNull()

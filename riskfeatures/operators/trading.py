@@ -171,31 +171,3 @@ def mt5_trade_totals(
         F.sum("wins").cast("long").alias("mt5_win_count"),
         F.sum("deals").cast("long").alias("mt5_contract_count"),
     )
-
-
-def similar_trades(trades: DataFrame, start: str = START, min_users: int = 2, min_assets: int = 2) -> DataFrame:
-    """Groups of users who trade alike on a day: the same assets in amounts of the same magnitude.
-
-    A user-day's fingerprint is its sorted set of (asset, magnitude) pairs, where the
-    magnitude is the base-2 order of the day's trade count on that asset (1, 2-3, 4-7, ...).
-    Users sharing a fingerprint of at least ``min_assets`` assets on a day form a group;
-    one row per member, with the group's key and size, so no pair of users is ever
-    materialised.
-    """
-    per_asset = (
-        trades.where((F.col("trade_date") >= F.to_date(F.lit(start))) & F.col("binary_user_id").isNotNull())
-        .groupBy(F.col("trade_date").alias("date"), "binary_user_id", "asset")
-        .agg(F.sum(F.coalesce("number_of_trades", F.lit(0))).alias("n"))
-    )
-    magnitude = F.when(F.col("n") > 0, F.floor(F.log2(F.col("n").cast("double")))).otherwise(F.lit(-1)).cast("int")
-    fp = per_asset.groupBy("date", "binary_user_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("asset"), magnitude.alias("magnitude")))).alias("fingerprint")
-    )
-    fp = fp.where(F.size("fingerprint") >= min_assets).withColumn("group_key", F.xxhash64(F.col("date"), F.col("fingerprint")))
-    # Group sizes by a combining aggregation, joined back: a huge group never sits in one task.
-    sizes = fp.groupBy("date", "group_key").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= min_users)
-    grouped = fp.join(sizes, ["date", "group_key"], "inner")
-    return grouped.select(
-        "date", "group_key", "binary_user_id", F.col("group_size").cast("long"),
-        F.transform("fingerprint", lambda s: s["asset"]).alias("assets"),
-    )

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeatures.operators import activity, alerts, audit, candidates, flows, labels, models, monitoring, score_report, signup, trading
+from riskfeatures.operators import (
+    activity, alerts, audit, candidates, copied_trades, early_activity, feature_report, flows, labels, list_repairs, models, monitoring,
+    score_report, signup, trading,
+)
 from riskfeatures.operators import payments as pay
 from riskfeatures.plans import features, saved, summary_refresh
 from riskfeatures.plans.staged import job_key
@@ -64,6 +67,13 @@ def label_sample_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.label_rows(Tables(spark, data_dir), filter_positives=True)
 
 
+def watchlist_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users meant by watch-list entries that match nobody as written."""
+    t = Tables(spark, data_dir)
+    tokens = labels.watchlist_tokens(t.watchlists)
+    return list_repairs.watchlist_repairs(labels.token_matches(tokens, t.accounts, t.profiles), tokens, t.accounts, t.profiles)
+
+
 # ---------------------------------------------------------------- signup features
 
 
@@ -111,6 +121,15 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.label_table(spark, data_dir, "training_dataset")
 
 
+def early_fraud_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each labelled user did in the first 30 days after joining, plus the label, saved."""
+    t = Tables(spark, data_dir)
+    rows = early_activity.early_fraud_dataset(
+        features.label_rows(t, filter_positives=True), t.profiles, t.accounts, t.trades, t.payments, t.cashier, t.transfers
+    )
+    return saved.save(spark, rows, "early_fraud_dataset", data_dir, "dataset")
+
+
 # ---------------------------------------------------------------- audits of the training dataset
 
 
@@ -139,6 +158,11 @@ def audit_signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_signup_cohorts(_saved_dataset(spark, data_dir))
 
 
+def feature_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each signup feature alone separates flagged from unflagged users."""
+    return feature_report.feature_leak_report(_saved_dataset(spark, data_dir))
+
+
 # ---------------------------------------------------------------- trades, processors, payments
 
 AS_OF = features.AS_OF
@@ -313,6 +337,12 @@ def outsized_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.outsized_deposits(Tables(spark, data_dir).payments)
 
 
+def outsized_deposit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdrawals and trading of outsized depositors in the week after the deposit."""
+    t = Tables(spark, data_dir)
+    return monitoring.outsized_deposit_outcomes(monitoring.outsized_deposits(t.payments), t.payments, t.bo_pnl, t.mt5_deals, t.mt5_accounts)
+
+
 def group_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute processor windows with at least five distinct depositors."""
     return monitoring.group_deposits(Tables(spark, data_dir).payments)
@@ -376,8 +406,9 @@ def action_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users trading the same assets in amounts of the same magnitude on the same day."""
-    return trading.similar_trades(Tables(spark, data_dir).trades)
+    """Groups of users who stake similar amounts on the same assets on the same days."""
+    t = Tables(spark, data_dir)
+    return copied_trades.similar_trades(copied_trades.stakes_per_asset_day(t.login_trades, t.accounts))
 
 
 # ---------------------------------------------------------------- money-flow graph

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskfeatures.operators import flows, monitoring, payments, trading
+from riskfeatures.operators import flows, monitoring, payments
 from riskfeatures.operators import reference_sql
 from riskfeatures.plans import catalog, features, saved, summary_refresh
 from riskfeatures.plans.staged import run_stages
@@ -167,16 +167,6 @@ def test_metric_forecast_matches_least_squares(spark, sf001):
     assert future.count() == 7
 
 
-def test_similar_trades_groups_alike_users_only(spark):
-    rows = []
-    for user, n in [(1, 3), (2, 2), (3, 9)]:
-        for asset in ["A", "B"]:
-            rows.append({"trade_date": d("2022-03-01"), "binary_user_id": user, "platform": "bo", "asset": asset, "number_of_trades": n})
-    rows.append({"trade_date": d("2022-03-01"), "binary_user_id": 4, "platform": "bo", "asset": "A", "number_of_trades": 3})
-    got = trading.similar_trades(table(spark, "trades", rows)).collect()
-    assert sorted(r.binary_user_id for r in got) == [1, 2] and {r.group_size for r in got} == {2}
-
-
 def test_score_model_form_and_reuse(spark, sf0001):
     first = catalog.profile_score_model(spark, sf0001)
     rows = first.collect()
