@@ -1,9 +1,13 @@
-"""Benchmark passages inside documents, found even where a twentieth of their characters changed.
+"""Benchmark passages inside documents, found even where a tenth of their characters changed.
 
 Pigeonhole matching: an item that may differ in k characters is cut into k + 1 pieces, so at
 least one piece occurs unchanged in any true match.  All pieces are searched for at once; each
 hit says where its item would start, and Myers' bit-parallel edit distance decides.
 
+Short pieces also occur by chance.  The same argument holds for every part of an item: halve the item
+again and again, and one of the halves always has fewer edits than pieces.  So a hit is first checked with the
+piece beside it, then with ever larger parts, and most chance hits end at the first, very short comparison.
+
 Text is compared as lower-case words joined by single spaces, so layout, punctuation and case do
 not hide a passage.
 """
@@ -12,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import ahocorasick
 import pandas as pd
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from riskfeatures.llm.frames import without_ids
 
-ERROR_RATE = 0.05  # share of an item's characters that may differ
+ERROR_RATE = 0.1  # share of an item's characters that may differ
 MIN_WORDS = 5  # shorter items are common phrases, no evidence of a leak
 BLOCK_CHARS = 1 << 20  # benchmark text searched for in one pass over the documents
 
@@ -31,16 +36,34 @@ def _plain(text: str) -> str:
     return " ".join(_WORD.findall(text)).lower()
 
 
-def nearest_end(masks: dict[str, int], length: int, text: str) -> tuple[int, int]:
+@cache
+def _parts_around(pieces: int) -> list[list[tuple[int, int]]]:
+    """For each of so many pieces, the parts of the item that hold it, as ranges of pieces, smallest first.
+
+    Parts come from halving the item; the piece alone and the whole item are left out.
+    """
+    around = []
+    for piece in range(pieces):
+        begin, end, parts = 0, pieces, []
+        while end - begin > 1:
+            parts.append((begin, end))
+            middle = (begin + end) // 2
+            begin, end = (begin, middle) if piece < middle else (middle, end)
+        around.append(parts[:0:-1])
+    return around
+
+
+def nearest_end(masks: dict[str, int], length: int, text: str, skip: int = 0) -> tuple[int, int]:
     """Smallest edit distance of a pattern to any part of ``text``, and where the first such part ends.
 
-    ``masks`` has, per character, the pattern positions it stands at, as bits.
+    ``masks`` has, per character, the positions it stands at, as bits; the pattern is the ``length``
+    positions after the first ``skip``.
     """
     last, everything = 1 << (length - 1), (1 << length) - 1
     up, down, score = everything, 0, length
     best, end = length, 0
     for at, char in enumerate(text, 1):
-        equal = masks.get(char, 0)
+        equal = masks.get(char, 0) >> skip & everything
         across = (((equal & up) + up) ^ up) | equal | down
         plus, minus = down | (everything & ~(across | up)), up & across
         if plus & last:
@@ -67,24 +90,36 @@ class ItemMatcher:
             for at, char in enumerate(text):
                 masks[char] = masks.get(char, 0) | 1 << at
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                pieces.setdefault(text[a:b], []).append((len(self.items), a))
-            self.items.append((item_id, len(text), budget, masks))
+            for number, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                pieces.setdefault(text[a:b], []).append((len(self.items), number))
+            self.items.append((item_id, len(text), budget, masks, cuts))
         self.search = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.search.add_word(piece, (len(piece), places))
         self.search.make_automaton()
 
+    def _is_likely(self, item: int, piece: int, start: int, plain: str) -> bool:
+        """Whether all parts around a piece have fewer edits than pieces, if the item starts near ``start``."""
+        _, _, budget, masks, cuts = self.items[item]
+        for begin, end in _parts_around(budget + 1)[piece]:
+            a, b, edits = cuts[begin], cuts[end], end - begin - 1
+            if nearest_end(masks, b - a, plain[max(0, start + a - edits) : start + b + edits], a)[0] > edits:
+                return False
+        return True
+
     def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """``item_id, distance, start, end`` of the best match of each item, in code points of ``text``."""
         plain = _plain(text)
         bands = set()  # starts that hits point to, in bands as wide as the budget
         for end, (length, places) in self.search.iter(plain):
-            for item, offset in places:
-                bands.add((item, (end + 1 - length - offset) // (self.items[item][2] + 1)))
+            for item, piece in places:
+                start = end + 1 - length - self.items[item][4][piece]
+                band = item, start // (self.items[item][2] + 1)
+                if band not in bands and self._is_likely(item, piece, start, plain):
+                    bands.add(band)
         found: dict[int, tuple[int, int, int]] = {}
         for item, band in sorted(bands):
-            _, length, budget, masks = self.items[item]
+            _, length, budget, masks, _ = self.items[item]
             begin = max(0, band * (budget + 1) - budget)
             window = plain[begin : (band + 1) * (budget + 1) + length + budget]
             distance, end = nearest_end(masks, length, window)
@@ -100,12 +135,12 @@ class ItemMatcher:
                 yield self.items[item][0], distance, inside[0].start(), inside[-1].end()
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, min_words: int) -> Iterator[list[tuple[int, str]]]:
     """The items in lists of bounded size, whatever the size of the table."""
     block, size = [], 0
     for item_id, text in benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct().toLocalIterator():
         plain = _plain(text)
-        if plain.count(" ") + 1 >= MIN_WORDS:
+        if plain.count(" ") + 1 >= min_words:
             if block and size + len(plain) > BLOCK_CHARS:
                 yield block
                 block, size = [], 0
@@ -115,16 +150,16 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per document and benchmark item that it contains: ``doc_id, item_id, distance, start, end``.
 
     A match covers the whole item with at most ``error_rate`` of its characters inserted, deleted
     or replaced; ``start`` and ``end`` (exclusive) place the best one in the document's text, to
-    the word.  Items below five words are ignored, as are null texts; rows without a
+    the word.  Items below ``min_words`` words are ignored, as are null texts; rows without a
     ``doc_id`` are searched like others.  A large benchmark is searched for in several passes.
     """
     spark, results = docs.sparkSession, []
-    for block in _blocks(benchmark):
+    for block in _blocks(benchmark, min_words):
         items = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pd.DataFrame], items=items) -> Iterator[pd.DataFrame]:
@@ -140,6 +175,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = E
     return found
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without those that contain a benchmark item; rows without an id stay."""
-    return without_ids(docs, benchmark_leaks(docs, benchmark, error_rate))
+    return without_ids(docs, benchmark_leaks(docs, benchmark, error_rate, min_words))

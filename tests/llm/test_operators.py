@@ -133,6 +133,41 @@ def test_leaks_with_edits(spark, docs):
     assert benchmark_leaks.drop_leaks(docs, items.limit(0)).count() == docs.count()
 
 
+def _edits_to_any_part(pattern, text):
+    row = [0] * (len(text) + 1)
+    for i, p in enumerate(pattern, 1):
+        new = [i]
+        for j, t in enumerate(text, 1):
+            new.append(min(row[j - 1] + (p != t), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_leaks_against_all_items(spark):
+    """Made-up items of few different words, so that pieces also occur by chance, inside texts with 0 to 15% edits."""
+    rng = random.Random(11)
+    words = ["ab", "abc", "bca", "cab", "dada", "e"]
+    items = [(i, " ".join(rng.choice(words) for _ in range(rng.randint(5, 25)))) for i in range(12)]
+    texts = []
+    for n in range(60):
+        text = list(rng.choice(items)[1])
+        for _ in range(int(len(text) * rng.uniform(0, 0.15))):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "yz"[: rng.randint(1, 2)]])
+        texts.append((n, " ".join(rng.choice(words) for _ in range(9)) + " " + " ".join("".join(text).split()) + " e"))
+    expected = {(d, i, e) for d, t in texts for i, item in items if (e := _edits_to_any_part(item, t)) <= len(item) // 10}
+    found = benchmark_leaks.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.distance) for r in found.collect()} == expected
+    assert {e > len(items[i][1]) // 20 for _, i, e in expected} == {True, False}
+
+
+def test_short_items_are_found_on_request(spark):
+    texts = spark.createDataFrame([(1, "see: Too, short!"), (2, "too long")], "doc_id long, text string")
+    items = spark.createDataFrame([(8, "too short")], "item_id long, text string")
+    assert benchmark_leaks.benchmark_leaks(texts, items).count() == 0
+    assert [r.doc_id for r in benchmark_leaks.benchmark_leaks(texts, items, min_words=1).collect()] == [1]
+
+
 def test_edit_distance_against_dynamic_programming():
     rng = random.Random(4)
     for _ in range(300):
