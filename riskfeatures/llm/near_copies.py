@@ -74,6 +74,11 @@ class _Forest:
         return [tree.tobytes() for tree in short]
 
 
+def _digest(shingles: bytes) -> bytes:
+    """Names a set of shingles."""
+    return hashlib.blake2b(shingles, digest_size=16).digest()
+
+
 def _bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The same rows in batches of at most ``BATCH_WORDS`` words, or of one longer text."""
     for batch in batches:
@@ -90,7 +95,7 @@ def _sketches(docs: DataFrame, trees: int, depth: int) -> DataFrame:
             sets = shingle_sets(batch["words"])
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].array,
-                "set_id": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
+                "set_id": [_digest(s.tobytes()) for s in sets],
                 "size": [len(s) for s in sets],
                 "signatures": [forest.signatures(s) if len(s) else [] for s in sets],
             })
@@ -144,7 +149,7 @@ def _compare(threshold: float):
     part, whole = Fraction(str(threshold)).as_integer_ratio()
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("rep")
+        group = group.drop_duplicates("set_id")
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         sizes, weight = np.array([len(s) for s in sets]), group["members"].to_numpy(np.float64)
         if group["left_block"].iloc[0] == group["right_block"].iloc[0]:
@@ -180,19 +185,27 @@ def _compare(threshold: float):
             low[right] = np.minimum(low[right], np.where(linked, low[left][:, None], top).min(axis=0))
             if (low == before).all():
                 break
-        return pd.DataFrame({"rep": group["rep"], "links": links.astype(np.int64), "low": low})
+        return pd.DataFrame({"set_id": group["set_id"], "rep": group["rep"], "links": links.astype(np.int64), "low": low})
 
     return compare
 
 
+def _same_document(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Edges ``u, v`` from each ``doc_id`` that several different texts share to what stands for each of them."""
+    texts = sketches.groupBy("doc_id").agg(F.min(F.xxhash64("set_id")).alias("low"), F.max(F.xxhash64("set_id")).alias("high"))
+    repeated = sketches.select("doc_id", "set_id").join(texts.where("low != high"), "doc_id", "left_semi").distinct()
+    return repeated.join(sets.select("set_id", "rep"), "set_id").select(F.col("doc_id").alias("u"), F.col("rep").alias("v"))
+
+
 def near_copies(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> DataFrame:
     """One row per document: ``doc_id, class_id, links``.
 
     ``links`` counts the other documents whose similarity is at least ``threshold``, copies
     included; a class is everything connected by such links, named by its smallest
     ``doc_id``.  Texts without words equal each other and nothing else.  Null texts are empty.
-    Rows without a ``doc_id`` cannot be named in a class and are left out; rows sharing one
-    count as one document with several texts.
+    Rows without a ``doc_id`` cannot be named in a class and are left out.  Rows sharing one are
+    one document with several texts: its class joins what is similar to any of them, and each
+    row counts the links of its own text.
     """
     shared_dir(docs.sparkSession)
     sketches = _sketches(docs, trees, DEPTH).checkpoint()
@@ -206,31 +219,33 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREE
     groups = connected_components(neighbours.where(F.col("shared") >= depth).select("u", "v")).select(
         F.col("node").alias("rep"), F.col("component").alias("pool"), F.pmod(F.xxhash64("node"), F.lit(SALTS)).alias("salt")
     )
-    candidates = groups.join(sets.select("rep", "members", "size"), "rep").checkpoint()
+    candidates = groups.join(sets.select("set_id", "rep", "members", "size"), "rep").checkpoint()
     pools = candidates.groupBy("pool").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     ).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     placed = candidates.join(pools, ["pool", "salt"]).select(
-        "rep", "pool", "members", "blocks", F.pmod(F.xxhash64("rep", F.lit(1)), "blocks").cast("int").alias("block")
+        "set_id", "rep", "pool", "members", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block")
     )
 
     def to_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _bounded(batches):
-            yield batch.drop(columns="words").assign(shingles=[s.tobytes() for s in shingle_sets(batch["words"])])
+            rows = batch.drop(columns="words").assign(shingles=[s.tobytes() for s in shingle_sets(batch["words"])])
+            yield rows[[_digest(s) == wanted for s, wanted in zip(rows["shingles"], rows["set_id"], strict=True)]]
 
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(placed, "rep").select(
-        "rep", "pool", "members", "blocks", "block", word_hashes(F.col("text")).alias("words")
-    ).mapInPandas(to_shingles, "rep long, pool long, members long, blocks int, block int, shingles binary")
+        "set_id", "rep", "pool", "members", "blocks", "block", word_hashes(F.col("text")).alias("words")
+    ).mapInPandas(to_shingles, "set_id binary, rep long, pool long, members long, blocks int, block int, shingles binary")
     pairs = texts.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         "pool", F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block"),
-        "block", "rep", "members", "shingles",
+        "block", "set_id", "rep", "members", "shingles",
     )
     found = pairs.groupBy("pool", "left_block", "right_block").applyInPandas(
-        _compare(threshold), "rep long, links long, low long"
+        _compare(threshold), "set_id binary, rep long, links long, low long"
     ).checkpoint()
-    classes = connected_components(found.select(F.col("rep").alias("u"), F.col("low").alias("v"))).withColumnRenamed("node", "rep")
-    linked = found.groupBy("rep").agg(F.sum("links").alias("links")).join(classes, "rep")
-    joined = sets.select("set_id", "rep", "members").join(linked, "rep", "left").select(
+    edges = found.select(F.col("rep").alias("u"), F.col("low").alias("v")).unionByName(_same_document(sketches, sets))
+    classes = connected_components(edges).withColumnRenamed("node", "rep")
+    linked = found.groupBy("set_id").agg(F.sum("links").alias("links"))
+    joined = sets.select("set_id", "rep", "members").join(classes, "rep", "left").join(linked, "set_id", "left").select(
         "set_id", F.coalesce("component", "rep").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("members") - 1).alias("links")
     )
     return sketches.select("doc_id", "set_id").join(joined, "set_id").select("doc_id", "class_id", "links")

@@ -69,6 +69,15 @@ def test_blocks_count_the_same_links(spark, monkeypatch):
     assert [r.links for r in found.collect()] == expected
 
 
+def test_documents_with_several_texts(spark):
+    """A repeated id joins the classes of its texts; every row counts the links of its own text."""
+    one, two, far = (" ".join(f"{name}{i}" for i in range(100)) for name in "abc")
+    rows = [(5, one), (5, two), (7, one + " end"), (8, two + " end"), (9, far), (3, far), (3, one), (6, "alone"), (6, "also alone")]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    # 3 and 5 share a text, so everything that either is similar to is one class.
+    assert sorted(map(tuple, found)) == [(3, 3, 1), (3, 3, 2), (5, 3, 1), (5, 3, 2), (6, 6, 0), (6, 6, 0), (7, 3, 2), (8, 3, 1), (9, 3, 1)]
+
+
 def test_encoding_equals_the_model(docs):
     with open(piece_model(), "rb") as file:
         encoder = pieces.BatchEncoder(pieces.PieceTable.load(file.read()))
