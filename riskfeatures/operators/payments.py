@@ -245,11 +245,9 @@ def payment_check(category, amount, user):
 def validate_payments(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split payments into clean rows and quarantined rows with the first failed check.
 
-    Rows sharing a payment id are copies and collapse to one first, so every payment id
-    lands exactly once on one side.
+    Rows sharing a payment id are copies, so they fail or pass together and collapse to one on
+    their side.  Each payment is shuffled for one of the two sides only.
     """
-    unique = payments.dropDuplicates(["payment_id"]).withColumn(
-        "reason", payment_check(F.col("category"), F.col("amount_usd"), F.col("binary_user_id"))
-    )
-    cols = [c for c in payments.columns]
-    return unique.where(F.col("reason").isNull()).select(*cols), unique.where(F.col("reason").isNotNull()).select(*cols, "reason")
+    checked = payments.withColumn("reason", payment_check(F.col("category"), F.col("amount_usd"), F.col("binary_user_id")))
+    clean = checked.where(F.col("reason").isNull()).select(*payments.columns)
+    return clean.dropDuplicates(["payment_id"]), checked.where(F.col("reason").isNotNull()).dropDuplicates(["payment_id"])
