@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfeatures.llm import benchmark_leaks, exact_copies, near_copies, pieces, quality
-from riskfeatures.llm.frames import read_table
+from riskfeatures.llm.frames import read_table, remove_folder
 from riskfeatures.llm.queries import piece_model
 from riskfeatures.session import shared_dir
 
@@ -51,10 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, saving each stage's result in the shared folder."""
+    """Apply all stages to the folder's documents and return the last one's result as saved in the shared folder.
+
+    Each stage's result is saved too, and removed once the next stage has been saved from it, so the
+    shared folder never holds more than two copies of the corpus.
+    """
     folder = f"{shared_dir(spark)}/riskfeatures/corpus/{uuid.uuid4().hex}"
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")
     return docs
