@@ -9,6 +9,7 @@ once and saved; scoring a later run loads the saved model instead of refitting.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,6 +26,7 @@ from riskfeatures.sources.sinks import table_is_complete
 HOLDOUT_FRACTION = 0.2
 HOLDOUT_SALT = "holdout"
 SEED = 42
+ROWS_PER_TASK = 50_000  # training rows read by one task; a hundred features of each take 40 MB
 
 SIGNUP_NUMERIC = [
     "email_verified", "has_social_signup", "is_affiliated", "is_pa", "is_affiliate", "has_trade", "has_deposit",
@@ -86,29 +88,34 @@ def feature_names(df: DataFrame) -> list[str]:
 def fit_or_load(spark: SparkSession, features: DataFrame, labels: DataFrame, model_path: str) -> PipelineModel:
     """Load the saved pipeline at ``model_path``, or fit it on the labelled, non-held-out users and save it.
 
-    The training rows are read many times (class sizes, scaling, every step of the regression), so they are
-    kept while the model is fitted.
+    The training rows are read many times (scaling, every step of the regression), so they are kept while the
+    model is fitted.  Each step runs one task per partition and every task reports to the driver, so the rows are
+    first dealt into as few partitions as their number needs.
     """
     if table_is_complete(spark, f"{model_path}/metadata"):
         return PipelineModel.load(model_path)
-    rows = features.join(labels.where("binary_user_id IS NOT NULL"), "binary_user_id").where(~held_out(F.col("binary_user_id"))).persist()
+    labelled = features.join(labels.where("binary_user_id IS NOT NULL"), "binary_user_id").where(~held_out(F.col("binary_user_id")))
+    sizes = class_sizes(labelled)
+    tasks = math.ceil(sum(sizes.values()) / ROWS_PER_TASK) or 1
+    rows = balanced(labelled, sizes).repartition(tasks, "binary_user_id").persist()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feature_names(features), outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_x", labelCol="label", maxIter=100, regParam=0.01, elasticNetParam=0.0,
                            standardization=False, weightCol="_w"),
     ])
-    pipeline.fit(balanced(rows)).write().overwrite().save(model_path)
+    pipeline.fit(rows).write().overwrite().save(model_path)
     rows.unpersist()
     return PipelineModel.load(model_path)
 
 
-def balanced(rows: DataFrame) -> DataFrame:
-    """Labelled rows with weights that give each class half of the total; flagged users are rare.
+def class_sizes(rows: DataFrame) -> dict[int, int]:
+    """Number of rows per label, the only values brought to the driver."""
+    return {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
 
-    The two class sizes are the only values brought to the driver.
-    """
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+
+def balanced(rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Labelled rows with weights that give each class half of the total; flagged users are rare."""
     total = float(sum(sizes.values()))
     weight = F.lit(1.0)
     for label, n in sizes.items():

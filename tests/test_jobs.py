@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskfeatures.operators import flows, monitoring, payments
+from riskfeatures.operators import flows, models, monitoring, payments
 from riskfeatures.operators import reference_sql
 from riskfeatures.plans import catalog, features, saved, summary_refresh
 from riskfeatures.plans.staged import run_stages
@@ -176,6 +176,24 @@ def test_score_model_form_and_reuse(spark, sf0001):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
 
 
+def test_training_tasks_follow_the_rows_not_the_shuffle_setting(spark, tmp_path):
+    """Every training step reports to the driver once per task, so a few labelled users must not be spread over many."""
+    users = spark.range(2_000).withColumnRenamed("id", "binary_user_id")
+    feats = users.select("binary_user_id", F.rand(1).alias("f_a"), (F.col("binary_user_id") % 7).cast("double").alias("f_b")).repartition("binary_user_id")
+    labelled = users.select("binary_user_id", (F.col("binary_user_id") % 3 == 0).cast("long").alias("label"))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    context.setJobGroup("training", "fit a score")
+    try:
+        models.fit_or_load(spark, feats, labelled, str(tmp_path / "model"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = {stage for job in tracker.getJobIdsForGroup("training") for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info and info.name.startswith("treeAggregate")]
+    assert tasks and max(tasks) == 1
+
+
 def test_laws_of_flow_labels_and_shares(spark, sf001):
     flow = catalog.p2p_flow(spark, sf001).agg(F.sum("amount_usd_in"), F.sum("amount_usd_out"), F.sum("order_count_in"), F.sum("order_count_out")).first()
     assert flow[0] == flow[1] and flow[2] == flow[3]
