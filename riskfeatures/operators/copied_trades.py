@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfeatures.operators.components import connected_components
@@ -17,42 +17,52 @@ def stakes_per_asset_day(login_trades: DataFrame, accounts: DataFrame) -> DataFr
     return staked.groupBy("binary_user_id", F.col("trade_date").alias("date"), "asset").agg(F.sum("turnover_usd").alias("stake")).where("stake > 0")
 
 
-def alike_pairs(stakes: DataFrame, tolerance: float = 0.1, min_trades: int = 3, min_share: float = 0.5) -> DataFrame:
-    """Pairs of users with enough trades alike: ``u, v, shared``, where ``u`` trades on fewer asset-days.
+def _alike(tolerance: float) -> Column:
+    return F.least("u_stake", "v_stake") >= F.greatest("u_stake", "v_stake") * F.lit(str(1 - tolerance)).cast("decimal(9,6)")
 
-    Two trades are alike when asset and day are equal and the smaller stake is at most ``tolerance`` below
-    the larger.  A pair needs ``min_trades`` of them, and ``min_share`` of all trades of ``u``.
 
-    Both users order their trades alike, those on rarely traded asset-days first.  The first trade that
-    they share then has all other shared ones behind it, so it lies in an early part of either list whose length
+def candidate_pairs(stakes: DataFrame, tolerance: float = 0.1, min_trades: int = 3, min_share: float = 0.5) -> DataFrame:
+    """Pairs of users that may have enough trades alike, among them every pair that has: ``u, v, u_trades``.
+
+    Both users order their trades alike, those on rarely traded asset-days first.  The first two trades that
+    they share then have all other shared ones behind them, so they lie in an early part of either list whose length
     follows from the number needed.  Only those parts are joined, on stakes in bands as wide as the tolerance, each
-    with its two neighbours; the pairs found are then counted over all their trades.
+    with its two neighbours.  The many pairs that meet there only once, by chance, are left out.
     """
+    early = min(2, min_trades)
     mine = Window.partitionBy("binary_user_id")
     traders = stakes.groupBy("date", "asset").agg(F.count(F.lit(1)).alias("traders"))
     width = -math.log1p(-tolerance) * (1 + 1e-9)
     ranked = stakes.join(traders, ["date", "asset"]).select(
-        "binary_user_id", "date", "asset",
+        "binary_user_id", "date", "asset", "stake",
         F.floor(F.log(F.col("stake").cast("double")) / width).alias("band"),
         F.count(F.lit(1)).over(mine).alias("trades"),
         F.row_number().over(mine.orderBy("traders", "date", "asset")).alias("place"),
     ).where(F.col("trades") >= min_trades)
     needed = F.greatest(F.lit(min_trades), F.ceil(F.col("trades") * min_share))
-    fewer = ranked.where(F.col("place") <= F.col("trades") - needed + 1).select(
-        F.col("binary_user_id").alias("u"), F.col("trades").alias("u_trades"), "date", "asset",
+    fewer = ranked.where(F.col("place") <= F.col("trades") - needed + early).select(
+        F.col("binary_user_id").alias("u"), F.col("trades").alias("u_trades"), "date", "asset", F.col("stake").alias("u_stake"),
         F.explode(F.array(*[F.col("band") + n for n in (-1, 0, 1)])).alias("band"),
     )
-    more = ranked.where(F.col("place") <= F.col("trades") - min_trades + 1).select(
-        F.col("binary_user_id").alias("v"), F.col("trades").alias("v_trades"), "date", "asset", "band"
+    more = ranked.where(F.col("place") <= F.col("trades") - min_trades + early).select(
+        F.col("binary_user_id").alias("v"), F.col("trades").alias("v_trades"), "date", "asset", F.col("stake").alias("v_stake"), "band"
     )
-    candidates = fewer.join(more, ["date", "asset", "band"]).where("(u_trades, u) < (v_trades, v)").select("u", "v", "u_trades").distinct()
+    met = fewer.join(more, ["date", "asset", "band"]).where("(u_trades, u) < (v_trades, v)").where(_alike(tolerance))
+    return met.groupBy("u", "v", "u_trades").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") >= early).drop("met")
+
 
+def alike_pairs(stakes: DataFrame, tolerance: float = 0.1, min_trades: int = 3, min_share: float = 0.5) -> DataFrame:
+    """Pairs of users with enough trades alike: ``u, v, shared``, where ``u`` trades on fewer asset-days.
+
+    Two trades are alike when asset and day are equal and the smaller stake is at most ``tolerance`` below
+    the larger.  A pair needs ``min_trades`` of them, and ``min_share`` of all trades of ``u``.
+    """
     def of(user: str) -> DataFrame:
         return stakes.select(F.col("binary_user_id").alias(user), "date", "asset", F.col("stake").alias(f"{user}_stake"))
 
+    candidates = candidate_pairs(stakes, tolerance, min_trades, min_share)
     both = candidates.join(of("u"), "u").join(of("v"), ["v", "date", "asset"])
-    alike = F.least("u_stake", "v_stake") >= F.greatest("u_stake", "v_stake") * F.lit(str(1 - tolerance)).cast("decimal(9,6)")
-    shared = both.where(alike).groupBy("u", "v", "u_trades").agg(F.count(F.lit(1)).alias("shared"))
+    shared = both.where(_alike(tolerance)).groupBy("u", "v", "u_trades").agg(F.count(F.lit(1)).alias("shared"))
     return shared.where((F.col("shared") >= min_trades) & (F.col("shared") >= F.col("u_trades") * min_share)).select("u", "v", "shared")
 
 

@@ -170,6 +170,14 @@ def test_alike_pairs_against_all_pairs(spark, seed):
     assert all(r.group_size == sum(o.group_id == r.group_id for o in groups) for r in groups)
 
 
+def test_users_who_meet_once_by_chance_are_not_compared(spark):
+    """Users 1 and 2 trade alike on three days, user 3 only on one of them."""
+    stakes = {1: (10, 20, 30), 2: (10, 20, 30), 3: (10, 90, 900)}
+    rows = [(u, d(f"2022-03-0{day}"), "A", m(x)) for u, mine in stakes.items() for day, x in enumerate(mine, 1)]
+    frame = spark.createDataFrame(rows, "binary_user_id long, date date, asset string, stake decimal(38,4)")
+    assert [(r.u, r.v) for r in copied_trades.candidate_pairs(frame).collect()] == [(1, 2)]
+
+
 def test_users_of_a_single_asset_can_be_alike(spark):
     accounts = table(spark, "accounts", [{"loginid": f"CR{u}", "binary_user_id": u} for u in (1, 2, 3)] + [{"loginid": "VRTC1", "binary_user_id": 4}])
     stakes = {"CR1": 63, "CR2": 65, "CR3": 80, "VRTC1": 63}  # 63 and 65 lie on two sides of a power of two
