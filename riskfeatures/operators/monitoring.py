@@ -27,17 +27,14 @@ def unique_payments(payments: DataFrame, wanted: Column) -> DataFrame:
     return payments.where(wanted).dropDuplicates(["payment_id"])
 
 
-def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, spread_by: str, buckets: int = 64) -> DataFrame:
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int) -> DataFrame:
     """First ``k`` rows per group by ``order`` (which must end in a unique tie-break), as ``rank``.
 
-    Ranked first within (group, hash bucket of ``spread_by``) and then within the group
-    over at most ``buckets * k`` survivors, so a huge group is never sorted whole.
+    Spark keeps only the first ``k`` rows of a group in each task before it shuffles them, so a huge group is
+    never moved or ranked whole.  A finer window before this one would keep ``k`` rows per finer group instead.
     """
-    bucket = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))
-    w1 = Window.partitionBy(*group, bucket).orderBy(*order)
-    local = df.withColumn("_b", bucket).withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
-    w2 = Window.partitionBy(*group).orderBy(*order)
-    return local.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k).drop("_b", "_r")
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn("rank", place).where(F.col("rank") <= k)
 
 
 # ---------------------------------------------------------------- company metrics
@@ -236,7 +233,7 @@ def top_cash_movers(payments: DataFrame, k: int = 10) -> DataFrame:
         )).alias("s"),
     ).select("date", "binary_user_id", "s.side", "s.amount_usd").where(F.col("amount_usd").isNotNull())
     totals = sides.groupBy("date", "side").agg(F.sum("amount_usd").alias("_total"))
-    top = top_k_per_group(sides, ["date", "side"], [F.desc("amount_usd"), F.asc("binary_user_id")], k, "binary_user_id")
+    top = top_k_per_group(sides, ["date", "side"], [F.desc("amount_usd"), F.asc("binary_user_id")], k)
     return top.join(totals, ["date", "side"]).select(
         "date", "side", F.col("rank").cast("int").alias("rank"), "binary_user_id", money(F.col("amount_usd")).alias("amount_usd"),
         (F.col("amount_usd").cast("double") / F.col("_total").cast("double")).alias("share"),
@@ -261,7 +258,7 @@ def top_winners_losers(bo_days: DataFrame, mt5_days: DataFrame, k: int = 10) ->
     ))
     ranked = top_k_per_group(
         users.select("*", sides.alias("s")).select("date", "binary_user_id", "pnl_usd", "s.*"),
-        ["date", "side"], [F.desc("height"), F.asc("binary_user_id")], k, "binary_user_id",
+        ["date", "side"], [F.desc("height"), F.asc("binary_user_id")], k,
     )
     return ranked.select("date", "side", F.col("rank").cast("int").alias("rank"), "binary_user_id", "pnl_usd")
 

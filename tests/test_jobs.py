@@ -220,6 +220,17 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
+def test_daily_top_results_are_cut_before_they_are_moved(spark):
+    """After the sum per user-day only the first rows of each day move: one shuffle for the sums, one for the ranks."""
+    days = spark.range(1_000).select(F.lit(d("2022-03-01")).alias("date"), F.col("id").alias("binary_user_id"), (F.col("id") % 500).cast("decimal(38,4)").alias("pnl"))
+    top = monitoring.top_winners_losers(days.withColumnRenamed("pnl", "bo_pnl_usd"), days.withColumnRenamed("pnl", "mt5_pnl_usd").limit(0), k=3)
+    assert sorted((r.side, r.rank, r.binary_user_id) for r in top.collect()) == [
+        ("loser", 1, 0), ("loser", 2, 500), ("loser", 3, 1), ("winner", 1, 499), ("winner", 2, 999), ("winner", 3, 498)
+    ]
+    ranked = monitoring.top_winners_losers(days.withColumnRenamed("pnl", "bo_pnl_usd"), days.withColumnRenamed("pnl", "mt5_pnl_usd"), k=3)
+    assert _plan(ranked).count("Arguments: hashpartitioning") == 2
+
+
 def test_plans_push_filters_and_stay_in_the_jvm(spark, sf001):
     plan = _plan(catalog.payment_activity(spark, sf001))
     assert "GreaterThanOrEqual(transaction_time" in plan and "In(category" in plan
