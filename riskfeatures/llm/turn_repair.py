@@ -125,6 +125,10 @@ class Repair:
                 spent, order, _ = self.ways[before]
                 way = spent + cost, order, edits, before
                 best[after] = min(best.get(after, way), way)
+        # What may follow nothing or a system turn may follow an answer too, but for a first system turn, which can be deleted.
+        for state, more in ((START, COST[DELETE]), (SYSTEM, 0)):
+            if state in best and ASSISTANT in best and best[ASSISTANT][0] + more < best[state][0]:
+                del best[state]
         ranks = {way: rank for rank, way in enumerate(sorted(best.values(), key=lambda w: w[1:3]))}
         ways = {}
         for after, way in best.items():
