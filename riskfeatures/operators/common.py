@@ -30,6 +30,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Side of a join that grows with the users, to be shuffled whatever its estimated size.
+
+    Spark estimates a table by its compressed files, which look small enough to broadcast
+    while the rows already take hundreds of MB in the driver and in every executor.
+    """
+    return df.hint("merge")
+
+
 def null_side(user: Column, side: Column) -> Column:
     """Grouping key that keeps each source's NULL-user rows apart when sources are merged.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskfeatures.functions.identifiers import is_email, is_login, is_user_id, split_tokens
 from riskfeatures.functions.sampling import hash_draw
+from riskfeatures.operators.common import never_broadcast
 
 JOINED_FROM = "2022-01-01"
 FRACTION = 0.05
@@ -80,7 +81,7 @@ def token_matches(tokens: DataFrame, accounts: DataFrame, profiles: DataFrame) -
         .select("loginid", F.col("loginid").cast("long").alias("binary_user_id"))
         .where(F.col("binary_user_id").cast("string") == F.col("loginid"))
     )
-    by_id = ids.join(profiles.select("binary_user_id"), "binary_user_id", "left_semi").select("loginid", "binary_user_id")
+    by_id = ids.join(never_broadcast(profiles.select("binary_user_id")), "binary_user_id", "left_semi").select("loginid", "binary_user_id")
     return by_account.unionByName(by_id)
 
 
@@ -115,7 +116,7 @@ def label_sample(
     positives = flagged
     if filter_positives:
         recent = profiles.where(F.col("user_date.joined") >= F.to_date(F.lit(joined_from))).select("binary_user_id")
-        positives = flagged.join(recent, "binary_user_id", "left_semi")
+        positives = flagged.join(never_broadcast(recent), "binary_user_id", "left_semi")
     pos = positives.select("binary_user_id", F.lit(1).cast("long").alias("label"))
     neg = sample_negatives(profiles, flagged, fraction, joined_from, seed).select(
         "binary_user_id", F.lit(0).cast("long").alias("label")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfeatures.functions.sampling import hash_draw
+from riskfeatures.operators.common import never_broadcast
 from riskfeatures.sources.sinks import table_is_complete
 
 HOLDOUT_FRACTION = 0.2
@@ -94,7 +95,7 @@ def fit_or_load(spark: SparkSession, features: DataFrame, labels: DataFrame, mod
     """
     if table_is_complete(spark, f"{model_path}/metadata"):
         return PipelineModel.load(model_path)
-    labelled = features.join(labels.where("binary_user_id IS NOT NULL"), "binary_user_id").where(~held_out(F.col("binary_user_id")))
+    labelled = never_broadcast(features).join(labels.where("binary_user_id IS NOT NULL"), "binary_user_id").where(~held_out(F.col("binary_user_id")))
     sizes = class_sizes(labelled)
     tasks = math.ceil(sum(sizes.values()) / ROWS_PER_TASK) or 1
     rows = balanced(labelled, sizes).repartition(tasks, "binary_user_id").persist()

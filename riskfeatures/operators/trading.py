@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfeatures.functions.numeric import money, ratio_rounded, whole_number
+from riskfeatures.operators.common import never_broadcast
 
 START = "2022-01-01"
 CLOSING_ENTRIES = ("out", "out_by")
@@ -146,7 +147,7 @@ def mt5_trade_totals(
         )
     )
     acct = mt5_accounts.select("login", "binary_user_id", "currency")
-    with_user = per_login_day.join(acct, "login", "inner")
+    with_user = per_login_day.join(never_broadcast(acct), "login", "inner")
     if fx == "previous_day":
         rates = usd_rates(fx_rates)
         joined = with_user.join(

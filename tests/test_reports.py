@@ -1,6 +1,7 @@
 """Candidates, alerts and score reports against brute force and laws."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -42,6 +43,17 @@ def test_score_report_against_all_pairs(spark):
     assert {tuple(r)[1:] for r in empty} == {(0, 0, None, None)} and len(empty) == 3
 
 
+def test_tables_of_all_users_are_never_broadcast(spark, sf001):
+    t = Tables(spark, sf001)
+    labels = features.label_rows(t, filter_positives=True)
+    for rows, join in [
+        (labels, r"BroadcastHashJoin \[binary_user_id#.*LeftSemi"),
+        (features.totals(t), r"BroadcastHashJoin \[login#"),
+    ]:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and not re.search(join, plan)
+
+
 def test_scores_rank_held_out_users(spark, sf001):
     """Every fitted score ranks held-out flagged users above others more often than not."""
     report = {r.model: r for r in catalog.score_model_report(spark, sf001).collect()}
