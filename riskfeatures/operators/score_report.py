@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskfeatures.operators.common import never_broadcast
+
 BANDS = 4096
 TOP_PART = 10  # the highest-scoring tenth of users is looked at
 
@@ -60,7 +62,8 @@ def score_report(scores: dict[str, DataFrame], labels: DataFrame) -> DataFrame:
     compared = labels.where("binary_user_id IS NOT NULL").select("binary_user_id", "label")
     names = list(scores)
     for number, name in enumerate(names):
-        compared = compared.join(scores[name].select("binary_user_id", F.col("score").alias(f"s{number}")), "binary_user_id")
+        score = scores[name].select("binary_user_id", F.col("score").alias(f"s{number}"))
+        compared = compared.join(never_broadcast(score), "binary_user_id")
     each = F.explode(F.array(*[F.struct(F.lit(name).alias("model"), F.col(f"s{n}").alias("score")) for n, name in enumerate(names)]))
     long = compared.select("binary_user_id", "label", each.alias("e")).select("binary_user_id", "label", "e.*")
     sizes = compared.agg(F.count(F.lit(1)).alias("users"), F.coalesce(F.sum("label"), F.lit(0)).alias("flagged"))

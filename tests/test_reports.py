@@ -45,10 +45,12 @@ def test_score_report_against_all_pairs(spark):
 
 def test_tables_of_all_users_are_never_broadcast(spark, sf001):
     t = Tables(spark, sf001)
+    scores = {name: t.profiles.select("binary_user_id", F.rand(1).alias("score")) for name in ("a", "b")}
     labels = features.label_rows(t, filter_positives=True)
     for rows, join in [
         (labels, r"BroadcastHashJoin \[binary_user_id#.*LeftSemi"),
         (features.totals(t), r"BroadcastHashJoin \[login#"),
+        (score_report.score_report(scores, labels), r"BroadcastHashJoin \[binary_user_id#.*Inner"),
     ]:
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and not re.search(join, plan)
