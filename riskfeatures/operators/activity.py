@@ -50,7 +50,7 @@ def trade_side(trades: DataFrame, win_rate: DataFrame, start: str = START) -> Da
     per_type = rows.groupBy("date", "binary_user_id", "asset_type").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("n").alias("n"), F.sum("pnl").alias("pnl"),
         F.max(F.coalesce("risk_factor", F.lit(0.0))).alias("risk"),
-    )
+    ).repartition("date", "binary_user_id")
     return per_type.groupBy("date", "binary_user_id").agg(
         F.sum("n").cast("long").alias("trade_count"),
         money(F.sum("pnl")).alias("trade_pnl"),
@@ -70,8 +70,8 @@ def payment_side(with_risk: DataFrame, major_pp: bool = False) -> DataFrame:
     keys = ["date", "binary_user_id", "action"]
     detail = ["currency_code"] + (["payment_processor"] if major_pp else [])
     per_value = with_risk.groupBy(*keys, *detail).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.coalesce("amount_usd", F.lit(0))).alias("value"),
+        F.sum("times").alias("_rows"),
+        F.sum(F.coalesce("amount_usd", F.lit(0)) * F.col("times")).alias("value"),
         F.max(F.coalesce("risk_rank", F.lit(1))).alias("risk"),
     ).repartition("date", "binary_user_id")
     per_value = per_value.withColumn("_cur_rows", F.sum("_rows").over(Window.partitionBy(*keys, "currency_code")))
@@ -98,13 +98,11 @@ def widen_actions(trades: DataFrame, payments: DataFrame, merge_rows: bool, wide
     tcols = ["trade_count", "trade_pnl", "trade_risk", "trade_major_asset_type"]
     t = trades.select("date", "binary_user_id", F.lit("trade").alias("side"), F.struct(*tcols).alias("t"))
 
-    def pside(action: str) -> DataFrame:
-        return payments.where(F.col("action") == action).select(
-            "date", "binary_user_id", F.lit(action).alias("side"), F.struct(*pay_cols).alias(action[0])
-        )
+    def measures(action: str) -> Column:
+        return F.when(F.col("action") == action, F.struct(*pay_cols)).alias(action[0])
 
-    d, w = pside("deposit"), pside("withdrawal")
-    u = t.unionByName(d, allowMissingColumns=True).unionByName(w, allowMissingColumns=True)
+    p = payments.select("date", "binary_user_id", F.col("action").alias("side"), measures("deposit"), measures("withdrawal"))
+    u = t.unionByName(p, allowMissingColumns=True)
     merged = u.groupBy(
         "date", "binary_user_id", null_side(F.col("binary_user_id"), F.col("side")).alias("_ns")
     ).agg(F.max("t").alias("t"), F.max("d").alias("d"), F.max("w").alias("w"))
@@ -389,9 +387,9 @@ def user_risk_profile(trades: DataFrame, win_rate: DataFrame, payments_with_risk
     )
     p = payments_with_risk.where(F.col("binary_user_id").isNotNull())
     keys = ["binary_user_id", "action"]
-    cur = p.groupBy(*keys, "currency_code").agg(F.count(F.lit(1)).alias("_rows"), F.max(F.coalesce("risk_rank", F.lit(1))).alias("risk"))
+    cur = p.groupBy(*keys, "currency_code").agg(F.sum("times").alias("_rows"), F.max(F.coalesce("risk_rank", F.lit(1))).alias("risk"))
     cur_side = cur.groupBy(*keys).agg(_dominant("currency_code").alias("major_currency"), F.max("risk").alias("risk"))
-    pp = p.groupBy(*keys, "payment_processor").agg(F.count(F.lit(1)).alias("_rows")).groupBy(*keys).agg(
+    pp = p.groupBy(*keys, "payment_processor").agg(F.sum("times").alias("_rows")).groupBy(*keys).agg(
         _dominant("payment_processor").alias("major_pp")
     )
     pay_side = cur_side.join(pp, keys, "left")

@@ -137,17 +137,25 @@ def classify_payments(payments: DataFrame, start: str = START) -> DataFrame:
 
 
 def with_processor_risk(classified: DataFrame, day_risk: DataFrame) -> DataFrame:
-    """Attach processor risk rows to payments (bounded by processors x days)."""
-    risk = day_risk
-    return classified.join(risk, ["payment_processor", "date"], "left")
+    """Attach to each payment its processor's highest risk rank of the day and ``times``, how often it counts.
+
+    A payment counts once per risk row of its processor-day, and once when there is none.  The
+    rows are counted before the join, so no payment is copied.
+    """
+    per_day = day_risk.groupBy("payment_processor", "date").agg(
+        F.count(F.lit(1)).cast("int").alias("_risk_rows"), F.max(F.coalesce("risk_rank", F.lit(1))).alias("risk_rank")
+    )
+    return classified.join(per_day, ["payment_processor", "date"], "left").withColumn(
+        "times", F.coalesce("_risk_rows", F.lit(1))
+    ).drop("_risk_rows")
 
 
 def payment_activity(classified_with_risk: DataFrame, by_platform: bool = True) -> DataFrame:
     """Count, signed value and highest processor rank per day, user, (platform,) action."""
     keys = ["date", "binary_user_id"] + (["platform"] if by_platform else []) + ["action"]
     return classified_with_risk.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("action_count"),
-        money(F.sum(F.coalesce("amount_usd", F.lit(0)))).alias("value"),
+        F.sum("times").alias("action_count"),
+        money(F.sum(F.coalesce("amount_usd", F.lit(0)) * F.col("times"))).alias("value"),
         F.max(F.coalesce("risk_rank", F.lit(1))).alias("action_suspiciency"),
     )
 

@@ -66,29 +66,43 @@ def processor_risk(t: Tables, as_of: str = AS_OF, unique: bool = False) -> DataF
     )
 
 
-def payments_with_risk(t: Tables, as_of: str = AS_OF, unique: bool = False) -> DataFrame:
-    return pay.with_processor_risk(pay.classify_payments(t.payments), processor_risk(t, as_of, unique))
+def payments_with_risk(t: Tables, as_of: str = AS_OF, unique: bool = False, day_risk: DataFrame | None = None) -> DataFrame:
+    return pay.with_processor_risk(pay.classify_payments(t.payments), day_risk or processor_risk(t, as_of, unique))
 
 
-def payment_rows(t: Tables, as_of: str = AS_OF, unique: bool = False) -> DataFrame:
-    a = pay.payment_activity(payments_with_risk(t, as_of, unique))
+def payment_rows(t: Tables, as_of: str = AS_OF, unique: bool = False, day_risk: DataFrame | None = None) -> DataFrame:
+    a = pay.payment_activity(payments_with_risk(t, as_of, unique, day_risk))
     return a.select(
         "date", "binary_user_id", "platform", "action_count", "value",
         F.col("action_suspiciency").cast("double").alias("action_suspiciency"), "action",
     )
 
 
-def trade_rows(t: Tables) -> DataFrame:
-    return trading.trade_activity(t.trades, win_rate(t))
+def trade_rows(t: Tables, rates: DataFrame | None = None) -> DataFrame:
+    return trading.trade_activity(t.trades, rates or win_rate(t))
 
 
-def narrow(t: Tables, as_of: str = AS_OF, unique: bool = False) -> DataFrame:
-    return activity.activity_narrow(trade_rows(t), payment_rows(t, as_of, unique))
+def narrow(
+    t: Tables, as_of: str = AS_OF, unique: bool = False, rates: DataFrame | None = None, day_risk: DataFrame | None = None
+) -> DataFrame:
+    """Narrow table; ``rates`` and ``day_risk`` are asset win rates and processor risk saved before, if any."""
+    return activity.activity_narrow(trade_rows(t, rates), payment_rows(t, as_of, unique, day_risk))
 
 
-def daily(t: Tables, as_of: str = AS_OF, merge_rows: bool = False, ordered: bool = True) -> DataFrame:
-    trades_side = activity.trade_side(t.trades, win_rate(t))
-    payments_side = activity.payment_side(payments_with_risk(t, as_of))
+def trade_days(t: Tables, rates: DataFrame | None = None) -> DataFrame:
+    return activity.trade_side(t.trades, rates or win_rate(t))
+
+
+def payment_days(t: Tables, as_of: str = AS_OF, major_pp: bool = False, day_risk: DataFrame | None = None) -> DataFrame:
+    return activity.payment_side(payments_with_risk(t, as_of, day_risk=day_risk), major_pp=major_pp)
+
+
+Sides = tuple[DataFrame, DataFrame]
+
+
+def daily(t: Tables, as_of: str = AS_OF, merge_rows: bool = False, ordered: bool = True, sides: Sides | None = None) -> DataFrame:
+    """Daily table; ``sides`` are the trade and payment days if they were saved before."""
+    trades_side, payments_side = sides or (trade_days(t), payment_days(t, as_of))
     return activity.activity_daily(trades_side, payments_side, merge_rows=merge_rows, ordered=ordered)
 
 
@@ -100,9 +114,9 @@ def rarest(t: Tables) -> DataFrame:
     return shared(t, "rarest", ("cashier", "accounts"), lambda: pay.rarest_issuer(t.accounts, t.cashier, popularity(t)))
 
 
-def wide(t: Tables, as_of: str = AS_OF, per_user_issuer: bool = False, ordered: bool = True) -> DataFrame:
-    trades_side = activity.trade_side(t.trades, win_rate(t))
-    side = activity.payment_side(payments_with_risk(t, as_of), major_pp=True)
+def wide(t: Tables, as_of: str = AS_OF, per_user_issuer: bool = False, ordered: bool = True, sides: Sides | None = None) -> DataFrame:
+    """Wide table; ``sides`` are the trade days and the payment days with main processors if they were saved before."""
+    trades_side, side = sides or (trade_days(t), payment_days(t, as_of, major_pp=True))
     if per_user_issuer:
         side = activity.issuer_risk_per_user(side, rarest(t))
     else:

@@ -89,7 +89,8 @@ def feature_tables_build(spark: SparkSession, data_dir: str, as_of: str = featur
     """Build and save the seven feature tables for ``as_of``; dated tables are partitioned by month.
 
     Inputs are read with their declared schemas and the job stops on a mismatch before
-    anything is written.
+    anything is written.  What several tables need is saved first: the risk of assets and
+    processors per day, and the trades and payments of each user-day.
     """
     t = Tables(spark, data_dir, check=True)
     for name in FEATURE_INPUTS:
@@ -98,16 +99,25 @@ def feature_tables_build(spark: SparkSession, data_dir: str, as_of: str = featur
     def by_month(df: DataFrame) -> DataFrame:
         return df.withColumn("month", month_column("date"))
 
+    job = "feature_tables_build"
+    key = job_key(data_dir, as_of=as_of, inputs=_versions(spark, data_dir, FEATURE_INPUTS))
+    parts = save_stages(spark, job, key, [
+        ("asset_days", lambda s: features.win_rate(t), None),
+        ("processor_days", lambda s: features.processor_risk(t, as_of), None),
+        ("trade_days", lambda s: features.trade_days(t, s["asset_days"]), None),
+        ("payment_days", lambda s: features.payment_days(t, as_of, major_pp=True, day_risk=s["processor_days"]), None),
+    ], resume, sort_by=None)
+    sides = parts["trade_days"], parts["payment_days"]
     stages = [
         ("signup_features", lambda s: features.signup_rows(t), None),
-        ("training_dataset", lambda s: features.training_rows(t), None),
-        ("activity_narrow", lambda s: by_month(features.narrow(t, as_of)), ["month"]),
-        ("activity_daily", lambda s: by_month(features.daily(t, as_of, ordered=False)), ["month"]),
-        ("activity_wide", lambda s: by_month(features.wide(t, as_of, ordered=False)), ["month"]),
+        ("training_dataset", lambda s: labels.training_dataset(s["signup_features"], features.label_rows(t)), None),
+        ("activity_narrow", lambda s: by_month(features.narrow(t, as_of, rates=parts["asset_days"], day_risk=parts["processor_days"])), ["month"]),
+        ("activity_daily", lambda s: by_month(features.daily(t, as_of, ordered=False, sides=sides)), ["month"]),
+        ("activity_wide", lambda s: by_month(features.wide(t, as_of, ordered=False, sides=sides)), ["month"]),
         ("activity_totals", lambda s: features.totals(t), None),
         ("user_daily_summary", lambda s: by_month(features.summary(t)), ["month"]),
     ]
-    return run_stages(spark, "feature_tables_build", job_key(data_dir, as_of=as_of, inputs=_versions(spark, data_dir, FEATURE_INPUTS)), stages, resume)
+    return run_stages(spark, job, key, stages, resume)
 
 
 def save(spark: SparkSession, rows: DataFrame, job: str, data_dir: str, table: str) -> DataFrame:

@@ -269,6 +269,8 @@ def test_processor_under_two_families_repeats_a_payment(spark):
     pays = table(spark, "payments", [{"payment_id": 1, "binary_user_id": 1, "transaction_time": ts("2022-02-01 08:00:00"),
                                       "category": "Client Deposit", "amount_usd": m(10), "payment_processor": "visa"}])
     classified = payments.classify_payments(pays)
+    counted = payments.with_processor_risk(classified, payments.processor_day_risk(cashier, risk))
+    assert [r.times for r in counted.collect()] == [2]  # one row that counts twice, not two copies
     repeated = payments.payment_activity(payments.with_processor_risk(classified, payments.processor_day_risk(cashier, risk))).first()
     assert (repeated.action_count, repeated.value) == (2, Decimal("20"))
     once = payments.payment_activity(payments.with_processor_risk(classified, payments.processor_day_risk(cashier, risk, unique=True))).first()

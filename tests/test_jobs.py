@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 import tempfile
 from collections import Counter
 
@@ -231,6 +232,10 @@ def test_daily_top_results_are_cut_before_they_are_moved(spark):
     assert _plan(ranked).count("Arguments: hashpartitioning") == 2
 
 
+def test_daily_table_reads_payments_once(spark, sf0001):
+    assert len(re.findall(r"Location: .*/payments\.parquet", _plan(catalog.activity_daily(spark, sf0001)))) == 1
+
+
 def test_plans_push_filters_and_stay_in_the_jvm(spark, sf001):
     plan = _plan(catalog.payment_activity(spark, sf001))
     assert "GreaterThanOrEqual(transaction_time" in plan and "In(category" in plan
@@ -274,6 +279,10 @@ def test_feature_build_partitions_dated_tables_and_reruns_stably(spark, sf0001):
     assert "month" in tables["activity_narrow"].columns and "month" not in tables["signup_features"].columns
     months = {r.month for r in tables["user_daily_summary"].select("month").distinct().collect()}
     assert all(m.day == 1 for m in months)
+    for name in ("activity_narrow", "activity_daily", "activity_wide", "training_dataset"):
+        direct = getattr(catalog, name)(spark, sf0001)
+        built = tables[name].select(*direct.columns)
+        assert built.exceptAll(direct).isEmpty() and direct.exceptAll(built).isEmpty(), name
     _, again = saved.feature_tables_build(spark, sf0001)
     assert {r.table_name: r.rows for r in again.collect()} == counts
 
