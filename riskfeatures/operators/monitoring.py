@@ -243,24 +243,29 @@ def top_cash_movers(payments: DataFrame, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- winners and losers
 
 
-def top_winners_losers(bo_days: DataFrame, mt5_days: DataFrame, k: int = 10) -> DataFrame:
+def top_winners_losers(bo_results: DataFrame, mt5_days: DataFrame, k: int = 10) -> DataFrame:
     """Per day, the ``k`` users with the highest and the lowest combined client PnL.
 
-    The inputs are options and second-platform totals per user-day.
+    The inputs are options results, summed per user-day or not, and second-platform totals per
+    user-day, which are rounded and so must be complete.  Rows are ranked without the columns that
+    follow from others, since a task sorts all its user-days.
     """
-    results = bo_days.select("date", "binary_user_id", F.col("bo_pnl_usd").alias("pnl")).unionByName(
+    results = bo_results.select("date", "binary_user_id", F.col("bo_pnl_usd").alias("pnl")).unionByName(
         mt5_days.select("date", "binary_user_id", F.col("mt5_pnl_usd").alias("pnl"))
     )
     users = results.where("binary_user_id IS NOT NULL AND pnl IS NOT NULL").groupBy("date", "binary_user_id").agg(money(F.sum("pnl")).alias("pnl_usd"))
     sides = F.explode(F.array(
-        F.struct(F.lit("winner").alias("side"), F.col("pnl_usd").alias("height")),
-        F.struct(F.lit("loser").alias("side"), (-F.col("pnl_usd")).alias("height")),
+        F.struct(F.lit(True).alias("won"), F.col("pnl_usd").alias("height")),
+        F.struct(F.lit(False).alias("won"), (-F.col("pnl_usd")).alias("height")),
     ))
     ranked = top_k_per_group(
-        users.select("*", sides.alias("s")).select("date", "binary_user_id", "pnl_usd", "s.*"),
-        ["date", "side"], [F.desc("height"), F.asc("binary_user_id")], k,
+        users.select("date", "binary_user_id", sides.alias("s")).select("date", "binary_user_id", "s.*"),
+        ["date", "won"], [F.desc("height"), F.asc("binary_user_id")], k,
+    )
+    return ranked.select(
+        "date", F.when(F.col("won"), "winner").otherwise("loser").alias("side"), F.col("rank").cast("int").alias("rank"),
+        "binary_user_id", money(F.when(F.col("won"), F.col("height")).otherwise(-F.col("height"))).alias("pnl_usd"),
     )
-    return ranked.select("date", "side", F.col("rank").cast("int").alias("rank"), "binary_user_id", "pnl_usd")
 
 
 def winner_recurrence(top: DataFrame) -> DataFrame:

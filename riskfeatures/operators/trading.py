@@ -72,6 +72,14 @@ def trade_activity(trades: DataFrame, win_rate: DataFrame, start: str = START, b
     )
 
 
+def bo_results(bo_pnl: DataFrame, start: str, end: str) -> DataFrame:
+    """Client PnL of every options row sold from ``start`` to ``end`` (exclusive), not summed yet."""
+    day = F.col("sell_txn_date")
+    return bo_pnl.where((day >= F.to_date(F.lit(start))) & (day < F.to_date(F.lit(end)))).select(
+        day.alias("date"), "binary_user_id", (-F.col("sum_buy_price_usd_minus_sell_price_usd")).alias("bo_pnl_usd")
+    )
+
+
 def bo_trade_totals(bo_pnl: DataFrame, by: list[str], start: str, end: str | None = None) -> DataFrame:
     """Options turnover, winning turnover, PnL (client view), wins and contracts per ``by``."""
     cond = F.col("sell_txn_date") >= F.to_date(F.lit(start))

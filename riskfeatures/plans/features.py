@@ -136,17 +136,13 @@ def summary(t: Tables, carry_forward: bool = False, end: str = SUMMARY_END) -> D
 
 def top_results(t: Tables, end: str = SUMMARY_END) -> DataFrame:
     """Daily top winners and losers over the days of the daily summary."""
-    return monitoring.top_winners_losers(*_result_days(t, end))
+    return monitoring.top_winners_losers(trading.bo_results(t.bo_pnl, activity.START, end), _mt5_days(t, end))
 
 
-def _result_days(t: Tables, end: str) -> tuple[DataFrame, DataFrame]:
-    days = ["binary_user_id", "date"]
-    return (
-        trading.bo_trade_totals(t.bo_pnl, days, activity.START, end),
-        trading.mt5_trade_totals(t.mt5_deals, t.mt5_accounts, t.fx_rates, days, activity.START, end),
-    )
+def _mt5_days(t: Tables, end: str) -> DataFrame:
+    return trading.mt5_trade_totals(t.mt5_deals, t.mt5_accounts, t.fx_rates, ["binary_user_id", "date"], activity.START, end)
 
 
 def top_result_parts(t: Tables, end: str = SUMMARY_END) -> DataFrame:
     """What each daily top result is made of."""
-    return alerts.winner_breakdown(top_results(t, end), t.bo_pnl, _result_days(t, end)[1])
+    return alerts.winner_breakdown(top_results(t, end), t.bo_pnl, _mt5_days(t, end))

@@ -232,6 +232,12 @@ def test_daily_top_results_are_cut_before_they_are_moved(spark):
     assert _plan(ranked).count("Arguments: hashpartitioning") == 2
 
 
+def test_options_results_are_summed_once_before_ranking(spark, sf0001):
+    """Per user-day a task holds one table of sums, not one per source and another for both."""
+    steps = re.findall(r"^\(\d+\) HashAggregate", _plan(catalog.top_winners_losers(spark, sf0001)), re.MULTILINE)
+    assert len(steps) == 6  # deals per login-day, deals per user-day and all results, each before and after a shuffle
+
+
 def test_daily_table_reads_payments_once(spark, sf0001):
     assert len(re.findall(r"Location: .*/payments\.parquet", _plan(catalog.activity_daily(spark, sf0001)))) == 1
 
