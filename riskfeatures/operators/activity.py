@@ -1,13 +1,15 @@
 """Activity feature tables: narrow, daily, wide, per-user totals and daily running totals.
 
-Each table is assembled from per-source aggregates ("sides").  Sides are merged by one
-union and one grouping on the row key instead of chains of full outer joins: one shuffle,
-and the per-side NULL-user rows stay apart through :func:`null_side`, exactly as unmatched
-outer-join rows would.
+Each table is assembled from per-source aggregates ("sides").  Trades meet payments in one
+full outer join per user-day, for which both are already dealt and sorted; totals of several sources
+are merged by one union and one grouping, where the per-side NULL-user rows stay apart through
+:func:`null_side`, exactly as unmatched outer-join rows would.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,39 +89,32 @@ def payment_side(with_risk: DataFrame, major_pp: bool = False) -> DataFrame:
     return per_value.groupBy(*keys).agg(*aggs)
 
 
-def widen_actions(trades: DataFrame, payments: DataFrame, merge_rows: bool, wide: bool = False) -> DataFrame:
-    """Trade, deposit and withdrawal sides side by side per user-day.
+def user_days(trades: DataFrame, payments: DataFrame) -> DataFrame:
+    """Trades ``t``, deposits ``d`` and withdrawals ``w`` of each user-day side by side, NULL where there are none."""
+    keys = ["date", "binary_user_id"]
+    t = trades.select(*keys, F.struct(*[c for c in trades.columns if c not in keys]).alias("t"))
+    measures = F.struct(*[c for c in payments.columns if c not in (*keys, "action")])
+
+    def of(action: str) -> Column:
+        return F.max(F.when(F.col("action") == action, measures)).alias(action[0])
+
+    side = null_side(F.col("binary_user_id"), F.col("action")).alias("_ns")
+    p = payments.groupBy(*keys, side).agg(of("deposit"), of("withdrawal")).drop("_ns")
+    return t.join(p, keys, "full")
+
 
-    With ``merge_rows=False`` a user-day that has deposits and withdrawals but no trades
-    gives two rows, one per action, as when withdrawals are outer-joined to the trade side
-    only; with ``True`` it gives one.
+def _split_payments(days: DataFrame) -> DataFrame:
+    """Two rows, one per action, for a user-day with deposits and withdrawals but no trades.
+
+    So it is when withdrawals are outer-joined to the trade side only.
     """
-    pay_cols = ["count", "value", "risk", "major_currency"] + (["major_pp", "card_issuer_risk"] if wide else [])
-    tcols = ["trade_count", "trade_pnl", "trade_risk", "trade_major_asset_type"]
-    t = trades.select("date", "binary_user_id", F.lit("trade").alias("side"), F.struct(*tcols).alias("t"))
-
-    def measures(action: str) -> Column:
-        return F.when(F.col("action") == action, F.struct(*pay_cols)).alias(action[0])
-
-    p = payments.select("date", "binary_user_id", F.col("action").alias("side"), measures("deposit"), measures("withdrawal"))
-    u = t.unionByName(p, allowMissingColumns=True)
-    merged = u.groupBy(
-        "date", "binary_user_id", null_side(F.col("binary_user_id"), F.col("side")).alias("_ns")
-    ).agg(F.max("t").alias("t"), F.max("d").alias("d"), F.max("w").alias("w"))
-    if not merge_rows:
-        both = F.col("t").isNull() & F.col("d").isNotNull() & F.col("w").isNotNull()
-        nul = F.lit(None)
-        pairs = F.when(
-            both,
-            F.array(
-                F.struct(F.col("d").alias("d"), nul.cast(merged.schema["w"].dataType).alias("w")),
-                F.struct(nul.cast(merged.schema["d"].dataType).alias("d"), F.col("w").alias("w")),
-            ),
-        ).otherwise(F.array(F.struct(F.col("d").alias("d"), F.col("w").alias("w"))))
-        merged = merged.select("date", "binary_user_id", "t", F.explode(pairs).alias("_p")).select(
-            "date", "binary_user_id", "t", "_p.d", "_p.w"
-        )
-    return merged
+    both = F.col("t").isNull() & F.col("d").isNotNull() & F.col("w").isNotNull()
+
+    def pair(*kept: str) -> Column:
+        return F.struct(*[(F.col(c) if c in kept else F.lit(None).cast(days.schema[c].dataType)).alias(c) for c in ("d", "w")])
+
+    pairs = F.when(both, F.array(pair("d"), pair("w"))).otherwise(F.array(pair("d", "w")))
+    return days.select("date", "binary_user_id", "t", F.explode(pairs).alias("_p")).select("date", "binary_user_id", "t", "_p.d", "_p.w")
 
 
 def _payment_columns(prefix: str, alias: str, wide: bool, negate: bool) -> list[Column]:
@@ -143,10 +138,14 @@ def _trade_columns() -> list[Column]:
 
 def activity_daily(trades_side: DataFrame, payments_side: DataFrame, merge_rows: bool = False, ordered: bool = True) -> DataFrame:
     """Daily layout: deposit, withdrawal and trade measures per user-day (withdrawals made positive)."""
-    m = widen_actions(trades_side, payments_side, merge_rows)
+    return daily_layout(user_days(trades_side, payments_side), merge_rows, ordered)
+
+
+def daily_layout(days: DataFrame, merge_rows: bool = False, ordered: bool = True) -> DataFrame:
+    """Columns of the daily table from :func:`user_days`."""
     dep = _payment_columns("deposit", "d", False, False)
     wd = _payment_columns("withdrawal", "w", False, True)
-    out = m.select(
+    out = (days if merge_rows else _split_payments(days)).select(
         "date", "binary_user_id",
         dep[0], wd[0], dep[1], wd[1], dep[2], wd[2], dep[3], wd[3],
         *_trade_columns(),
@@ -156,8 +155,12 @@ def activity_daily(trades_side: DataFrame, payments_side: DataFrame, merge_rows:
 
 def activity_wide(trades_side: DataFrame, payments_side: DataFrame, merge_rows: bool = False, ordered: bool = True) -> DataFrame:
     """Wide layout: daily measures plus dominant processor and card-issuer risk per side."""
-    m = widen_actions(trades_side, payments_side, merge_rows, wide=True)
-    out = m.select(
+    return wide_layout(user_days(trades_side, payments_side), merge_rows, ordered)
+
+
+def wide_layout(days: DataFrame, merge_rows: bool = False, ordered: bool = True) -> DataFrame:
+    """Columns of the wide table from :func:`user_days` whose payments have a card-issuer risk."""
+    out = (days if merge_rows else _split_payments(days)).select(
         "date", "binary_user_id",
         *_payment_columns("deposit", "d", True, False),
         *_payment_columns("withdrawal", "w", True, True),
@@ -166,6 +169,23 @@ def activity_wide(trades_side: DataFrame, payments_side: DataFrame, merge_rows:
     return out.orderBy(F.asc_nulls_first("binary_user_id"), "date") if ordered else out
 
 
+def _payer_issuers(profiles: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Per user with a known residence: its number of card issuers and the highest risk among them."""
+    per_res = pay.residence_issuer_risk(popularity)
+    per_profile = profiles.where(F.col("binary_user_id").isNotNull()).select("binary_user_id", "residence").join(per_res, "residence")
+    return per_profile.groupBy("binary_user_id").agg(F.max(F.struct("issuers", "card_issuer_risk")).alias("_i")).select("binary_user_id", "_i.*")
+
+
+def _times_issuers(payments: str = "") -> list[Column]:
+    """Measures of payments (columns, or fields of the struct named with a dot) that meet every issuer of the payer's residence."""
+    return [
+        (F.col(f"{payments}count") * F.col("issuers")).cast("long").alias("count"),
+        money(F.col(f"{payments}value") * F.col("issuers")).alias("value"),
+        *[F.col(f"{payments}{c}").alias(c) for c in ("risk", "major_currency", "major_pp")],
+        F.col("card_issuer_risk").cast("double").alias("card_issuer_risk"),
+    ]
+
+
 def issuer_risk_as_written(payment_side_df: DataFrame, profiles: DataFrame, popularity: DataFrame) -> DataFrame:
     """Payment sides joined to every issuer of the payer's residence (the wide table's default issuer risk).
 
@@ -174,16 +194,15 @@ def issuer_risk_as_written(payment_side_df: DataFrame, profiles: DataFrame, popu
     residence or issuers drop out.  Computed without the fan-out: per residence K and the
     highest risk are found once, and the per-user-day aggregates are scaled by K.
     """
-    per_res = pay.residence_issuer_risk(popularity)
-    per_user = profiles.select("binary_user_id", "residence").join(per_res, "residence", "inner")
-    j = payment_side_df.join(per_user, "binary_user_id", "inner")
-    return j.select(
-        "date", "binary_user_id", "action",
-        (F.col("count") * F.col("issuers")).cast("long").alias("count"),
-        money(F.col("value") * F.col("issuers")).alias("value"),
-        "risk", "major_currency", "major_pp",
-        F.col("card_issuer_risk").cast("double").alias("card_issuer_risk"),
-    )
+    j = payment_side_df.join(_payer_issuers(profiles, popularity), "binary_user_id", "inner")
+    return j.select("date", "binary_user_id", "action", *_times_issuers())
+
+
+def issuer_risk_of_days(days: DataFrame, profiles: DataFrame, popularity: DataFrame) -> DataFrame:
+    """:func:`issuer_risk_as_written` for payments that :func:`user_days` has put beside the trades."""
+    j = days.join(_payer_issuers(profiles, popularity), "binary_user_id", "left")
+    met = [F.when(F.col(c).isNotNull() & F.col("issuers").isNotNull(), F.struct(*_times_issuers(f"{c}."))).alias(c) for c in ("d", "w")]
+    return j.select("date", "binary_user_id", "t", *met).where("t IS NOT NULL OR d IS NOT NULL OR w IS NOT NULL")
 
 
 def issuer_risk_per_user(payment_side_df: DataFrame, rarest: DataFrame) -> DataFrame:
@@ -211,17 +230,14 @@ def merge_sources(frames: dict[str, DataFrame], keys: list[str]) -> DataFrame:
     A union and one grouping replace a chain of full outer joins on coalesced keys; each
     source's NULL-user rows stay apart, as unmatched outer-join rows would.
     """
-    parts = []
-    for name, df in frames.items():
-        measures = [c for c in df.columns if c not in keys]
-        parts.append(df.select(*keys, F.lit(name).alias("_src"), F.struct(*measures).alias(name)))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p, allowMissingColumns=True)
+    measures = {name: [c for c in df.columns if c not in keys] for name, df in frames.items()}
+    parts = [df.select(*keys, F.lit(name).alias("_src"), *measures[name]) for name, df in frames.items()]
+    u = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # Numbers are merged one by one, as Spark can group them by hash; structs would have to be sorted.
     grouped = u.groupBy(*keys, null_side(F.col("binary_user_id"), F.col("_src")).alias("_ns")).agg(
-        *[F.max(name).alias(name) for name in frames]
+        *[F.max(F.col("_src") == name).alias(f"_has_{name}") for name in frames], *[F.max(c).alias(c) for cs in measures.values() for c in cs]
     )
-    return grouped
+    return grouped.select(*keys, *[F.when(F.col(f"_has_{name}"), F.struct(*cs)).alias(name) for name, cs in measures.items()])
 
 
 def _zero(c: str, dtype: str) -> Column:
@@ -303,15 +319,14 @@ def user_daily_summary_from(
 ) -> DataFrame:
     """Daily and running measures per user-day over the options, cash and second-platform sources.
 
-    By default running sums are taken per source before the merge, so on a day a
-    source is idle its running sums are NULL and the combined running totals can fall.
-    ``carry_forward`` merges first and accumulates over the merged rows instead.
+    By default running sums are those of a source's own days, so on a day a source is idle
+    its running sums are NULL and the combined running totals can fall.  ``carry_forward``
+    accumulates over all days instead.
     """
     keys = ["binary_user_id", "date"]
-    if carry_forward:
+    if not offsets:
         merged = merge_sources(sources, keys)
     else:
-        offsets = offsets or {}
         merged = merge_sources({k: running_totals(v, SOURCE_MEASURES[k], offsets.get(k)) for k, v in sources.items()}, keys)
 
     def col(src: str, m: str) -> Column:
@@ -330,6 +345,9 @@ def user_daily_summary_from(
     if carry_forward:
         w = Window.partitionBy("binary_user_id").orderBy("date").rangeBetween(Window.unboundedPreceding, 0)
         cum = {m: F.sum(z(daily[m])).over(w) for src, ms in SOURCE_MEASURES.items() for m in ms}
+    elif not offsets:
+        w = Window.partitionBy("binary_user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+        cum = {m: F.when(F.col(src).isNotNull(), F.sum(daily[m]).over(w)) for src, ms in SOURCE_MEASURES.items() for m in ms}
     else:
         cum = {m: col(src, f"cumulative_{m}") for src, ms in SOURCE_MEASURES.items() for m in ms}
     cum["bo_profit_percentage"] = _percentage(cum["bo_pnl_usd"], cum["bo_turnover_usd"])

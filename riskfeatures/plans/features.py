@@ -97,35 +97,28 @@ def payment_days(t: Tables, as_of: str = AS_OF, major_pp: bool = False, day_risk
     return activity.payment_side(payments_with_risk(t, as_of, day_risk=day_risk), major_pp=major_pp)
 
 
-Sides = tuple[DataFrame, DataFrame]
+def user_days(t: Tables, as_of: str = AS_OF, rates: DataFrame | None = None, day_risk: DataFrame | None = None) -> DataFrame:
+    """Trades and payments of each user-day, from which the daily and the wide table are laid out."""
+    return activity.user_days(trade_days(t, rates), payment_days(t, as_of, major_pp=True, day_risk=day_risk))
 
 
-def daily(t: Tables, as_of: str = AS_OF, merge_rows: bool = False, ordered: bool = True, sides: Sides | None = None) -> DataFrame:
-    """Daily table; ``sides`` are the trade and payment days if they were saved before."""
-    trades_side, payments_side = sides or (trade_days(t), payment_days(t, as_of))
-    return activity.activity_daily(trades_side, payments_side, merge_rows=merge_rows, ordered=ordered)
+def daily(t: Tables, as_of: str = AS_OF, merge_rows: bool = False) -> DataFrame:
+    return activity.activity_daily(trade_days(t), payment_days(t, as_of), merge_rows=merge_rows)
 
 
 def popularity(t: Tables) -> DataFrame:
     return shared(t, "popularity", ("cashier", "accounts"), lambda: pay.issuer_popularity(t.cashier, t.accounts))
 
 
-def rarest(t: Tables) -> DataFrame:
+def rarest(t: Tables, issuers: DataFrame | None = None) -> DataFrame:
+    """Rarest card issuer per user; ``issuers`` is the issuer popularity if it was saved before."""
+    if issuers:
+        return pay.rarest_issuer(t.accounts, t.cashier, issuers)
     return shared(t, "rarest", ("cashier", "accounts"), lambda: pay.rarest_issuer(t.accounts, t.cashier, popularity(t)))
 
 
-def wide(t: Tables, as_of: str = AS_OF, per_user_issuer: bool = False, ordered: bool = True, sides: Sides | None = None) -> DataFrame:
-    """Wide table; ``sides`` are the trade days and the payment days with main processors if they were saved before."""
-    trades_side, side = sides or (trade_days(t), payment_days(t, as_of, major_pp=True))
-    if per_user_issuer:
-        side = activity.issuer_risk_per_user(side, rarest(t))
-    else:
-        side = activity.issuer_risk_as_written(side, t.profiles, popularity(t))
-    return activity.activity_wide(trades_side, side, ordered=ordered)
-
-
-def totals(t: Tables) -> DataFrame:
-    return activity.activity_totals(t.bo_pnl, t.payments, t.mt5_deals, t.mt5_accounts, t.fx_rates, rarest(t))
+def totals(t: Tables, issuers: DataFrame | None = None) -> DataFrame:
+    return activity.activity_totals(t.bo_pnl, t.payments, t.mt5_deals, t.mt5_accounts, t.fx_rates, rarest(t, issuers))
 
 
 def summary(t: Tables, carry_forward: bool = False, end: str = SUMMARY_END) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfeatures.operators import labels, signup
+from riskfeatures.operators import activity, labels, signup
 from riskfeatures.operators import payments as pay
 from riskfeatures.plans import features
 from riskfeatures.plans.staged import Stage, job_key, month_column, run_stages, save_stages
@@ -90,7 +90,7 @@ def feature_tables_build(spark: SparkSession, data_dir: str, as_of: str = featur
 
     Inputs are read with their declared schemas and the job stops on a mismatch before
     anything is written.  What several tables need is saved first: the risk of assets and
-    processors per day, and the trades and payments of each user-day.
+    processors per day, the popularity of card issuers, and the trades and payments of each user-day.
     """
     t = Tables(spark, data_dir, check=True)
     for name in FEATURE_INPUTS:
@@ -104,17 +104,21 @@ def feature_tables_build(spark: SparkSession, data_dir: str, as_of: str = featur
     parts = save_stages(spark, job, key, [
         ("asset_days", lambda s: features.win_rate(t), None),
         ("processor_days", lambda s: features.processor_risk(t, as_of), None),
-        ("trade_days", lambda s: features.trade_days(t, s["asset_days"]), None),
-        ("payment_days", lambda s: features.payment_days(t, as_of, major_pp=True, day_risk=s["processor_days"]), None),
+        ("issuers", lambda s: features.popularity(t), None),
+        ("user_days", lambda s: features.user_days(t, as_of, s["asset_days"], s["processor_days"]), None),
     ], resume, sort_by=None)
-    sides = parts["trade_days"], parts["payment_days"]
+    days = parts["user_days"]
+
+    def wide_days() -> DataFrame:
+        return activity.issuer_risk_of_days(days, t.profiles, parts["issuers"])
+
     stages = [
         ("signup_features", lambda s: features.signup_rows(t), None),
         ("training_dataset", lambda s: labels.training_dataset(s["signup_features"], features.label_rows(t)), None),
         ("activity_narrow", lambda s: by_month(features.narrow(t, as_of, rates=parts["asset_days"], day_risk=parts["processor_days"])), ["month"]),
-        ("activity_daily", lambda s: by_month(features.daily(t, as_of, ordered=False, sides=sides)), ["month"]),
-        ("activity_wide", lambda s: by_month(features.wide(t, as_of, ordered=False, sides=sides)), ["month"]),
-        ("activity_totals", lambda s: features.totals(t), None),
+        ("activity_daily", lambda s: by_month(activity.daily_layout(days, ordered=False)), ["month"]),
+        ("activity_wide", lambda s: by_month(activity.wide_layout(wide_days(), ordered=False)), ["month"]),
+        ("activity_totals", lambda s: features.totals(t, parts["issuers"]), None),
         ("user_daily_summary", lambda s: by_month(features.summary(t)), ["month"]),
     ]
     return run_stages(spark, job, key, stages, resume)

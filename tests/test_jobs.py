@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskfeatures.operators import flows, models, monitoring, payments
 from riskfeatures.operators import reference_sql
-from riskfeatures.plans import catalog, features, saved, summary_refresh
+from riskfeatures.plans import catalog, features, saved, staged, summary_refresh
 from riskfeatures.plans.staged import run_stages
 from riskfeatures.sources.tables import Tables
 from riskfeatures.streaming import jobs as streams
@@ -293,6 +293,20 @@ def test_feature_build_partitions_dated_tables_and_reruns_stably(spark, sf0001):
     assert {r.table_name: r.rows for r in again.collect()} == counts
 
 
+def test_daily_and_wide_tables_share_their_user_days(spark, sf0001, monkeypatch):
+    """Trades and payments meet once per user-day; the daily table only lays them out, without a shuffle of its own."""
+    plans, write = {}, staged.write_table
+
+    def watched(df, path, *args):
+        plans[path.rsplit("/", 1)[-1]] = _plan(df)
+        write(df, path, *args)
+
+    monkeypatch.setattr(staged, "write_table", watched)
+    saved.feature_tables_build(spark, sf0001, as_of="2022-08-30", resume=False)
+    assert "Exchange" in plans["user_days"] and "Exchange" not in plans["activity_daily"]
+    assert "Aggregate" not in plans["activity_daily"] and "/trades.parquet" not in plans["activity_wide"]
+
+
 def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
     from riskfeatures.__main__ import main
 
